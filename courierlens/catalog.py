@@ -34,4 +34,23 @@ REPORTS: dict[str, Report] = {
     "enriched_issues": Report(issues.build_enriched_issues, issues.ENRICHED_ISSUES_SQL),
     "freshness_report": Report(refresh.build_freshness_report, refresh.FRESHNESS_REPORT_SQL, ordered=True),
     "refresh_all": Report(refresh.build_refresh_all, refresh.FRESHNESS_REPORT_SQL, ordered=True),
+    "agent_daily_calls": Report(calls.build_agent_daily_calls, calls.AGENT_DAILY_CALLS_SQL),
+    "hourly_call_volume": Report(calls.build_hourly_call_volume, calls.HOURLY_CALL_VOLUME_SQL),
+    "call_volume_anomalies": Report(calls.build_call_volume_anomalies, calls.CALL_VOLUME_ANOMALIES_SQL),
+    "agent_work_sessions": Report(calls.build_agent_work_sessions, calls.AGENT_WORK_SESSIONS_SQL),
+    "agent_login_hours": Report(calls.build_agent_login_hours, calls.AGENT_LOGIN_HOURS_SQL),
+    "agent_calls_per_hour": Report(calls.build_agent_calls_per_hour, calls.AGENT_CALLS_PER_HOUR_SQL),
+    "transferred_calls": Report(calls.build_transferred_calls, calls.TRANSFERRED_CALLS_SQL),
+    "agent_rename_audit": Report(calls.build_agent_rename_audit, calls.AGENT_RENAME_AUDIT_SQL),
+    "weekly_nps": Report(surveys.build_weekly_nps, surveys.WEEKLY_NPS_SQL),
+    "weekly_csat": Report(surveys.build_weekly_csat, surveys.WEEKLY_CSAT_SQL),
+    "csat_reason_weekly": Report(surveys.build_csat_reason_weekly, surveys.CSAT_REASON_WEEKLY_SQL),
+    "nps_reason_band_counts": Report(surveys.build_nps_reason_band_counts, surveys.NPS_REASON_BAND_COUNTS_SQL),
+    "hub_survey_scorecard": Report(surveys.build_hub_survey_scorecard, surveys.HUB_SURVEY_SCORECARD_SQL),
+    "delivery_agent_scorecard": Report(surveys.build_delivery_agent_scorecard, surveys.DELIVERY_AGENT_SCORECARD_SQL),
+    "csat_flag_cooccurrence": Report(surveys.build_csat_flag_cooccurrence, surveys.CSAT_FLAG_COOCCURRENCE_SQL),
+    "survey_score_quarantine": Report(surveys.build_survey_score_quarantine, surveys.SURVEY_SCORE_QUARANTINE_SQL),
+    "resubmitted_responses": Report(surveys.build_resubmitted_responses, surveys.RESUBMITTED_RESPONSES_SQL),
+    "remarks_word_counts": Report(surveys.build_remarks_word_counts, surveys.REMARKS_WORD_COUNTS_SQL),
+    "survey_qa_sample": Report(surveys.build_survey_qa_sample),
 }

@@ -12,6 +12,8 @@ from courierlens.functions.columns import (
     assign_owner,
     first_of_month,
     seconds_between,
+    hour_start,
+    map_values,
 )
 from courierlens.functions.weeks import sunday_of, sunday_week_number, calendar_week_label, week_year_label
 
@@ -27,6 +29,8 @@ __all__ = [
     "assign_owner",
     "first_of_month",
     "seconds_between",
+    "hour_start",
+    "map_values",
     "sunday_of",
     "sunday_week_number",
     "calendar_week_label",

@@ -81,3 +81,8 @@ def first_of_month(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds from ``start`` to ``end``, with microseconds, as a double."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to its clock hour, computed on the wall clock so no time zone is involved."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -53,4 +53,18 @@ REPORTS: dict[str, Report] = {
     "resubmitted_responses": Report(surveys.build_resubmitted_responses, surveys.RESUBMITTED_RESPONSES_SQL),
     "remarks_word_counts": Report(surveys.build_remarks_word_counts, surveys.REMARKS_WORD_COUNTS_SQL),
     "survey_qa_sample": Report(surveys.build_survey_qa_sample),
+    "ticket_volume_weekly": Report(tickets.build_ticket_volume_weekly, tickets.TICKET_VOLUME_WEEKLY_SQL),
+    "ticket_first_response": Report(tickets.build_ticket_first_response, tickets.TICKET_FIRST_RESPONSE_SQL),
+    "ticket_resolution_hours": Report(tickets.build_ticket_resolution_hours, tickets.TICKET_RESOLUTION_HOURS_SQL),
+    "open_ticket_backlog": Report(tickets.build_open_ticket_backlog, tickets.OPEN_TICKET_BACKLOG_SQL),
+    "ticket_due_breaches": Report(tickets.build_ticket_due_breaches, tickets.TICKET_DUE_BREACHES_SQL),
+    "email_agent_load": Report(tickets.build_email_agent_load, tickets.EMAIL_AGENT_LOAD_SQL),
+    "repeat_contacts": Report(tickets.build_repeat_contacts, tickets.REPEAT_CONTACTS_SQL),
+    "ticket_tag_counts": Report(tickets.build_ticket_tag_counts, tickets.TICKET_TAG_COUNTS_SQL),
+    "wrapup_reason_mix": Report(tickets.build_wrapup_reason_mix, tickets.WRAPUP_REASON_MIX_SQL),
+    "reason_source_audit": Report(tickets.build_reason_source_audit, tickets.REASON_SOURCE_AUDIT_SQL),
+    "orphan_wrapups": Report(tickets.build_orphan_wrapups, tickets.ORPHAN_WRAPUPS_SQL),
+    "wrapup_identifier_quarantine": Report(tickets.build_wrapup_identifier_quarantine, tickets.WRAPUP_IDENTIFIER_QUARANTINE_SQL),
+    "approx_first_response_quantiles": Report(tickets.build_approx_first_response_quantiles),
+    "approx_weekly_contacts": Report(tickets.build_approx_weekly_contacts),
 }

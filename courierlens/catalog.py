@@ -67,4 +67,19 @@ REPORTS: dict[str, Report] = {
     "wrapup_identifier_quarantine": Report(tickets.build_wrapup_identifier_quarantine, tickets.WRAPUP_IDENTIFIER_QUARANTINE_SQL),
     "approx_first_response_quantiles": Report(tickets.build_approx_first_response_quantiles),
     "approx_weekly_contacts": Report(tickets.build_approx_weekly_contacts),
+    "issue_sla_by_zone_week": Report(issues.build_issue_sla_by_zone_week, issues.ISSUE_SLA_BY_ZONE_WEEK_SQL),
+    "pending_issue_backlog": Report(issues.build_pending_issue_backlog, issues.PENDING_ISSUE_BACKLOG_SQL),
+    "top_shops_by_issues": Report(issues.build_top_shops_by_issues, issues.TOP_SHOPS_BY_ISSUES_SQL),
+    "repeat_issue_parcels": Report(issues.build_repeat_issue_parcels, issues.REPEAT_ISSUE_PARCELS_SQL),
+    "compensation_by_group_month": Report(issues.build_compensation_by_group_month, issues.COMPENSATION_BY_GROUP_MONTH_SQL),
+    "zone_top_hubs": Report(issues.build_zone_top_hubs, issues.ZONE_TOP_HUBS_SQL),
+    "resolution_hours_by_group": Report(issues.build_resolution_hours_by_group, issues.RESOLUTION_HOURS_BY_GROUP_SQL),
+    "parcel_service_history": Report(issues.build_parcel_service_history, issues.PARCEL_SERVICE_HISTORY_SQL),
+    "merchant_health": Report(issues.build_merchant_health, issues.MERCHANT_HEALTH_SQL),
+    "csat_by_issue_outcome": Report(issues.build_csat_by_issue_outcome, issues.CSAT_BY_ISSUE_OUTCOME_SQL),
+    "issue_date_anomalies": Report(issues.build_issue_date_anomalies, issues.ISSUE_DATE_ANOMALIES_SQL),
+    "unmatched_hubs": Report(issues.build_unmatched_hubs, issues.UNMATCHED_HUBS_SQL),
+    "approx_distinct_parcels_by_hub": Report(issues.build_approx_distinct_parcels_by_hub),
+    "approx_resolution_quantiles": Report(issues.build_approx_resolution_quantiles),
+    "heavy_hitter_shops": Report(issues.build_heavy_hitter_shops),
 }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import calls, issues, orders, refresh, surveys, tickets
+from courierlens.plans import calls, contacts, issues, orders, quality, refresh, surveys, tickets
 
 
 @dataclass(frozen=True)
@@ -82,4 +82,11 @@ REPORTS: dict[str, Report] = {
     "approx_distinct_parcels_by_hub": Report(issues.build_approx_distinct_parcels_by_hub),
     "approx_resolution_quantiles": Report(issues.build_approx_resolution_quantiles),
     "heavy_hitter_shops": Report(issues.build_heavy_hitter_shops),
+    "source_schema_check": Report(quality.build_source_schema_check),
+    "source_profile": Report(quality.build_source_profile),
+    "duplicate_row_report": Report(quality.build_duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
+    "daily_contact_volume": Report(contacts.build_daily_contact_volume, contacts.DAILY_CONTACT_VOLUME_SQL),
+    "social_response_times": Report(contacts.build_social_response_times, contacts.SOCIAL_RESPONSE_TIMES_SQL),
+    "bot_handover_rate": Report(contacts.build_bot_handover_rate, contacts.BOT_HANDOVER_RATE_SQL),
+    "report_calendar": Report(surveys.build_report_calendar, surveys.REPORT_CALENDAR_SQL),
 }

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courierlens.functions import calendar_week_label, is_blank, score_band
+from courierlens.functions import (
+    calendar_week_label,
+    is_blank,
+    score_band,
+    sunday_of,
+    sunday_week_number,
+    week_year_label,
+)
 from courierlens.operators import conform, top_n_per_group, union_all, unpivot_flags
 from courierlens.rules import (
     CSAT_NO_REASON,
@@ -670,3 +677,45 @@ WITH r AS (
 SELECT report_for, nps_point, word, count(*) AS occurrences, count(DISTINCT rid) AS responses
 FROM w WHERE word <> '' GROUP BY 1, 2, 3
 """
+
+
+def report_calendar(customer_nps: DataFrame, merchant_nps: DataFrame, issues: DataFrame) -> DataFrame:
+    """Every day from the first to the last survey or issue date, with both Sunday-week labels.
+
+    The bounds are one global aggregate; the calendar has one row per day.
+    """
+    times = union_all(
+        [
+            customer_nps.select(F.col("response_created_at").alias("_t")),
+            merchant_nps.select(F.col("response_created_at").alias("_t")),
+            issues.select(F.col("issue_created_at").alias("_t")),
+        ]
+    )
+    bounds = times.agg(F.min(F.to_date("_t")).alias("_lo"), F.max(F.to_date("_t")).alias("_hi")).where(F.col("_lo").isNotNull())
+    days = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("calendar_date"))
+    d = F.col("calendar_date")
+    return days.select(
+        "calendar_date",
+        sunday_of(d).alias("week_start"),
+        sunday_week_number(d).alias("week_number"),
+        calendar_week_label(d).alias("calendar_week"),
+        week_year_label(d).alias("week_year_week"),
+    )
+
+
+def build_report_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return report_calendar(*[read_source(spark, root, t) for t in ("customer_nps", "merchant_nps", "issues")])
+
+
+REPORT_CALENDAR_SQL = f"""
+WITH b AS (SELECT min(CAST(t AS DATE)) AS lo, max(CAST(t AS DATE)) AS hi FROM (
+    SELECT response_created_at AS t FROM customer_nps UNION ALL SELECT response_created_at FROM merchant_nps
+    UNION ALL SELECT issue_created_at FROM issues) x),
+d AS (SELECT CAST(g.d AS DATE) AS calendar_date FROM b, LATERAL generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)
+      WHERE b.lo IS NOT NULL)
+SELECT calendar_date, calendar_date - CAST(dayofweek(calendar_date) AS INTEGER) AS week_start,
+       CAST(strftime(calendar_date - CAST(dayofweek(calendar_date) AS INTEGER), '%U') AS INTEGER) AS week_number,
+       {sql_calendar_week('calendar_date')} AS calendar_week,
+       strftime(calendar_date - CAST(dayofweek(calendar_date) AS INTEGER), '%YW%U') AS week_year_week
+FROM d
+"""

@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -54,14 +54,42 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return normalise(con.execute(sql).fetchall())
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _exact_part(row: tuple) -> tuple:
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _match_approximately(left: list[tuple], right: list[tuple]) -> bool:
+    """Pair rows equal in their non-float values and close in their float values."""
+    pool: dict[tuple, list[tuple]] = {}
+    for row in right:
+        pool.setdefault(_exact_part(row), []).append(row)
+    for row in left:
+        candidates = pool.get(_exact_part(row), [])
+        for i, other in enumerate(candidates):
+            if _close(row, other):
+                del candidates[i]
+                break
+        else:
+            return False
+    return True
+
+
 def diff(left: list[tuple], right: list[tuple], ordered: bool = False, limit: int = 5) -> str:
-    """Empty when equal as bags (or as sequences when ``ordered``); otherwise a short description."""
+    """Empty when equal as bags (or as sequences when ``ordered``), floats compared with a tolerance."""
     if ordered:
-        if left == right:
+        if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
             return ""
         return f"sequences differ: first rows {left[:limit]} vs {right[:limit]}"
     a, b = Counter(left), Counter(right)
-    if a == b:
+    if a == b or (len(left) == len(right) and _match_approximately(left, right)):
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import calls, contacts, issues, orders, quality, refresh, surveys, tickets
+from courierlens.plans import calls, contacts, issues, network, orders, quality, refresh, surveys, tickets
 
 
 @dataclass(frozen=True)
@@ -89,4 +89,7 @@ REPORTS: dict[str, Report] = {
     "social_response_times": Report(contacts.build_social_response_times, contacts.SOCIAL_RESPONSE_TIMES_SQL),
     "bot_handover_rate": Report(contacts.build_bot_handover_rate, contacts.BOT_HANDOVER_RATE_SQL),
     "report_calendar": Report(surveys.build_report_calendar, surveys.REPORT_CALENDAR_SQL),
+    "hub_transfer_components": Report(network.build_hub_transfer_components, network.HUB_TRANSFER_COMPONENTS_SQL),
+    "hub_transfer_rank": Report(network.build_hub_transfer_rank),
+    "hub_hop_distances": Report(network.build_hub_hop_distances, network.HUB_HOP_DISTANCES_SQL),
 }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import calls, contacts, issues, network, orders, quality, refresh, surveys, tickets
+from courierlens.plans import calls, contacts, issues, models, network, orders, quality, refresh, surveys, tickets
 
 
 @dataclass(frozen=True)
@@ -92,4 +92,10 @@ REPORTS: dict[str, Report] = {
     "hub_transfer_components": Report(network.build_hub_transfer_components, network.HUB_TRANSFER_COMPONENTS_SQL),
     "hub_transfer_rank": Report(network.build_hub_transfer_rank),
     "hub_hop_distances": Report(network.build_hub_hop_distances, network.HUB_HOP_DISTANCES_SQL),
+    "csat_driver_regression": Report(models.build_csat_driver_regression),
+    "merchant_nps_driver_regression": Report(models.build_merchant_nps_driver_regression),
+    "ticket_reason_classifier": Report(models.build_ticket_reason_classifier),
+    "sla_breach_predictor": Report(models.build_sla_breach_predictor),
+    "parcel_count_forecast": Report(models.build_parcel_count_forecast),
+    "ticket_topic_clusters": Report(models.build_ticket_topic_clusters),
 }

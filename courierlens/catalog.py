@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.plans import calls, contacts, issues, models, network, orders, quality, refresh, surveys, tickets
+from courierlens.streaming import jobs, refresh as incremental
 
 
 @dataclass(frozen=True)
@@ -98,4 +99,13 @@ REPORTS: dict[str, Report] = {
     "sla_breach_predictor": Report(models.build_sla_breach_predictor),
     "parcel_count_forecast": Report(models.build_parcel_count_forecast),
     "ticket_topic_clusters": Report(models.build_ticket_topic_clusters),
+    "stream_classified_tickets": Report(jobs.build_stream_classified_tickets, tickets.CLASSIFIED_TICKETS_SQL),
+    "stream_csat_reasons": Report(jobs.build_stream_csat_reasons, surveys.CSAT_REASONS_SQL),
+    "stream_nps_reasons": Report(jobs.build_stream_nps_reasons, surveys.NPS_REASONS_SQL),
+    "stream_agent_activity": Report(jobs.build_stream_agent_activity, calls.AGENT_ACTIVITY_SQL),
+    "stream_hourly_agent_calls": Report(jobs.build_stream_hourly_agent_calls, jobs.STREAM_HOURLY_AGENT_CALLS_SQL),
+    "stream_issue_state": Report(jobs.build_stream_issue_state, issues.ISSUE_CURRENT_STATE_SQL),
+    "stream_sla_breach_alerts": Report(jobs.build_stream_sla_breach_alerts, jobs.STREAM_SLA_BREACH_ALERTS_SQL),
+    "stream_freshness_monitor": Report(jobs.build_stream_freshness_monitor, jobs.STREAM_FRESHNESS_MONITOR_SQL),
+    "incremental_refresh": Report(incremental.build_incremental_refresh, refresh.FRESHNESS_REPORT_SQL, ordered=True),
 }

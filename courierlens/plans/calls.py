@@ -37,6 +37,25 @@ def recency_status(last_seen: Column, as_of: Column, rules: AgentRules = AGENT_R
     return idle, status.otherwise(F.lit(rules.active_status))
 
 
+def finish_agent_activity(per_agent: DataFrame, as_of: str | None = DEFAULT_AS_OF, rules: AgentRules = AGENT_RULES) -> DataFrame:
+    """Tenure class, idle days and status from per-agent first/last call, active days and calls."""
+    clock = as_of_literal(as_of)
+    idle, status = recency_status(F.col("last_working_date"), clock, rules)
+    return per_agent.select(
+        "agent_id",
+        "agent_name",
+        F.when(F.col("active_days") >= rules.old_agent_min_days, F.lit(rules.old_agent))
+        .otherwise(F.lit(rules.new_agent))
+        .alias("agent_type"),
+        "first_working_date",
+        "last_working_date",
+        F.col("active_days").cast("bigint").alias("active_days"),
+        F.col("call_received").cast("bigint").alias("call_received"),
+        idle.cast("int").alias("intactive_days"),
+        status.alias("Agent_Status"),
+    )
+
+
 def agent_activity(inbound_full: DataFrame, as_of: str | None = DEFAULT_AS_OF, rules: AgentRules = AGENT_RULES) -> DataFrame:
     """Per agent id and name: first and last call, active days, calls, tenure class and inactivity tier.
 
@@ -44,8 +63,7 @@ def agent_activity(inbound_full: DataFrame, as_of: str | None = DEFAULT_AS_OF, r
     first aggregation keyed by (agent, distinct value), so a queue account with
     a large share of the calls is spread over many tasks before its final merge.
     """
-    clock = as_of_literal(as_of)
-    agg = (
+    per_agent = (
         inbound_full.where(counted_call(rules))
         .groupBy("agent_id", "agent_name")
         .agg(
@@ -55,20 +73,7 @@ def agent_activity(inbound_full: DataFrame, as_of: str | None = DEFAULT_AS_OF, r
             F.count_distinct("call_id").alias("call_received"),
         )
     )
-    idle, status = recency_status(F.col("last_working_date"), clock, rules)
-    return agg.select(
-        "agent_id",
-        "agent_name",
-        F.when(F.col("active_days") >= rules.old_agent_min_days, F.lit(rules.old_agent))
-        .otherwise(F.lit(rules.new_agent))
-        .alias("agent_type"),
-        "first_working_date",
-        "last_working_date",
-        F.col("active_days").cast("bigint").alias("active_days"),
-        F.col("call_received").cast("bigint").alias("call_received"),
-        idle.cast("int").alias("intactive_days"),
-        status.alias("Agent_Status"),
-    )
+    return finish_agent_activity(per_agent, as_of, rules)
 
 
 def build_agent_activity(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:

@@ -16,6 +16,20 @@ from courierlens.sources import read_source, read_table, replace_table, schema_o
 EMAIL_COLUMNS = tuple(schema_of("email").fieldNames())
 
 
+def _classified_schema():
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    fields = []
+    for f in schema_of("email").fields:
+        if f.name == "full_name":
+            fields += [StructField(n, StringType()) for n in ("sr_reason", "sr_type", "sr_subtype")]
+        fields.append(f)
+    return StructType(fields)
+
+
+CLASSIFIED_COLUMNS = _classified_schema()
+
+
 def first_email_wrapup(wrapup: DataFrame, rules: WrapupRules = WRAPUP_RULES) -> DataFrame:
     """Earliest eligible email wrap-up per identifier string.
 

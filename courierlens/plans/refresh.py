@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +97,23 @@ def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None =
     reads the written tables back, so it audits what was stored.
     """
     sources = read_sources(spark, root)
-    for name, df in report_tables(sources, as_of).items():
-        replace_table(df, f"{target.rstrip('/')}/{name}")
+    write_tables(report_tables(sources, as_of), target)
     written = {name: read_table(spark, f"{target.rstrip('/')}/{name}") for name in REPORT_TABLES}
     return freshness_report({**sources, **written})
 
 
+def write_tables(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
+    """Replace each table under ``target``; independent tables are written as concurrent Spark jobs.
+
+    Concurrent jobs let the scheduler fill executors that one table's
+    stages would leave idle; a failure in any write is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(replace_table, df, f"{target.rstrip('/')}/{name}") for name, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def build_refresh_all(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Run the refresh into a fresh folder below the shared checkpoint folder."""
     return refresh_all(spark, root, work_dir(spark, "refresh"), as_of)

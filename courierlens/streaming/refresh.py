@@ -9,6 +9,8 @@ trigger) and then writes the seven tables.  Parts that depend on the clock
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from pyspark.sql.types import StructType
 from courierlens.plans.calls import finish_agent_activity
 from courierlens.plans.issues import enriched_issues
 from courierlens.plans.orders import SNAPSHOT_COLUMNS
-from courierlens.plans.refresh import REPORT_TABLES, freshness_report
+from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tables
 from courierlens.plans.surveys import CUSTOMER, MERCHANT, _responses
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import work_dir
-from courierlens.sources import read_source, read_sources, read_table, replace_table, schema_of
+from courierlens.sources import read_source, read_sources, read_table, schema_of
 from courierlens.streaming.jobs import (
     run_agent_stream,
     run_ticket_stream,
@@ -50,33 +52,44 @@ def _appended(spark: SparkSession, stream: DataFrame, state_dir: str, name: str)
 
 
 def incremental_refresh(
-    spark: SparkSession, root: str, target: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF
+    spark: SparkSession, root: str, target: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, parallel: int = 4
 ) -> DataFrame:
-    """Bring the seven reporting tables under ``target`` up to date and return the freshness report."""
+    """Bring the seven reporting tables under ``target`` up to date and return the freshness report.
+
+    The seven streams are independent, so they are drained concurrently; each
+    returns a lazy frame over its stored state, finished and written afterwards.
+    """
     responses = _responses(stream_source(spark, root, "customer_nps"), CUSTOMER).unionByName(
         _responses(stream_source(spark, root, "merchant_nps"), MERCHANT)
     )
-    partials = run_agent_stream(spark, root, state_dir).read(spark)
-    per_agent = partials.groupBy("agent_id", "agent_name").agg(
+    drains = {
+        "custom_orders": lambda: _latest_snapshots(spark, root, state_dir),
+        "custom_email": lambda: run_ticket_stream(spark, root, state_dir).classified.read(spark),
+        "csat_response_temp": lambda: stream_csat_reasons(spark, root, state_dir),
+        "nps_response_temp": lambda: stream_nps_reasons(spark, root, state_dir),
+        "nps_temp": lambda: _appended(spark, responses, state_dir, "nps_temp"),
+        "agent_calls": lambda: run_agent_stream(spark, root, state_dir).read(spark),
+        "issue_rows": lambda: _appended(spark, stream_source(spark, root, "issues").dropDuplicates(), state_dir, "issue_rows"),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(drain) for name, drain in drains.items()}
+    state = {name: future.result() for name, future in futures.items()}
+
+    per_agent = state.pop("agent_calls").groupBy("agent_id", "agent_name").agg(
         F.min("first_call").alias("first_working_date"),
         F.max("last_call").alias("last_working_date"),
         F.count_distinct("call_date").alias("active_days"),
         F.count_distinct("call_id").alias("call_received"),
     )
-    issue_rows = _appended(spark, stream_source(spark, root, "issues").dropDuplicates(), state_dir, "issue_rows")
+    issue_rows = state.pop("issue_rows")
     tables = {
-        "custom_orders": _latest_snapshots(spark, root, state_dir),
-        "custom_email": run_ticket_stream(spark, root, state_dir).classified.read(spark),
-        "csat_response_temp": stream_csat_reasons(spark, root, state_dir),
-        "nps_response_temp": stream_nps_reasons(spark, root, state_dir),
-        "nps_temp": _appended(spark, responses, state_dir, "nps_temp"),
+        **state,
         "agent_summary": finish_agent_activity(per_agent, as_of),
         "custom_issue": enriched_issues(
             issue_rows, read_source(spark, root, "zone_info"), read_source(spark, root, "category_wise_issue_escalations"), as_of
         ),
     }
-    for name in REPORT_TABLES:
-        replace_table(tables[name], f"{target.rstrip('/')}/{name}")
+    write_tables({name: tables[name] for name in REPORT_TABLES}, target)
     written = {name: read_table(spark, f"{target.rstrip('/')}/{name}") for name in REPORT_TABLES}
     return freshness_report({**read_sources(spark, root), **written})
 

@@ -86,3 +86,22 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """``ts`` truncated to its clock hour, computed on the wall clock so no time zone is involved."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def override_or_route(override: Column, selector: Column, routes: Mapping[str, Column], default: Column) -> Column:
+    """``override`` when not NULL, else the column that ``selector`` (compared ignoring case) routes to.
+
+    An empty string is a value, not missing, so it overrides.
+    """
+    key = F.lower(selector)
+    routed = None
+    for value, target in routes.items():
+        cond = key == value.lower()
+        routed = F.when(cond, target) if routed is None else routed.when(cond, target)
+    return F.coalesce(override, default if routed is None else routed.otherwise(default))
+
+
+def no_reason_branch(score: Column, reason_text: Column, min_score: int | None = None) -> Column:
+    """Condition of the 'no reason selected' row: a score (at least ``min_score`` when given) and blank reason text."""
+    scored = score.isNotNull() if min_score is None else score >= min_score
+    return scored & is_blank(reason_text)

@@ -41,3 +41,12 @@ def calendar_week_label(ts: Column) -> Column:
 def week_year_label(ts: Column) -> Column:
     """'YYYYWww' with the year of the week's Sunday."""
     return F.concat(F.year(sunday_of(ts)).cast("string"), F.lit("W"), _two_digits(sunday_week_number(ts)))
+
+
+def report_week(ts: Column, style: str) -> Column:
+    """Sunday-week label in one of the two report styles: 'calendar_year' ('2024-53') or 'week_year' ('2023W53')."""
+    if style == "calendar_year":
+        return calendar_week_label(ts)
+    if style == "week_year":
+        return week_year_label(ts)
+    raise ValueError(f"unknown week style {style!r}")

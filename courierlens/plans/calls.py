@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierlens.functions import hour_start
+from courierlens.operators.activity import activity_summary
 from courierlens.operators.sessions import sessionize
 from courierlens.plans.common import as_of_literal, sql_as_of
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, AgentRules
@@ -63,15 +64,14 @@ def agent_activity(inbound_full: DataFrame, as_of: str | None = DEFAULT_AS_OF, r
     first aggregation keyed by (agent, distinct value), so a queue account with
     a large share of the calls is spread over many tasks before its final merge.
     """
-    per_agent = (
-        inbound_full.where(counted_call(rules))
-        .groupBy("agent_id", "agent_name")
-        .agg(
-            F.min("call_started_at").alias("first_working_date"),
-            F.max("call_started_at").alias("last_working_date"),
-            F.count_distinct(F.to_date("call_started_at")).alias("active_days"),
-            F.count_distinct("call_id").alias("call_received"),
-        )
+    summary = activity_summary(inbound_full.where(counted_call(rules)), ["agent_id", "agent_name"], "call_started_at", "call_id")
+    per_agent = summary.select(
+        "agent_id",
+        "agent_name",
+        F.col("first_seen").alias("first_working_date"),
+        F.col("last_seen").alias("last_working_date"),
+        "active_days",
+        F.col("events").alias("call_received"),
     )
     return finish_agent_activity(per_agent, as_of, rules)
 

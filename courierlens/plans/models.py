@@ -147,11 +147,13 @@ def _sla_frame(enriched: DataFrame) -> DataFrame:
 
 def fit_sla_model(closed: DataFrame, reg: float = 0.01):
     """Logistic regression on one-hot issue attributes, labelled by whether the closed issue breached."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in SLA_FEATURES]
+    indexer = StringIndexer(
+        inputCols=list(SLA_FEATURES), outputCols=[f"_{c}_i" for c in SLA_FEATURES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in SLA_FEATURES], outputCols=[f"_{c}_v" for c in SLA_FEATURES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in SLA_FEATURES], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(closed)
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(closed)
 
 
 def sla_breach_predictor(current_enriched: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
@@ -275,14 +277,17 @@ def ticket_topic_clusters(texts: DataFrame, k: int = 12, num_features: int = 1 <
         ]
     )
     assigned = pipeline.fit(texts).transform(texts).select("source", "doc_id", "topic", "_tokens")
+    # Describe each topic by words frequent in it but not in every topic: count x log(k / topics using the word).
     words = (
         assigned.select("topic", F.explode("_tokens").alias("word"))
         .groupBy("topic", "word")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    idf_words = top_n_per_group(words, ["topic"], [F.col("_n").desc(), F.col("word").asc()], top_terms)
-    terms = idf_words.groupBy("topic").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct(-F.col("_n"), F.col("word")))), lambda s: s["word"]).alias("topic_terms")
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("_topics"))
+    scored = words.join(spread, "word").withColumn("_score", F.col("_n") * F.log(F.lit(float(k)) / F.col("_topics")))
+    best = top_n_per_group(scored.where(F.col("_score") > 0), ["topic"], [F.col("_score").desc(), F.col("word").asc()], top_terms)
+    terms = best.groupBy("topic").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct(-F.col("_score"), F.col("word")))), lambda s: s["word"]).alias("topic_terms")
     )
     return assigned.join(terms, "topic", "left").select("source", "doc_id", F.col("topic").cast("int").alias("topic"), "topic_terms")
 

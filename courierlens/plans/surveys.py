@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from courierlens.functions import (
     calendar_week_label,
-    is_blank,
     score_band,
     sunday_of,
     sunday_week_number,
@@ -28,6 +27,7 @@ from courierlens.rules import (
 )
 from courierlens.session import work_dir
 from courierlens.sources import read_source, read_table, replace_table
+from courierlens.functions.columns import no_reason_branch
 from courierlens.plans.common import sql_calendar_week
 
 # How each audience's columns map onto the shared survey columns.
@@ -68,7 +68,7 @@ def _agent_columns(audience: dict) -> list[Column]:
 
 
 def _csat_rows(df: DataFrame, a: dict) -> DataFrame:
-    branches = [(CSAT_NO_REASON, F.col(a["sat_score"]).isNotNull() & is_blank(F.col(a["sat_reason"])))]
+    branches = [(CSAT_NO_REASON, no_reason_branch(F.col(a["sat_score"]), F.col(a["sat_reason"])))]
     branches += [(label, F.col(flag) == 1) for flag, label in a["sat_reasons"]]
     keep = [
         F.lit(a["report_for"]).alias("report_for"),
@@ -109,7 +109,7 @@ def build_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def _nps_rows(df: DataFrame, a: dict) -> DataFrame:
     bands = a["bands"]
-    no_reason = (F.col("nps_score") >= bands.no_reason_min) & is_blank(F.col("reasons_of_nps_score"))
+    no_reason = no_reason_branch(F.col("nps_score"), F.col("reasons_of_nps_score"), bands.no_reason_min)
     branches = [(NPS_NO_REASON, no_reason)] + [(nps_label(flag), F.col(flag) == 1) for flag in a["nps_flags"]]
     keep = [
         F.lit(a["report_for"]).alias("report_for"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierlens.functions import brand_of, first_of_month, is_digits, parse_id, seconds_between, week_year_label
+from courierlens.functions.columns import override_or_route
+from courierlens.operators.lookups import join_on_numeric_text
 from courierlens.operators import first_per_key
 from courierlens.operators.quantiles import nearest_rank_percentiles
 from courierlens.plans.common import as_of_literal, sql_as_of, sql_week_year
@@ -79,14 +81,10 @@ WHERE rn = 1
 """
 
 
-def _route(group_key, wrapup_col, redx_col, mokam_col, shopup_col):
+def _route(wrapup_col: str, redx_col: str, mokam_col: str, shopup_col: str):
     """The wrap-up value when present, else the brand column the raw mail group selects."""
-    routed = (
-        F.when(group_key == "redx", F.col(redx_col))
-        .when(group_key == "mokam support", F.col(mokam_col))
-        .otherwise(F.col(shopup_col))
-    )
-    return F.coalesce(F.col(wrapup_col), routed)
+    routes = {"RedX": F.col(redx_col), "Mokam Support": F.col(mokam_col)}
+    return override_or_route(F.col(wrapup_col), F.col("mail_group"), routes, F.col(shopup_col))
 
 
 def classified_tickets(email: DataFrame, first_wrapups: DataFrame, keep_wrapup_reason: bool = False) -> DataFrame:
@@ -98,21 +96,20 @@ def classified_tickets(email: DataFrame, first_wrapups: DataFrame, keep_wrapup_r
     mail group; an empty string is a value and wins.
     """
     wu = first_wrapups.select(
-        F.col("ticket_id").alias("_wu_ticket"),
+        F.col("identifier").alias("_wu_identifier"),
         F.col("sr_reason").alias("_wu_reason"),
         F.col("type").alias("_wu_type"),
         F.col("sub_type").alias("_wu_subtype"),
     )
-    joined = email.join(wu, email["ticket_id"] == wu["_wu_ticket"], "left")
-    group_key = F.lower(F.col("mail_group"))
+    joined = join_on_numeric_text(email, wu, "ticket_id", "_wu_identifier")
     out = []
     for name in EMAIL_COLUMNS:
         if name == "mail_group":
             out.append(brand_of(F.col("mail_group")).alias("mail_group"))
         elif name == "full_name":
-            out.append(_route(group_key, "_wu_reason", "redx_sr_reason", "mokam_sr_reason", "shopup_sr_reason").alias("sr_reason"))
-            out.append(_route(group_key, "_wu_type", "redx_type", "mokam_type", "shopup_type").alias("sr_type"))
-            out.append(_route(group_key, "_wu_subtype", "redx_subtype", "mokam_subtype", "shopup_subtype").alias("sr_subtype"))
+            out.append(_route("_wu_reason", "redx_sr_reason", "mokam_sr_reason", "shopup_sr_reason").alias("sr_reason"))
+            out.append(_route("_wu_type", "redx_type", "mokam_type", "shopup_type").alias("sr_type"))
+            out.append(_route("_wu_subtype", "redx_subtype", "mokam_subtype", "shopup_subtype").alias("sr_subtype"))
             out.append(F.col(name))
         else:
             out.append(F.col(name))

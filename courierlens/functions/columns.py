@@ -37,7 +37,7 @@ def is_blank(col: Column) -> Column:
 
 def is_digits(col: Column) -> Column:
     """True when text is one or more ASCII digits; NULL input gives NULL."""
-    return col.rlike("^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")
 
 
 def parse_id(col: Column) -> Column:

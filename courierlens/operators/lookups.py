@@ -29,6 +29,6 @@ def join_on_numeric_text(left: DataFrame, right: DataFrame, id_col: str, text_co
 
     '7' and '007' both match 7; other text (signs, letters, white space, too many digits) never matches.
     """
-    key = F.when(F.col(text_col).rlike("^[0-9]+$"), F.col(text_col).try_cast("bigint"))
+    key = F.when(F.col(text_col).rlike(r"^[0-9]+\z"), F.col(text_col).try_cast("bigint"))
     keyed = right.withColumn("_numeric_key", key)
     return left.join(keyed, left[id_col] == keyed["_numeric_key"], how).drop("_numeric_key")

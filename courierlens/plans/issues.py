@@ -433,6 +433,7 @@ def parcel_service_history(issues: DataFrame, customer_nps: DataFrame) -> DataFr
         )
     )
     both = per_issue.join(per_response, "parcel_id", "full_outer")
+    both_sides = F.col("issues").isNotNull() & F.col("responses").isNotNull()
     return both.select(
         "parcel_id",
         F.coalesce(F.col("issues"), F.lit(0)).cast("bigint").alias("issues"),
@@ -440,7 +441,9 @@ def parcel_service_history(issues: DataFrame, customer_nps: DataFrame) -> DataFr
         F.coalesce(F.col("responses"), F.lit(0)).cast("bigint").alias("responses"),
         "mean_csat",
         "last_response_at",
-        (F.col("_first_issue_at") < F.col("last_response_at")).alias("issue_before_response"),
+        F.when(both_sides, F.coalesce(F.col("_first_issue_at") < F.col("last_response_at"), F.lit(False))).alias(
+            "issue_before_response"
+        ),
     )
 
 
@@ -457,7 +460,8 @@ r AS (SELECT parcel_id, count(*) AS responses, avg(csat_score) FILTER (WHERE csa
       FROM (SELECT DISTINCT * FROM customer_nps) c WHERE parcel_id IS NOT NULL GROUP BY 1)
 SELECT COALESCE(i.parcel_id, r.parcel_id) AS parcel_id, COALESCE(i.issues, 0) AS issues, i.last_issue_at,
        COALESCE(r.responses, 0) AS responses, r.mean_csat, r.last_response_at,
-       i.first_issue_at < r.last_response_at AS issue_before_response
+       CASE WHEN i.parcel_id IS NOT NULL AND r.parcel_id IS NOT NULL
+            THEN COALESCE(i.first_issue_at < r.last_response_at, false) END AS issue_before_response
 FROM i FULL OUTER JOIN r ON i.parcel_id = r.parcel_id
 """
 

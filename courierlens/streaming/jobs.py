@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from courierlens.functions import is_digits, parse_id
 from courierlens.operators import union_all
@@ -39,59 +39,54 @@ from courierlens.plans.tickets import CLASSIFIED_COLUMNS, EMAIL_COLUMNS, classif
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
 from courierlens.session import work_dir
 from courierlens.sources import read_table, replace_table, schema_of
-from courierlens.streaming.tables import VersionedTable, row_order, run_to_end, stream_source
+from courierlens.streaming.tables import ChangeLog, VersionedTable, run_to_end, stream_source
 
 # ---------------------------------------------------------------------------------------------------------------
 # Issue status stream: current state and SLA alerts.
 
-LATE_SCHEMA = StructType([StructField("issue_id", LongType())])
+ISSUE_STATE_SCHEMA = StructType(schema_of("issues").fields + [StructField("resolved_late", BooleanType())])
 
 
-def _issue_tables(state_dir: str) -> tuple[VersionedTable, VersionedTable]:
-    return (
-        VersionedTable(f"{state_dir}/current_issues", schema_of("issues")),
-        VersionedTable(f"{state_dir}/late_resolutions", LATE_SCHEMA),
-    )
+def _issue_log(state_dir: str) -> ChangeLog:
+    return ChangeLog(f"{state_dir}/current_issues", ISSUE_STATE_SCHEMA, ["issue_id"])
 
 
-def run_issue_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Merge the issue feed into the current-issues table; remember issues ever resolved 48 hours or more late.
+def run_issue_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> ChangeLog:
+    """Keep, per issue, its latest row and whether any row showed a resolution 48 or more hours late.
 
-    A stored row is replaced only by a row with a greater update time (ties
-    fall to the full row, so the winner does not depend on arrival order).
+    The state store holds one entry per issue: the greatest row by update time
+    (ties fall to the full row, so arrival order never matters) and a
+    late-resolution flag.  Each micro-batch emits only the issues it changed,
+    which are appended to the change log.
     """
-    current, late = _issue_tables(state_dir)
-    order = row_order([c for c in ISSUE_COLUMNS if c != "last_status_updated_at"], [F.col("last_status_updated_at").desc_nulls_last()])
+    rest = [c for c in ISSUE_COLUMNS if c not in ("issue_id", "last_status_updated_at")]
     hours = F.timestamp_diff("HOUR", F.col("issue_created_at"), F.col("resolution_date"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current.merge_latest(batch, batch_id, ["issue_id"], order)
-        late.append_distinct(batch.where(hours >= ISSUE_RULES.sla_hours).select("issue_id"), batch_id)
-
-    source = stream_source(spark, root, "issues", max_files_per_trigger)
-    run_to_end(source.writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/issues")
+    state = stream_source(spark, root, "issues", max_files_per_trigger).groupBy("issue_id").agg(
+        F.max(F.struct("last_status_updated_at", *rest)).alias("_latest"),
+        F.max(F.coalesce(hours >= ISSUE_RULES.sla_hours, F.lit(False))).alias("resolved_late"),
+    )
+    changes = state.select(*[F.col(c) if c == "issue_id" else F.col(f"_latest.{c}") for c in ISSUE_COLUMNS], "resolved_late")
+    log = _issue_log(state_dir)
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(log.write), f"{state_dir}/checkpoints/issues")
+    return log
 
 
 def stream_issue_state(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current issue table after the issue stream has been merged."""
-    run_issue_stream(spark, root, state_dir, max_files_per_trigger)
-    return _issue_tables(state_dir)[0].read(spark)
+    return run_issue_stream(spark, root, state_dir, max_files_per_trigger).read(spark).select(*ISSUE_COLUMNS)
 
 
 def build_stream_issue_state(spark: SparkSession, root: str) -> DataFrame:
     return stream_issue_state(spark, root, work_dir(spark, "stream-issue-state"))
 
 
-def sla_alerts(current: DataFrame, late: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+def sla_alerts(state: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """One alert per issue open for 48 hours as of ``as_of``, or ever resolved 48 or more hours late."""
     clock = as_of_literal(as_of)
-    late_ids = late.select(F.col("issue_id").alias("_late")).distinct()
-    joined = current.join(late_ids, current["issue_id"] == late_ids["_late"], "left")
     breach_at = F.col("issue_created_at") + F.expr(f"INTERVAL {ISSUE_RULES.sla_hours} HOURS")
     open_too_long = F.col("resolution_date").isNull() & (clock >= breach_at)
-    resolved_late = F.col("_late").isNotNull()
-    return joined.where(open_too_long | resolved_late).select(
-        "issue_id", "issue_created_at", breach_at.alias("breach_at"), resolved_late.alias("resolved_late")
+    return state.where(open_too_long | F.col("resolved_late")).select(
+        "issue_id", "issue_created_at", breach_at.alias("breach_at"), "resolved_late"
     )
 
 
@@ -99,10 +94,9 @@ def stream_sla_breach_alerts(
     spark: SparkSession, root: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge the issue stream, then write the alert table once (one row per issue) and return it."""
-    run_issue_stream(spark, root, state_dir, max_files_per_trigger)
-    current, late = _issue_tables(state_dir)
+    log = run_issue_stream(spark, root, state_dir, max_files_per_trigger)
     path = f"{state_dir}/alerts"
-    replace_table(sla_alerts(current.read(spark), late.read(spark), as_of), path)
+    replace_table(sla_alerts(log.read(spark), as_of), path)
     return read_table(spark, path)
 
 
@@ -158,18 +152,15 @@ AGENT_PARTIAL_SCHEMA = StructType(
 AGENT_KEYS = ["agent_id", "agent_name", "call_date", "call_id"]
 
 
-def run_agent_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Per (agent, name, call date, call id): first and last call time, kept in the state store and merged per batch."""
-    table = VersionedTable(f"{state_dir}/agent_calls", AGENT_PARTIAL_SCHEMA)
+def run_agent_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> ChangeLog:
+    """Per (agent, name, call date, call id): first and last call time, kept in the state store; changes are logged."""
+    table = ChangeLog(f"{state_dir}/agent_calls", AGENT_PARTIAL_SCHEMA, AGENT_KEYS)
     calls = stream_source(spark, root, "inbound_full", max_files_per_trigger).where(counted_call(AGENT_RULES))
     partial = calls.groupBy(
         "agent_id", "agent_name", F.to_date("call_started_at").cast("string").alias("call_date"), "call_id"
     ).agg(F.min("call_started_at").alias("first_call"), F.max("call_started_at").alias("last_call"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_replace(batch, batch_id, AGENT_KEYS)
-
-    run_to_end(partial.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoints/agent_calls")
+    run_to_end(partial.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/agent_calls")
     return table
 
 
@@ -203,7 +194,7 @@ HOURLY_PARTIAL_SCHEMA = StructType(
 
 def stream_hourly_agent_calls(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tumbling clock-hour windows of calls per agent; late rows update their window, none is dropped."""
-    table = VersionedTable(f"{state_dir}/hourly_calls", HOURLY_PARTIAL_SCHEMA)
+    table = ChangeLog(f"{state_dir}/hourly_calls", HOURLY_PARTIAL_SCHEMA, ["agent_id", "window_start", "call_id"])
     calls = stream_source(spark, root, "inbound_full", max_files_per_trigger).where(
         F.col("agent_id").isNotNull() & F.col("call_started_at").isNotNull()
     )
@@ -213,10 +204,7 @@ def stream_hourly_agent_calls(spark: SparkSession, root: str, state_dir: str, ma
         .select("agent_id", F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "call_id", "call_rows")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_replace(batch, batch_id, ["agent_id", "window_start", "call_id"])
-
-    run_to_end(partial.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoints/hourly_calls")
+    run_to_end(partial.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/hourly_calls")
     return (
         table.read(spark)
         .groupBy("agent_id", "window_start")
@@ -246,7 +234,7 @@ STREAMED_FRESHNESS = tuple(row for row in FRESHNESS_ROWS if row[1] not in REPORT
 
 def stream_freshness_monitor(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running first time, last time and row count of each streamed source."""
-    table = VersionedTable(f"{state_dir}/freshness", FRESHNESS_SCHEMA)
+    table = ChangeLog(f"{state_dir}/freshness", FRESHNESS_SCHEMA, ["table_name"])
     times = union_all(
         [
             stream_source(spark, root, src, max_files_per_trigger).select(F.lit(name).alias("table_name"), F.col(col).alias("_t"))
@@ -257,10 +245,7 @@ def stream_freshness_monitor(spark: SparkSession, root: str, state_dir: str, max
         F.min("_t").alias("data_started_from"), F.max("_t").alias("last_update_at"), F.count(F.lit(1)).alias("numbers_of_row")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_replace(batch, batch_id, ["table_name"])
-
-    run_to_end(running.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoints/freshness")
+    run_to_end(running.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/freshness")
     names = spark.createDataFrame([(name,) for name, _, _ in STREAMED_FRESHNESS], "table_name string")
     return names.join(table.read(spark), "table_name", "left").select(
         "table_name", "data_started_from", "last_update_at", F.coalesce(F.col("numbers_of_row"), F.lit(0)).cast("bigint").alias("numbers_of_row")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from courierlens.operators import latest_per_key
 from courierlens.sources import schema_of
@@ -38,6 +38,55 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _hadoop_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` that hold a commit marker."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
+class ChangeLog:
+    """A keyed table kept as a log of changed rows, one folder per micro-batch.
+
+    A stateful streaming aggregate emits, per micro-batch, only the keys whose
+    value changed, already holding their new value; each batch is written to
+    its own folder (overwritten on replay, so a replayed batch changes
+    nothing).  Writes therefore cost the size of the change, not of the table.
+    The table is read as the rows of each key's newest batch: a grouped max and
+    a join, with no window over a key.
+    """
+
+    def __init__(self, path: str, schema: StructType, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.select(*self.schema.fieldNames()).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
+            "overwrite"
+        ).parquet(f"{self.path}/b={batch_id:012d}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        folders = _hadoop_dirs(spark, self.path, "b=")
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        with_batch = StructType(self.schema.fields + [StructField("_batch", LongType())])
+        log = spark.read.schema(with_batch).parquet(*[f"{self.path}/{f}" for f in folders])
+        newest = log.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
+        cond = log["_batch"] == newest["_newest"]
+        for k in self.keys:
+            cond = cond & log[k].eqNullSafe(newest[k])
+        return log.join(newest, cond, "left_semi").select(*self.schema.fieldNames())
+
+
 class VersionedTable:
     """A table replaced by whole versions, one per micro-batch."""
 
@@ -46,17 +95,7 @@ class VersionedTable:
         self.schema = schema
 
     def _versions(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        return sorted(int(name[2:]) for name in _hadoop_dirs(spark, self.path, "v="))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest complete version (below ``before`` when given); an empty frame if none."""
@@ -89,9 +128,3 @@ class VersionedTable:
         """Add rows not stored yet (set union)."""
         base = self.read(rows.sparkSession, before=version)
         self.write(base.unionByName(rows.select(*self.schema.fieldNames())).distinct(), version)
-
-
-def row_order(columns: Sequence[str], first: Sequence[Column]) -> list[Column]:
-    """``first`` followed by every other column descending, for a deterministic winner among equal leads."""
-    lead = list(first)
-    return lead + [F.col(c).desc_nulls_last() for c in columns]

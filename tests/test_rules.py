@@ -59,6 +59,8 @@ def test_first_wrapup_eligibility_and_cutoff(spark):
         _wrapup("2", "2023-01-01 00:00:00", source="EMAIL", reason="upper"),
         _wrapup("3", "2023-01-01 00:00:00", source="Email ", reason="trailing space"),
         _wrapup("4", "2023-01-01 00:00:00", source="Call"),
+        _wrapup("5\n", "2023-01-01 00:00:00", reason="trailing newline"),
+        _wrapup(" 6", "2023-01-01 00:00:00", reason="leading space"),
         _wrapup("12345678901234567890123", "2023-01-01 00:00:00", reason="too long"),
     ]
     got = {r["identifier"]: (r["ticket_id"], r["sr_reason"]) for r in first_email_wrapup(frame(spark, "wrapup", rows)).collect()}

@@ -4,9 +4,9 @@ Every job reads its sources as file streams, keeps exactly-once progress in a
 checkpoint folder and stores its state where a restart finds it again:
 
 * stateful aggregates and de-duplication live in Spark's state store;
-* keyed tables are merged per micro-batch into versioned tables
-  (:class:`~courierlens.streaming.tables.VersionedTable`), so a replayed batch
-  rewrites the same version;
+* keyed tables are change logs (:class:`~courierlens.streaming.tables.ChangeLog`):
+  each micro-batch writes only the keys it changed into a folder named by its
+  batch id, so a replayed batch rewrites the same folder;
 * append-only outputs use the file sink, whose commit log drops replays.
 
 Results that depend on the report clock (``as_of``) or need exact distinct
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from courierlens.functions import is_digits, parse_id
-from courierlens.operators import union_all
+from courierlens.operators import latest_per_key, union_all
 from courierlens.plans.calls import counted_call, finish_agent_activity
 from courierlens.plans.common import as_of_literal
 from courierlens.plans.issues import ISSUE_COLUMNS
@@ -39,7 +39,7 @@ from courierlens.plans.tickets import CLASSIFIED_COLUMNS, EMAIL_COLUMNS, classif
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
 from courierlens.session import work_dir
 from courierlens.sources import read_table, replace_table, schema_of
-from courierlens.streaming.tables import ChangeLog, VersionedTable, run_to_end, stream_source
+from courierlens.streaming.tables import AppendLog, ChangeLog, run_to_end, stream_source
 
 # ---------------------------------------------------------------------------------------------------------------
 # Issue status stream: current state and SLA alerts.
@@ -272,12 +272,12 @@ FIRST_WRAPUP_SCHEMA = StructType(
 
 
 class TicketState:
-    """Tables kept by the ticket stream: every ticket row, the first wrap-up per identifier, and the output."""
+    """Logs kept by the ticket stream: ticket rows, first wrap-ups per identifier, and classified rows per ticket."""
 
     def __init__(self, state_dir: str):
-        self.tickets = VersionedTable(f"{state_dir}/tickets", schema_of("email"))
-        self.first_wrapups = VersionedTable(f"{state_dir}/first_wrapups", FIRST_WRAPUP_SCHEMA)
-        self.classified = VersionedTable(f"{state_dir}/custom_email", CLASSIFIED_COLUMNS)
+        self.tickets = AppendLog(f"{state_dir}/tickets", schema_of("email"))
+        self.first_wrapups = ChangeLog(f"{state_dir}/first_wrapups", FIRST_WRAPUP_SCHEMA, ["identifier"])
+        self.classified = ChangeLog(f"{state_dir}/custom_email", CLASSIFIED_COLUMNS, ["ticket_id"])
 
 
 def _tagged(spark, root, max_files_per_trigger) -> DataFrame:
@@ -300,10 +300,12 @@ def _tagged(spark, root, max_files_per_trigger) -> DataFrame:
 def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> TicketState:
     """Keep the classified ticket table current as tickets and wrap-ups arrive, in any order.
 
-    Per micro-batch: new ticket rows are added; eligible wrap-ups are merged into
-    the first-wrap-up table (earliest wins, the same tie-break as the batch
-    job); then every ticket whose id arrived or whose wrap-up identifier was
-    touched is classified again and replaces its rows in the output.
+    Per micro-batch: new ticket rows are appended; for each identifier with an
+    eligible wrap-up in the batch, the earlier of its stored first wrap-up and
+    the batch's candidates is logged (earliest wins, the same tie-break as the
+    batch job); then every ticket whose id arrived or whose wrap-up identifier
+    was touched is classified again and its rows are logged.  Each batch writes
+    only what it touched; readers take every key's newest logged rows.
     """
     state = TicketState(state_dir)
     wrap_order = [
@@ -326,15 +328,17 @@ def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_
         candidates = wrapups.where(eligible).select(
             "identifier", parse_id(F.col("identifier")).alias("ticket_id"), "date", "sr_reason", "type", "sub_type"
         )
-        base_tickets = state.tickets.read(spark, before=batch_id)
-        state.tickets.write(base_tickets.unionByName(new_tickets), batch_id)
-        state.first_wrapups.merge_latest(candidates, batch_id, ["identifier"], wrap_order)
+        state.tickets.write(new_tickets, batch_id)
+        touched_ids = candidates.select("identifier").distinct()
+        stored = state.first_wrapups.read(spark, before=batch_id).join(touched_ids, "identifier", "left_semi")
+        winners = latest_per_key(stored.unionByName(candidates), ["identifier"], wrap_order)
+        state.first_wrapups.write(winners, batch_id)
         touched = new_tickets.select("ticket_id").unionByName(candidates.select("ticket_id")).where(
             F.col("ticket_id").isNotNull()
         ).distinct()
         tickets = state.tickets.read(spark, before=batch_id + 1).join(touched, "ticket_id", "left_semi")
         first = state.first_wrapups.read(spark, before=batch_id + 1)
-        state.classified.merge_replace(classified_tickets(tickets, first), batch_id, ["ticket_id"])
+        state.classified.write(classified_tickets(tickets, first), batch_id)
 
     run_to_end(_tagged(spark, root, max_files_per_trigger).writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/tickets")
     return state

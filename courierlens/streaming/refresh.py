@@ -30,19 +30,21 @@ from courierlens.streaming.jobs import (
     stream_csat_reasons,
     stream_nps_reasons,
 )
-from courierlens.streaming.tables import VersionedTable, run_to_end, stream_source
+from courierlens.streaming.tables import ChangeLog, run_to_end, stream_source
 
 
 def _latest_snapshots(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+    """Per received date, the snapshot with the highest id, kept in the state store; changed dates are logged."""
     schema = StructType([schema_of("parcel_orders")[c] for c in SNAPSHOT_COLUMNS])
-    table = VersionedTable(f"{state_dir}/custom_orders", schema)
-    order = [F.col("id").desc(), F.col("record_created_at").desc(), F.col("parcel_count").desc()]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_latest(batch.select(*SNAPSHOT_COLUMNS), batch_id, ["lm_received_date"], order)
-
-    run_to_end(stream_source(spark, root, "parcel_orders").writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/custom_orders")
-    return table.read(spark)
+    log = ChangeLog(f"{state_dir}/custom_orders", schema, ["lm_received_date"])
+    latest = (
+        stream_source(spark, root, "parcel_orders")
+        .groupBy("lm_received_date")
+        .agg(F.max(F.struct("id", "record_created_at", "parcel_count")).alias("_s"))
+        .select("_s.id", "lm_received_date", "_s.record_created_at", "_s.parcel_count")
+    )
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(log.write), f"{state_dir}/checkpoints/custom_orders")
+    return log.read(spark)
 
 
 def _appended(spark: SparkSession, stream: DataFrame, state_dir: str, name: str) -> DataFrame:

@@ -1,21 +1,20 @@
-"""Stream sources and versioned keyed tables for exactly-once merges from ``foreachBatch``.
+"""Stream sources and change logs for exactly-once keyed tables written from ``foreachBatch``.
 
-Plain Parquet has no MERGE, so a merged table is kept as whole versions:
-``<path>/v=<batch id>``.  Batch ``b`` reads the newest complete version below
-``b``, merges its rows and writes version ``b`` in overwrite mode.  Replaying a
-batch after a restart therefore recomputes the same version from the same
-base, and readers only ever see complete versions (those with a commit marker).
+Plain Parquet has no MERGE.  Keyed state lives in Spark's state store, and
+each micro-batch appends only the keys it changed to a log folder named by
+its batch id (``<path>/b=<batch id>``), written in overwrite mode: replaying a
+batch after a restart rewrites the same folder, and readers only see folders
+with a commit marker.  A read resolves every key to its newest logged rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from courierlens.operators import latest_per_key
 from courierlens.sources import schema_of
 
 
@@ -74,12 +73,17 @@ class ChangeLog:
             "overwrite"
         ).parquet(f"{self.path}/b={batch_id:012d}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        folders = _hadoop_dirs(spark, self.path, "b=")
-        if not folders:
-            return spark.createDataFrame([], self.schema)
+    def log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every logged change (with its ``_batch``), optionally only those of batches below ``before``."""
+        folders = [f for f in _hadoop_dirs(spark, self.path, "b=") if before is None or int(f[2:]) < before]
         with_batch = StructType(self.schema.fields + [StructField("_batch", LongType())])
-        log = spark.read.schema(with_batch).parquet(*[f"{self.path}/{f}" for f in folders])
+        if not folders:
+            return spark.createDataFrame([], with_batch)
+        return spark.read.schema(with_batch).parquet(*[f"{self.path}/{f}" for f in folders])
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table: each key's rows from its newest logged batch (below ``before`` when given)."""
+        log = self.log(spark, before)
         newest = log.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
         cond = log["_batch"] == newest["_newest"]
         for k in self.keys:
@@ -87,44 +91,11 @@ class ChangeLog:
         return log.join(newest, cond, "left_semi").select(*self.schema.fieldNames())
 
 
-class VersionedTable:
-    """A table replaced by whole versions, one per micro-batch."""
+class AppendLog(ChangeLog):
+    """An append-only table, one folder per micro-batch (overwritten on replay); reads return every row."""
 
     def __init__(self, path: str, schema: StructType):
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        return sorted(int(name[2:]) for name in _hadoop_dirs(spark, self.path, "v="))
+        super().__init__(path, schema, [])
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest complete version (below ``before`` when given); an empty frame if none."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        if not versions:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:012d}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version:012d}")
-
-    def merge_latest(self, batch: DataFrame, version: int, keys: Sequence[str], order_by: Sequence[Column]) -> None:
-        """Keep, per key, the greatest row of the stored rows and the batch under ``order_by`` (descending terms)."""
-        base = self.read(batch.sparkSession, before=version)
-        merged = latest_per_key(base.unionByName(batch.select(*self.schema.fieldNames())), list(keys), list(order_by))
-        self.write(merged, version)
-
-    def merge_replace(self, updates: DataFrame, version: int, keys: Sequence[str]) -> None:
-        """Replace the stored rows of every key present in ``updates`` by the update rows."""
-        base = self.read(updates.sparkSession, before=version)
-        touched = updates.select(*keys).distinct()
-        on = None
-        for k in keys:
-            cond = base[k].eqNullSafe(touched[k])
-            on = cond if on is None else on & cond
-        kept = base.join(touched, on, "left_anti")
-        self.write(kept.unionByName(updates.select(*self.schema.fieldNames())), version)
-
-    def append_distinct(self, rows: DataFrame, version: int) -> None:
-        """Add rows not stored yet (set union)."""
-        base = self.read(rows.sparkSession, before=version)
-        self.write(base.unionByName(rows.select(*self.schema.fieldNames())).distinct(), version)
+        return self.log(spark, before).select(*self.schema.fieldNames())

@@ -108,4 +108,6 @@ REPORTS: dict[str, Report] = {
     "stream_sla_breach_alerts": Report(jobs.build_stream_sla_breach_alerts, jobs.STREAM_SLA_BREACH_ALERTS_SQL),
     "stream_freshness_monitor": Report(jobs.build_stream_freshness_monitor, jobs.STREAM_FRESHNESS_MONITOR_SQL),
     "incremental_refresh": Report(incremental.build_incremental_refresh, refresh.FRESHNESS_REPORT_SQL, ordered=True),
+    "issue_status_history": Report(issues.build_issue_status_history, issues.ISSUE_STATUS_HISTORY_SQL),
+    "agent_login_call_gaps": Report(calls.build_agent_login_call_gaps, calls.AGENT_LOGIN_CALL_GAPS_SQL),
 }

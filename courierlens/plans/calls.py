@@ -389,3 +389,44 @@ SELECT p.agent_id, list_sort(list(p.agent_name) FILTER (WHERE p.agent_name IS NO
 FROM per_name p LEFT JOIN last_name ln USING (agent_id)
 GROUP BY p.agent_id HAVING count(p.agent_name) >= 2
 """
+
+
+def agent_login_call_gaps(agent_report: DataFrame, inbound_full: DataFrame) -> DataFrame:
+    """Agent-days where the login records and the call log disagree.
+
+    'login_without_calls': the agent logged in that day but took no call;
+    'calls_without_login': the agent took calls on a day with no login record.
+    Both sides are aggregated per (agent, day) first, so the full outer join
+    meets one row per side and key.
+    """
+    logins = agent_report.groupBy("agent_id", F.col("login_date").alias("work_date")).agg(
+        F.count(F.lit(1)).alias("login_records")
+    )
+    calls = agent_daily_calls(inbound_full).select("agent_id", F.col("call_date").alias("work_date"), "calls")
+    both = logins.join(calls, ["agent_id", "work_date"], "full_outer")
+    gap = (
+        F.when(F.col("login_records").isNull(), F.lit("calls_without_login"))
+        .when(F.coalesce(F.col("calls"), F.lit(0)) == 0, F.lit("login_without_calls"))
+    )
+    return both.select(
+        "agent_id",
+        "work_date",
+        F.coalesce(F.col("login_records"), F.lit(0)).cast("bigint").alias("login_records"),
+        F.coalesce(F.col("calls"), F.lit(0)).cast("bigint").alias("calls"),
+        gap.alias("gap"),
+    ).where(F.col("gap").isNotNull())
+
+
+def build_agent_login_call_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return agent_login_call_gaps(read_source(spark, root, "agent_report"), read_source(spark, root, "inbound_full"))
+
+
+AGENT_LOGIN_CALL_GAPS_SQL = f"""
+WITH l AS (SELECT agent_id, login_date AS work_date, count(*) AS login_records FROM agent_report GROUP BY 1, 2),
+c AS (SELECT agent_id, call_date AS work_date, calls FROM ({AGENT_DAILY_CALLS_SQL}) d)
+SELECT COALESCE(l.agent_id, c.agent_id) AS agent_id, COALESCE(l.work_date, c.work_date) AS work_date,
+       COALESCE(l.login_records, 0) AS login_records, COALESCE(c.calls, 0) AS calls,
+       CASE WHEN l.agent_id IS NULL THEN 'calls_without_login' ELSE 'login_without_calls' END AS gap
+FROM l FULL OUTER JOIN c ON l.agent_id = c.agent_id AND l.work_date = c.work_date
+WHERE l.agent_id IS NULL OR COALESCE(c.calls, 0) = 0
+"""

@@ -684,3 +684,43 @@ def heavy_hitter_shops(issues: DataFrame, share: float = 0.01) -> DataFrame:
 
 def build_heavy_hitter_shops(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitter_shops(read_source(spark, root, "issues"))
+
+
+def issue_status_history(issues: DataFrame) -> DataFrame:
+    """Each status an issue passed through, when it entered and left it, and the hours it stayed.
+
+    The update feed adds a row per status change; distinct (issue, update time)
+    rows are ordered per issue and each row lasts until the next update.  The
+    window is keyed by issue, and an issue has a handful of updates, so no key
+    is large.  The latest status has no end and ``is_current`` set.
+    """
+    updates = issues.select("issue_id", "last_status_updated_at", "issue_status").distinct()
+    per_issue = Window.partitionBy("issue_id").orderBy(F.col("last_status_updated_at"), F.col("issue_status").asc_nulls_first())
+    nxt = F.lead("last_status_updated_at").over(per_issue)
+    return updates.select(
+        "issue_id",
+        "issue_status",
+        F.col("last_status_updated_at").alias("entered_at"),
+        nxt.alias("left_at"),
+    ).select(
+        "issue_id",
+        "issue_status",
+        "entered_at",
+        "left_at",
+        (seconds_between(F.col("entered_at"), F.col("left_at")) / 3600.0).alias("hours"),
+        F.col("left_at").isNull().alias("is_current"),
+    )
+
+
+def build_issue_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return issue_status_history(read_source(spark, root, "issues"))
+
+
+ISSUE_STATUS_HISTORY_SQL = """
+SELECT issue_id, issue_status, last_status_updated_at AS entered_at,
+       lead(last_status_updated_at) OVER w AS left_at,
+       date_diff('microsecond', last_status_updated_at, lead(last_status_updated_at) OVER w) / 3600000000.0 AS hours,
+       lead(last_status_updated_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT issue_id, last_status_updated_at, issue_status FROM issues) u
+WINDOW w AS (PARTITION BY issue_id ORDER BY last_status_updated_at, issue_status NULLS FIRST)
+"""

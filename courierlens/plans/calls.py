@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courierlens.functions import hour_start
 from courierlens.operators.activity import activity_summary
 from courierlens.operators.sessions import sessionize
-from courierlens.plans.common import as_of_literal, sql_as_of
+from courierlens.plans.common import as_of_literal, publish, sql_as_of
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, AgentRules
 from courierlens.sources import read_source
 
@@ -77,7 +77,8 @@ def agent_activity(inbound_full: DataFrame, as_of: str | None = DEFAULT_AS_OF, r
 
 
 def build_agent_activity(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    return agent_activity(read_source(spark, root, "inbound_full"), as_of)
+    """Replace the ``agent_summary`` table and return it."""
+    return publish(agent_activity(read_source(spark, root, "inbound_full"), as_of), root, "agent_summary")
 
 
 AGENT_ACTIVITY_SQL = f"""

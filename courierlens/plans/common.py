@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierlens.rules import DEFAULT_AS_OF
+from courierlens.session import tables_dir
+from courierlens.sources import read_table, replace_table
 
 
 def as_of_literal(as_of: str | None) -> Column:
@@ -32,3 +34,10 @@ def sql_calendar_week(ts: str) -> str:
 def sql_week_year(ts: str) -> str:
     """DuckDB form of the week-year Sunday week label ('2023W53')."""
     return f"strftime({_sql_sunday(ts)}, '%YW%U')"
+
+
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace reporting table ``name`` of the sources below ``root`` in full, and return the stored table."""
+    path = f"{tables_dir(df.sparkSession, root)}/{name}"
+    replace_table(df, path)
+    return read_table(df.sparkSession, path)

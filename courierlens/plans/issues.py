@@ -17,7 +17,9 @@ from courierlens.functions import (
 )
 from courierlens.operators import latest_per_key, lookup_join, top_n_per_group, union_all
 from courierlens.operators.quantiles import nearest_rank_percentiles
-from courierlens.plans.common import as_of_literal, sql_as_of, sql_week_year
+from courierlens.plans.common import as_of_literal, publish, sql_as_of, sql_week_year
+from courierlens.session import tables_dir
+from courierlens.sources.logs import ChangeLog
 from courierlens.rules import CSAT_SCALE, DEFAULT_AS_OF, ISSUE_RULES, MERCHANT_NPS_BANDS, IssueRules
 from courierlens.sources import read_source, schema_of
 
@@ -36,10 +38,32 @@ def issue_current_state(issues: DataFrame) -> DataFrame:
     return latest_per_key(issues, ["issue_id"], order).select(*ISSUE_COLUMNS)
 
 
-def build_issue_current_state(spark: SparkSession, root: str) -> DataFrame:
+def current_issue_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each issue's current state over the sources below ``root``, not stored."""
     return issue_current_state(read_source(spark, root, "issues"))
 
 
+def upsert_current_issues(updates: DataFrame, log: ChangeLog) -> DataFrame:
+    """Merge issue rows into the current-issues table kept in ``log``; return the table after the merge.
+
+    Only issues whose current row changes are written, as one new log batch:
+    an older row never replaces a newer one, and merging rows already merged
+    writes nothing.
+    """
+    spark = updates.sparkSession
+    current = log.read(spark)
+    merged = issue_current_state(current.unionByName(updates.select(*ISSUE_COLUMNS)))
+    changed = merged.subtract(current)
+    log.write(changed, log.next_batch(spark))
+    return log.read(spark)
+
+
+def build_issue_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the issue feed below ``root`` into the ``current_issues`` table and return it."""
+    log = ChangeLog(f"{tables_dir(spark, root)}/current_issues", schema_of("issues"), ["issue_id"])
+    return upsert_current_issues(read_source(spark, root, "issues"), log)
+
+
 ISSUE_CURRENT_STATE_SQL = f"""
 SELECT {", ".join(ISSUE_COLUMNS)}
 FROM (
@@ -127,18 +151,20 @@ def enriched_issues(
 
 
 def build_enriched_issues(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    return enriched_issues(
+    """Replace the ``custom_issue`` table and return it."""
+    table = enriched_issues(
         read_source(spark, root, "issues"),
         read_source(spark, root, "zone_info"),
         read_source(spark, root, "category_wise_issue_escalations"),
         as_of,
     )
+    return publish(table, root, "custom_issue")
 
 
 def build_current_enriched_issues(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """The enriched issue table over each issue's current state only."""
     return enriched_issues(
-        build_issue_current_state(spark, root),
+        current_issue_table(spark, root),
         read_source(spark, root, "zone_info"),
         read_source(spark, root, "category_wise_issue_escalations"),
         as_of,
@@ -271,7 +297,7 @@ def top_shops_by_issues(current: DataFrame, n: int = 100) -> DataFrame:
 
 
 def build_top_shops_by_issues(spark: SparkSession, root: str) -> DataFrame:
-    return top_shops_by_issues(build_issue_current_state(spark, root))
+    return top_shops_by_issues(current_issue_table(spark, root))
 
 
 TOP_SHOPS_BY_ISSUES_SQL = f"""
@@ -507,7 +533,7 @@ def merchant_health(merchant_nps: DataFrame, current: DataFrame, parcel_orders:
 
 def build_merchant_health(spark: SparkSession, root: str) -> DataFrame:
     return merchant_health(
-        read_source(spark, root, "merchant_nps"), build_issue_current_state(spark, root), read_source(spark, root, "parcel_orders")
+        read_source(spark, root, "merchant_nps"), current_issue_table(spark, root), read_source(spark, root, "parcel_orders")
     )
 
 
@@ -663,7 +689,7 @@ def approx_resolution_quantiles(current: DataFrame, accuracy: int = 10_000, rule
 
 
 def build_approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_resolution_quantiles(build_issue_current_state(spark, root))
+    return approx_resolution_quantiles(current_issue_table(spark, root))
 
 
 def heavy_hitter_shops(issues: DataFrame, share: float = 0.01) -> DataFrame:

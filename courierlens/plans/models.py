@@ -22,7 +22,7 @@ from courierlens.functions import brand_of
 from courierlens.operators import top_n_per_group, union_all
 from courierlens.operators.regression import least_squares
 from courierlens.plans.issues import build_current_enriched_issues
-from courierlens.plans.orders import build_latest_order_snapshot
+from courierlens.plans.orders import snapshot_table
 from courierlens.plans.tickets import build_first_email_wrapup
 from courierlens.rules import CUSTOMER_CSAT_REASONS, DEFAULT_AS_OF, MERCHANT_NPS_FLAGS
 from courierlens.sources import read_source
@@ -231,7 +231,7 @@ def parcel_count_forecast(snapshots: DataFrame, horizon_days: int = 28, history_
 
 
 def build_parcel_count_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return parcel_count_forecast(build_latest_order_snapshot(spark, root))
+    return parcel_count_forecast(snapshot_table(spark, root))
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from courierlens.plans.surveys import (
 )
 from courierlens.plans.tickets import CLASSIFIED_TICKETS_SQL, classified_tickets, first_email_wrapup
 from courierlens.rules import DEFAULT_AS_OF
-from courierlens.session import work_dir
+from courierlens.session import tables_dir
 from courierlens.sources import read_sources, read_table, replace_table
 
 # Reporting tables the refresh writes, in build order.
@@ -115,8 +115,8 @@ def write_tables(tables: dict[str, DataFrame], target: str, parallel: int = 4) -
 
 
 def build_refresh_all(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """Run the refresh into a fresh folder below the shared checkpoint folder."""
-    return refresh_all(spark, root, work_dir(spark, "refresh"), as_of)
+    """Run the refresh into the tables folder of ``root`` (see :func:`courierlens.session.tables_dir`)."""
+    return refresh_all(spark, root, tables_dir(spark, root), as_of)
 
 
 def _sql_freshness(derived: dict[str, str]) -> str:

@@ -28,7 +28,7 @@ from courierlens.rules import (
 from courierlens.session import work_dir
 from courierlens.sources import read_source, read_table, replace_table
 from courierlens.functions.columns import no_reason_branch
-from courierlens.plans.common import sql_calendar_week
+from courierlens.plans.common import publish, sql_calendar_week
 
 # How each audience's columns map onto the shared survey columns.
 CUSTOMER = {
@@ -103,10 +103,16 @@ def csat_reasons(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFrame:
     return rows.select(*CSAT_REASON_COLUMNS).distinct()
 
 
-def build_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
+def csat_reason_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ``csat_response_temp`` table over the sources below ``root``, not stored."""
     return csat_reasons(read_source(spark, root, "customer_nps"), read_source(spark, root, "merchant_nps"))
 
 
+def build_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the ``csat_response_temp`` table and return it."""
+    return publish(csat_reason_table(spark, root), root, "csat_response_temp")
+
+
 def _nps_rows(df: DataFrame, a: dict) -> DataFrame:
     bands = a["bands"]
     no_reason = no_reason_branch(F.col("nps_score"), F.col("reasons_of_nps_score"), bands.no_reason_min)
@@ -144,10 +150,16 @@ def nps_reasons(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFrame:
     return rows.select(*NPS_REASON_COLUMNS).distinct()
 
 
-def build_nps_reasons(spark: SparkSession, root: str) -> DataFrame:
+def nps_reason_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ``nps_response_temp`` table over the sources below ``root``, not stored."""
     return nps_reasons(read_source(spark, root, "customer_nps"), read_source(spark, root, "merchant_nps"))
 
 
+def build_nps_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the ``nps_response_temp`` table and return it."""
+    return publish(nps_reason_table(spark, root), root, "nps_response_temp")
+
+
 def _responses(df: DataFrame, a: dict) -> DataFrame:
     ts = F.col("response_created_at")
     return conform(
@@ -177,10 +189,16 @@ def survey_responses(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFr
     return union_all([_responses(customer_nps, CUSTOMER), _responses(merchant_nps, MERCHANT)])
 
 
-def build_survey_responses(spark: SparkSession, root: str) -> DataFrame:
+def responses_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ``nps_temp`` table over the sources below ``root``, not stored."""
     return survey_responses(read_source(spark, root, "customer_nps"), read_source(spark, root, "merchant_nps"))
 
 
+def build_survey_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the ``nps_temp`` table and return it."""
+    return publish(responses_table(spark, root), root, "nps_temp")
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # DuckDB statements of the same results, written branch by branch as plain SQL.
 
@@ -275,7 +293,7 @@ def weekly_nps(responses: DataFrame) -> DataFrame:
 
 
 def build_weekly_nps(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_nps(build_survey_responses(spark, root))
+    return weekly_nps(responses_table(spark, root))
 
 
 WEEKLY_NPS_SQL = f"""
@@ -303,7 +321,7 @@ def weekly_csat(responses: DataFrame) -> DataFrame:
 
 
 def build_weekly_csat(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_csat(build_survey_responses(spark, root))
+    return weekly_csat(responses_table(spark, root))
 
 
 WEEKLY_CSAT_SQL = f"""
@@ -326,7 +344,7 @@ def csat_reason_weekly(reasons: DataFrame) -> DataFrame:
 
 
 def build_csat_reason_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return csat_reason_weekly(build_csat_reasons(spark, root))
+    return csat_reason_weekly(csat_reason_table(spark, root))
 
 
 CSAT_REASON_WEEKLY_SQL = f"""
@@ -349,7 +367,7 @@ def nps_reason_band_counts(reasons: DataFrame) -> DataFrame:
 
 
 def build_nps_reason_band_counts(spark: SparkSession, root: str) -> DataFrame:
-    return nps_reason_band_counts(build_nps_reasons(spark, root))
+    return nps_reason_band_counts(nps_reason_table(spark, root))
 
 
 NPS_REASON_BAND_COUNTS_SQL = f"""
@@ -607,7 +625,7 @@ def remarks_word_counts(responses: DataFrame) -> DataFrame:
 
 
 def build_remarks_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return remarks_word_counts(build_survey_responses(spark, root))
+    return remarks_word_counts(responses_table(spark, root))
 
 
 def _responses_with_hub(df: DataFrame, a: dict) -> DataFrame:

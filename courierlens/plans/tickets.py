@@ -10,7 +10,7 @@ from courierlens.functions.columns import override_or_route
 from courierlens.operators.lookups import join_on_numeric_text
 from courierlens.operators import first_per_key
 from courierlens.operators.quantiles import nearest_rank_percentiles
-from courierlens.plans.common import as_of_literal, sql_as_of, sql_week_year
+from courierlens.plans.common import as_of_literal, publish, sql_as_of, sql_week_year
 from courierlens.rules import DEFAULT_AS_OF, WRAPUP_RULES, WrapupRules
 from courierlens.session import work_dir
 from courierlens.sources import read_source, read_table, replace_table, schema_of
@@ -118,9 +118,14 @@ def classified_tickets(email: DataFrame, first_wrapups: DataFrame, keep_wrapup_r
     return joined.select(*out)
 
 
+def classified_table(spark: SparkSession, root: str) -> DataFrame:
+    """The classified ticket table over the sources below ``root``, not stored."""
+    return classified_tickets(read_source(spark, root, "email"), build_first_email_wrapup(spark, root))
+
+
 def build_classified_tickets(spark: SparkSession, root: str) -> DataFrame:
-    email = read_source(spark, root, "email")
-    return classified_tickets(email, build_first_email_wrapup(spark, root))
+    """Replace the ``custom_email`` table and return it."""
+    return publish(classified_table(spark, root), root, "custom_email")
 
 
 _ROUTED = """
@@ -182,7 +187,7 @@ def ticket_volume_weekly(classified: DataFrame) -> DataFrame:
 
 
 def build_ticket_volume_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return ticket_volume_weekly(build_classified_tickets(spark, root))
+    return ticket_volume_weekly(classified_table(spark, root))
 
 
 TICKET_VOLUME_WEEKLY_SQL = f"""

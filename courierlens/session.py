@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/courierlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def tables_dir(spark: SparkSession, root: str) -> str:
+    """Where the reporting tables built from the sources below ``root`` live.
+
+    ``spark.courierlens.tablesDir`` if set, else below the checkpoint folder;
+    either way one sub-folder per source root, so tables built from different
+    source sets never mix.
+    """
+    configured = spark.conf.get("spark.courierlens.tablesDir", None)
+    base = (configured or f"{checkpoint_root(spark).rstrip('/')}/courierlens/tables").rstrip("/")
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/{tag}"

@@ -22,7 +22,7 @@ from courierlens.plans.orders import SNAPSHOT_COLUMNS
 from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tables
 from courierlens.plans.surveys import CUSTOMER, MERCHANT, _responses
 from courierlens.rules import DEFAULT_AS_OF
-from courierlens.session import work_dir
+from courierlens.session import tables_dir
 from courierlens.sources import read_source, read_sources, read_table, schema_of
 from courierlens.streaming.jobs import (
     run_agent_stream,
@@ -97,6 +97,6 @@ def incremental_refresh(
 
 
 def build_incremental_refresh(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """A first incremental run into fresh state and target folders (every source file is new)."""
-    base = work_dir(spark, "incremental")
-    return incremental_refresh(spark, root, f"{base}/tables", f"{base}/state", as_of)
+    """Refresh the tables folder of ``root``, keeping stream state beside it so later runs only read new files."""
+    tables = tables_dir(spark, root)
+    return incremental_refresh(spark, root, tables, f"{tables}/_incremental_state", as_of)

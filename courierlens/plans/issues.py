@@ -55,6 +55,7 @@ def upsert_current_issues(updates: DataFrame, log: ChangeLog) -> DataFrame:
     merged = issue_current_state(current.unionByName(updates.select(*ISSUE_COLUMNS)))
     changed = merged.subtract(current)
     log.write(changed, log.next_batch(spark))
+    log.compact(spark)
     return log.read(spark)
 
 

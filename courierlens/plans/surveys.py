@@ -599,9 +599,10 @@ def remarks_word_counts(responses: DataFrame) -> DataFrame:
     """Word frequencies in NPS remarks per audience and band.
 
     Words are runs of non-white-space characters (Unicode white space),
-    lower-cased, with ASCII punctuation trimmed from both ends.  Each row's
-    distinct words are counted in the row, so one explode feeds both the
-    occurrence and the response counts.
+    lower-cased, with ASCII punctuation trimmed from both ends.  One explode
+    emits each word once per occurrence (counting occurrences) and once more
+    per distinct word of the row (counting responses); a single aggregate sums
+    both, so the work is linear in the text.
     """
     words = F.filter(
         F.transform(
@@ -610,17 +611,14 @@ def remarks_word_counts(responses: DataFrame) -> DataFrame:
         ),
         lambda w: w != "",
     )
-    per_row = responses.select("report_for", "nps_point", words.alias("_words")).select(
-        "report_for",
-        "nps_point",
-        "_words",
-        F.explode(F.array_distinct("_words")).alias("word"),
+    marks = F.concat(
+        F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("resp"))),
+        F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("resp"))),
     )
-    counted = per_row.select(
-        "report_for", "nps_point", "word", F.size(F.filter("_words", lambda w: w == F.col("word"))).alias("_k")
-    )
-    return counted.groupBy("report_for", "nps_point", "word").agg(
-        F.sum("_k").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("responses")
+    return (
+        responses.select("report_for", "nps_point", F.explode(marks).alias("_m"))
+        .groupBy("report_for", "nps_point", F.col("_m.word").alias("word"))
+        .agg(F.sum("_m.occ").cast("bigint").alias("occurrences"), F.sum("_m.resp").cast("bigint").alias("responses"))
     )
 
 

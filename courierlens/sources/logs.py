@@ -52,18 +52,42 @@ class ChangeLog:
             "overwrite"
         ).parquet(f"{self.path}/b={batch_id:012d}")
 
+    def _folders(self, spark: SparkSession, before: int | None) -> list[str]:
+        """The newest snapshot below ``before`` (if any) and every batch after it and below ``before``."""
+        below = (lambda f: before is None or int(f[2:]) < before)
+        snapshots = [f for f in _hadoop_dirs(spark, self.path, "s=") if below(f)]
+        start = int(snapshots[-1][2:]) if snapshots else -1
+        batches = [f for f in _hadoop_dirs(spark, self.path, "b=") if below(f) and int(f[2:]) > start]
+        return snapshots[-1:] + batches
+
     def log(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Every logged change (with its ``_batch``), optionally only those of batches below ``before``."""
-        folders = [f for f in _hadoop_dirs(spark, self.path, "b=") if before is None or int(f[2:]) < before]
+        """The logged changes (with ``_batch``) since the newest snapshot, optionally only batches below ``before``."""
+        folders = self._folders(spark, before)
         with_batch = StructType(self.schema.fields + [StructField("_batch", LongType())])
         if not folders:
             return spark.createDataFrame([], with_batch)
         return spark.read.schema(with_batch).parquet(*[f"{self.path}/{f}" for f in folders])
 
+    def compact(self, spark: SparkSession, min_batches: int = 32) -> bool:
+        """Write the resolved table as a snapshot once ``min_batches`` batches follow the last one.
+
+        Reads then start at the snapshot, so their cost stays bounded however
+        long the log grows.  Nothing is deleted; older folders are simply no
+        longer read.  Returns whether a snapshot was written.
+        """
+        folders = self._folders(spark, None)
+        batches = [f for f in folders if f.startswith("b=")]
+        if len(batches) < min_batches:
+            return False
+        last = int(batches[-1][2:])
+        table = self.read(spark).withColumn("_batch", F.lit(last).cast("long"))
+        table.write.mode("overwrite").parquet(f"{self.path}/s={last:012d}")
+        return True
+
     def next_batch(self, spark: SparkSession) -> int:
-        """The number after the newest committed batch (0 for an empty log)."""
-        folders = _hadoop_dirs(spark, self.path, "b=")
-        return int(folders[-1][2:]) + 1 if folders else 0
+        """The number after the newest committed batch or snapshot (0 for an empty log)."""
+        numbers = [int(f[2:]) for f in _hadoop_dirs(spark, self.path, "b=") + _hadoop_dirs(spark, self.path, "s=")]
+        return max(numbers) + 1 if numbers else 0
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table: each key's rows from its newest logged batch (below ``before`` when given)."""

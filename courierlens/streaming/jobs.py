@@ -68,6 +68,7 @@ def run_issue_stream(spark: SparkSession, root: str, state_dir: str, max_files_p
     changes = state.select(*[F.col(c) if c == "issue_id" else F.col(f"_latest.{c}") for c in ISSUE_COLUMNS], "resolved_late")
     log = _issue_log(state_dir)
     run_to_end(changes.writeStream.outputMode("update").foreachBatch(log.write), f"{state_dir}/checkpoints/issues")
+    log.compact(spark)
     return log
 
 
@@ -161,6 +162,7 @@ def run_agent_stream(spark: SparkSession, root: str, state_dir: str, max_files_p
     ).agg(F.min("call_started_at").alias("first_call"), F.max("call_started_at").alias("last_call"))
 
     run_to_end(partial.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/agent_calls")
+    table.compact(spark)
     return table
 
 
@@ -205,6 +207,7 @@ def stream_hourly_agent_calls(spark: SparkSession, root: str, state_dir: str, ma
     )
 
     run_to_end(partial.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/hourly_calls")
+    table.compact(spark)
     return (
         table.read(spark)
         .groupBy("agent_id", "window_start")
@@ -246,6 +249,7 @@ def stream_freshness_monitor(spark: SparkSession, root: str, state_dir: str, max
     )
 
     run_to_end(running.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/freshness")
+    table.compact(spark)
     names = spark.createDataFrame([(name,) for name, _, _ in STREAMED_FRESHNESS], "table_name string")
     return names.join(table.read(spark), "table_name", "left").select(
         "table_name", "data_started_from", "last_update_at", F.coalesce(F.col("numbers_of_row"), F.lit(0)).cast("bigint").alias("numbers_of_row")
@@ -341,6 +345,8 @@ def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_
         state.classified.write(classified_tickets(tickets, first), batch_id)
 
     run_to_end(_tagged(spark, root, max_files_per_trigger).writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/tickets")
+    for log in (state.tickets, state.first_wrapups, state.classified):
+        log.compact(spark)
     return state
 
 

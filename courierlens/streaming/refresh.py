@@ -44,6 +44,7 @@ def _latest_snapshots(spark: SparkSession, root: str, state_dir: str) -> DataFra
         .select("_s.id", "lm_received_date", "_s.record_created_at", "_s.parcel_count")
     )
     run_to_end(latest.writeStream.outputMode("update").foreachBatch(log.write), f"{state_dir}/checkpoints/custom_orders")
+    log.compact(spark)
     return log.read(spark)
 
 

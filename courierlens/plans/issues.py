@@ -51,9 +51,12 @@ def upsert_current_issues(updates: DataFrame, log: ChangeLog) -> DataFrame:
     writes nothing.
     """
     spark = updates.sparkSession
-    current = log.read(spark)
-    merged = issue_current_state(current.unionByName(updates.select(*ISSUE_COLUMNS)))
-    changed = merged.subtract(current)
+    if log.is_empty(spark):
+        changed = issue_current_state(updates)
+    else:
+        current = log.read(spark)
+        merged = issue_current_state(current.unionByName(updates.select(*ISSUE_COLUMNS)))
+        changed = merged.subtract(current)
     log.write(changed, log.next_batch(spark))
     log.compact(spark)
     return log.read(spark)

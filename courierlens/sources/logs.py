@@ -89,9 +89,14 @@ class ChangeLog:
         numbers = [int(f[2:]) for f in _hadoop_dirs(spark, self.path, "b=") + _hadoop_dirs(spark, self.path, "s=")]
         return max(numbers) + 1 if numbers else 0
 
+    def is_empty(self, spark: SparkSession) -> bool:
+        return not self._folders(spark, None)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table: each key's rows from its newest logged batch (below ``before`` when given)."""
         log = self.log(spark, before)
+        if len(self._folders(spark, before)) <= 1:
+            return log.select(*self.schema.fieldNames())  # one batch or snapshot: every row is the newest
         newest = log.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
         cond = log["_batch"] == newest["_newest"]
         for k in self.keys:

@@ -67,7 +67,8 @@ def _agent_columns(audience: dict) -> list[Column]:
     return [F.lit("N/A").alias("agent_id"), F.lit("N/A").alias("agent_name")]
 
 
-def _csat_rows(df: DataFrame, a: dict) -> DataFrame:
+def csat_reason_rows(df: DataFrame, a: dict) -> DataFrame:
+    """One audience's satisfaction reason rows (before the set is formed), from one scan; works on streams too."""
     branches = [(CSAT_NO_REASON, no_reason_branch(F.col(a["sat_score"]), F.col(a["sat_reason"])))]
     branches += [(label, F.col(flag) == 1) for flag, label in a["sat_reasons"]]
     keep = [
@@ -99,7 +100,7 @@ def csat_reasons(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFrame:
     response with blank reason text also emits 'No reason selected'.  Each input
     is scanned once; the set is formed by a single distinct over the union.
     """
-    rows = union_all([_csat_rows(customer_nps, CUSTOMER), _csat_rows(merchant_nps, MERCHANT)])
+    rows = union_all([csat_reason_rows(customer_nps, CUSTOMER), csat_reason_rows(merchant_nps, MERCHANT)])
     return rows.select(*CSAT_REASON_COLUMNS).distinct()
 
 
@@ -113,7 +114,8 @@ def build_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
     return publish(csat_reason_table(spark, root), root, "csat_response_temp")
 
 
-def _nps_rows(df: DataFrame, a: dict) -> DataFrame:
+def nps_reason_rows(df: DataFrame, a: dict) -> DataFrame:
+    """One audience's NPS reason rows with bands (before the set is formed), from one scan; works on streams too."""
     bands = a["bands"]
     no_reason = no_reason_branch(F.col("nps_score"), F.col("reasons_of_nps_score"), bands.no_reason_min)
     branches = [(NPS_NO_REASON, no_reason)] + [(nps_label(flag), F.col(flag) == 1) for flag in a["nps_flags"]]
@@ -146,7 +148,7 @@ def nps_reasons(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFrame:
     Customer scores run 1-5 and merchant scores 0-10; a score outside its
     scale is echoed as text in the band column and NULL stays NULL.
     """
-    rows = union_all([_nps_rows(customer_nps, CUSTOMER), _nps_rows(merchant_nps, MERCHANT)])
+    rows = union_all([nps_reason_rows(customer_nps, CUSTOMER), nps_reason_rows(merchant_nps, MERCHANT)])
     return rows.select(*NPS_REASON_COLUMNS).distinct()
 
 
@@ -160,7 +162,8 @@ def build_nps_reasons(spark: SparkSession, root: str) -> DataFrame:
     return publish(nps_reason_table(spark, root), root, "nps_response_temp")
 
 
-def _responses(df: DataFrame, a: dict) -> DataFrame:
+def response_rows(df: DataFrame, a: dict) -> DataFrame:
+    """One audience's responses on the shared survey schema."""
     ts = F.col("response_created_at")
     return conform(
         df,
@@ -186,7 +189,7 @@ def survey_responses(customer_nps: DataFrame, merchant_nps: DataFrame) -> DataFr
 
     No filter and no de-duplication: the row count is the sum of the inputs.
     """
-    return union_all([_responses(customer_nps, CUSTOMER), _responses(merchant_nps, MERCHANT)])
+    return union_all([response_rows(customer_nps, CUSTOMER), response_rows(merchant_nps, MERCHANT)])
 
 
 def responses_table(spark: SparkSession, root: str) -> DataFrame:
@@ -626,7 +629,8 @@ def build_remarks_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return remarks_word_counts(responses_table(spark, root))
 
 
-def _responses_with_hub(df: DataFrame, a: dict) -> DataFrame:
+def responses_with_hub(df: DataFrame, a: dict) -> DataFrame:
+    """One audience's responses with their hub and calendar week, the strata of the quality-review sample."""
     return df.select(
         F.lit(a["report_for"]).alias("report_for"),
         F.col(a["hub"]).alias("hub"),
@@ -645,7 +649,7 @@ def survey_qa_sample(customer_nps: DataFrame, merchant_nps: DataFrame, per_strat
     draws the same rows, and the rank filter becomes a partial top-n before the
     shuffle: a hub with a large share of responses ships only n rows per task.
     """
-    rows = union_all([_responses_with_hub(customer_nps, CUSTOMER), _responses_with_hub(merchant_nps, MERCHANT)]).distinct()
+    rows = union_all([responses_with_hub(customer_nps, CUSTOMER), responses_with_hub(merchant_nps, MERCHANT)]).distinct()
     draw = F.xxhash64(F.lit(seed), *rows.columns)
     strata = ["report_for", "hub", "report_week"]
     return top_n_per_group(rows, strata, [draw.asc()] + [F.col(c).asc_nulls_first() for c in rows.columns], per_stratum)

@@ -32,8 +32,8 @@ from courierlens.plans.surveys import (
     CUSTOMER,
     MERCHANT,
     NPS_REASON_COLUMNS,
-    _csat_rows,
-    _nps_rows,
+    csat_reason_rows,
+    nps_reason_rows,
 )
 from courierlens.plans.tickets import CLASSIFIED_COLUMNS, EMAIL_COLUMNS, classified_tickets
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
@@ -121,7 +121,7 @@ def _reason_stream(spark, root, state_dir, max_files_per_trigger, to_rows, colum
 
 def stream_csat_reasons(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Satisfaction reasons emitted as responses arrive; an equal row is emitted once overall."""
-    return _reason_stream(spark, root, state_dir, max_files_per_trigger, _csat_rows, CSAT_REASON_COLUMNS, "csat_response_temp")
+    return _reason_stream(spark, root, state_dir, max_files_per_trigger, csat_reason_rows, CSAT_REASON_COLUMNS, "csat_response_temp")
 
 
 def build_stream_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def build_stream_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_nps_reasons(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """NPS reasons with bands emitted as responses arrive; an equal row is emitted once overall."""
-    return _reason_stream(spark, root, state_dir, max_files_per_trigger, _nps_rows, NPS_REASON_COLUMNS, "nps_response_temp")
+    return _reason_stream(spark, root, state_dir, max_files_per_trigger, nps_reason_rows, NPS_REASON_COLUMNS, "nps_response_temp")
 
 
 def build_stream_nps_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from courierlens.plans.calls import finish_agent_activity
 from courierlens.plans.issues import enriched_issues
 from courierlens.plans.orders import SNAPSHOT_COLUMNS
 from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tables
-from courierlens.plans.surveys import CUSTOMER, MERCHANT, _responses
+from courierlens.plans.surveys import CUSTOMER, MERCHANT, response_rows
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
 from courierlens.sources import read_source, read_sources, read_table, schema_of
@@ -62,8 +62,8 @@ def incremental_refresh(
     The seven streams are independent, so they are drained concurrently; each
     returns a lazy frame over its stored state, finished and written afterwards.
     """
-    responses = _responses(stream_source(spark, root, "customer_nps"), CUSTOMER).unionByName(
-        _responses(stream_source(spark, root, "merchant_nps"), MERCHANT)
+    responses = response_rows(stream_source(spark, root, "customer_nps"), CUSTOMER).unionByName(
+        response_rows(stream_source(spark, root, "merchant_nps"), MERCHANT)
     )
     drains = {
         "custom_orders": lambda: _latest_snapshots(spark, root, state_dir),

@@ -76,7 +76,7 @@ def test_qa_sample_laws(spark):
     sample = surveys.survey_qa_sample(c, m)
     rows = [tuple(r) for r in sample.collect()]
     assert len(rows) == len(set(rows))
-    population = surveys.union_all([surveys._responses_with_hub(c, surveys.CUSTOMER), surveys._responses_with_hub(m, surveys.MERCHANT)]).distinct()
+    population = surveys.union_all([surveys.responses_with_hub(c, surveys.CUSTOMER), surveys.responses_with_hub(m, surveys.MERCHANT)]).distinct()
     pop_rows = {tuple(r) for r in population.collect()}
     assert set(rows) <= pop_rows
     strata = ["report_for", "hub", "report_week"]

@@ -106,4 +106,10 @@ def test_incremental_refresh_matches_full_rebuild(spark):
         a = spark.read.parquet(f"{target}/{name}")
         b = spark.read.parquet(f"{full_target}/{name}")
         assert not diff(spark_rows(a), spark_rows(b)), name
+    # A third run with no new files changes nothing.
+    again = incremental_refresh(spark, root, target, state)
+    assert not diff(spark_rows(again), spark_rows(want))
+    for name in REPORT_TABLES:
+        b = spark.read.parquet(f"{full_target}/{name}")
+        assert not diff(spark_rows(spark.read.parquet(f"{target}/{name}")), spark_rows(b)), name
     assert pq.read_schema(f"{full_root}/email.parquet/part-00000.parquet").names

@@ -128,7 +128,7 @@ def enriched_issues(
     projected issue rows are de-duplicated before the joins and each lookup is
     reduced to distinct (key, value) pairs; the join of two sets on these keys is
     then itself a set.  Label and key comparisons ignore case.  Both lookups are
-    fixed reference tables and are broadcast behind a row-count check.
+    fixed lookup tables and are broadcast behind a row-count check.
     """
     base = _issue_projection(issues, as_of, rules).distinct()
     zones = zone_info.select(

@@ -17,6 +17,14 @@ def as_of_literal(as_of: str | None) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def resolve_as_of(spark, as_of: str | None) -> str:
+    """A fixed clock for a whole run: ``as_of`` itself, or the session's local time read once now."""
+    if as_of is not None:
+        return as_of
+    now = spark.range(1).select(F.localtimestamp().alias("now")).first()["now"]
+    return now.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def sql_as_of(as_of: str = DEFAULT_AS_OF) -> str:
     """The report clock as a DuckDB timestamp literal."""
     return f"TIMESTAMP '{as_of}'"

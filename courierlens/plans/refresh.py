@@ -20,6 +20,7 @@ from courierlens.plans.surveys import (
     survey_responses,
 )
 from courierlens.plans.tickets import CLASSIFIED_TICKETS_SQL, classified_tickets, first_email_wrapup
+from courierlens.plans.common import resolve_as_of
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
 from courierlens.sources import read_sources, read_table, replace_table
@@ -94,8 +95,10 @@ def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None =
     Each table is replaced in full, schema included.  The builds read only
     sources, so a rerun after a stop part-way through rewrites every table and
     leaves the same result; nothing from an earlier run survives.  The report
-    reads the written tables back, so it audits what was stored.
+    reads the written tables back, so it audits what was stored.  One clock
+    serves every table: ``as_of=None`` reads the session clock once, up front.
     """
+    as_of = resolve_as_of(spark, as_of)
     sources = read_sources(spark, root)
     write_tables(report_tables(sources, as_of), target)
     written = {name: read_table(spark, f"{target.rstrip('/')}/{name}") for name in REPORT_TABLES}

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from courierlens.plans.calls import finish_agent_activity
 from courierlens.plans.issues import enriched_issues
 from courierlens.plans.orders import SNAPSHOT_COLUMNS
+from courierlens.plans.common import resolve_as_of
 from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tables
 from courierlens.plans.surveys import CUSTOMER, MERCHANT, response_rows
 from courierlens.rules import DEFAULT_AS_OF
@@ -62,6 +63,7 @@ def incremental_refresh(
     The seven streams are independent, so they are drained concurrently; each
     returns a lazy frame over its stored state, finished and written afterwards.
     """
+    as_of = resolve_as_of(spark, as_of)
     responses = response_rows(stream_source(spark, root, "customer_nps"), CUSTOMER).unionByName(
         response_rows(stream_source(spark, root, "merchant_nps"), MERCHANT)
     )

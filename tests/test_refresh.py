@@ -22,3 +22,14 @@ def test_refresh_replaces_foreign_tables_and_reruns_identically(spark):
     for name in REPORT_TABLES:
         assert not diff(tables[name], spark_rows(spark.read.parquet(f"{target}/{name}"))), name
     assert not diff(first, duck_rows(duck_connection(root), FRESHNESS_REPORT_SQL), ordered=True)
+
+
+def test_live_clock_is_read_once(spark):
+    from courierlens.plans.common import resolve_as_of
+
+    fixed = resolve_as_of(spark, None)
+    assert len(fixed) == 26 and fixed[4] == "-" and fixed[10] == " "
+    assert resolve_as_of(spark, "2024-07-01 12:00:00") == "2024-07-01 12:00:00"
+    target = tempfile.mkdtemp(prefix="courierlens-refresh-", dir="/tmp")
+    rows = refresh_all(spark, data_dir("sf0.001"), target, as_of=None).collect()
+    assert len(rows) == 16

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from courierlens.functions import is_digits, parse_id
-from courierlens.operators import latest_per_key, union_all
+from courierlens.operators import union_all
 from courierlens.plans.calls import counted_call, finish_agent_activity
 from courierlens.plans.common import as_of_literal
 from courierlens.plans.issues import ISSUE_COLUMNS
@@ -35,7 +35,7 @@ from courierlens.plans.surveys import (
     csat_reason_rows,
     nps_reason_rows,
 )
-from courierlens.plans.tickets import CLASSIFIED_COLUMNS, EMAIL_COLUMNS, classified_tickets
+from courierlens.plans.tickets import classified_tickets
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
 from courierlens.session import work_dir
 from courierlens.sources import read_table, replace_table, schema_of
@@ -276,83 +276,54 @@ FIRST_WRAPUP_SCHEMA = StructType(
 
 
 class TicketState:
-    """Logs kept by the ticket stream: ticket rows, first wrap-ups per identifier, and classified rows per ticket."""
+    """Logs kept by the ticket streams: every ticket row, and the first eligible wrap-up per identifier."""
 
     def __init__(self, state_dir: str):
         self.tickets = AppendLog(f"{state_dir}/tickets", schema_of("email"))
         self.first_wrapups = ChangeLog(f"{state_dir}/first_wrapups", FIRST_WRAPUP_SCHEMA, ["identifier"])
-        self.classified = ChangeLog(f"{state_dir}/custom_email", CLASSIFIED_COLUMNS, ["ticket_id"])
 
-
-def _tagged(spark, root, max_files_per_trigger) -> DataFrame:
-    """Tickets and wrap-ups as one stream: a ``kind`` tag and both column sets (the other side NULL)."""
-    email_fields = schema_of("email").fields
-    wrap_fields = schema_of("wrapup").fields
-    tickets = stream_source(spark, root, "email", max_files_per_trigger).select(
-        F.lit("ticket").alias("kind"),
-        *[F.col(f.name).alias(f"e_{f.name}") for f in email_fields],
-        *[F.lit(None).cast(f.dataType).alias(f"w_{f.name}") for f in wrap_fields],
-    )
-    wrapups = stream_source(spark, root, "wrapup", max_files_per_trigger).select(
-        F.lit("wrapup").alias("kind"),
-        *[F.lit(None).cast(f.dataType).alias(f"e_{f.name}") for f in email_fields],
-        *[F.col(f.name).alias(f"w_{f.name}") for f in wrap_fields],
-    )
-    return tickets.unionByName(wrapups)
+    def classified(self, spark: SparkSession) -> DataFrame:
+        """The classified ticket table over everything logged so far (lazy)."""
+        return classified_tickets(self.tickets.read(spark), self.first_wrapups.read(spark))
 
 
 def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> TicketState:
-    """Keep the classified ticket table current as tickets and wrap-ups arrive, in any order.
-
-    Per micro-batch: new ticket rows are appended; for each identifier with an
-    eligible wrap-up in the batch, the earlier of its stored first wrap-up and
-    the batch's candidates is logged (earliest wins, the same tie-break as the
-    batch job); then every ticket whose id arrived or whose wrap-up identifier
-    was touched is classified again and its rows are logged.  Each batch writes
-    only what it touched; readers take every key's newest logged rows.
+    """Drain the ticket and wrap-up streams into their logs.
+
+    Ticket rows are appended per micro-batch.  The earliest eligible wrap-up of
+    each identifier is a state-store aggregate (the minimum of (date, reason,
+    type, subtype), the same tie-break as the batch job), and each micro-batch
+    logs only the identifiers whose first wrap-up changed.  A wrap-up may come
+    before or after its ticket, and an earlier one after a later one: nothing
+    is dropped, and no micro-batch reads back what earlier ones wrote.
     """
     state = TicketState(state_dir)
-    wrap_order = [
-        F.col("date").asc(),
-        F.col("sr_reason").asc_nulls_first(),
-        F.col("type").asc_nulls_first(),
-        F.col("sub_type").asc_nulls_first(),
-    ]
     eligible = (
         (F.col("date") >= F.lit(WRAPUP_RULES.not_before).cast("timestamp_ntz"))
         & (F.lower(F.col("source")) == WRAPUP_RULES.email_source)
         & is_digits(F.col("identifier"))
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new_tickets = batch.where(F.col("kind") == "ticket").select(*[F.col(f"e_{c}").alias(c) for c in EMAIL_COLUMNS])
-        wrapups = batch.where(F.col("kind") == "wrapup").select(
-            *[F.col(f"w_{f.name}").alias(f.name) for f in schema_of("wrapup").fields]
-        )
-        candidates = wrapups.where(eligible).select(
-            "identifier", parse_id(F.col("identifier")).alias("ticket_id"), "date", "sr_reason", "type", "sub_type"
-        )
-        state.tickets.write(new_tickets, batch_id)
-        touched_ids = candidates.select("identifier").distinct()
-        stored = state.first_wrapups.read(spark, before=batch_id).join(touched_ids, "identifier", "left_semi")
-        winners = latest_per_key(stored.unionByName(candidates), ["identifier"], wrap_order)
-        state.first_wrapups.write(winners, batch_id)
-        touched = new_tickets.select("ticket_id").unionByName(candidates.select("ticket_id")).where(
-            F.col("ticket_id").isNotNull()
-        ).distinct()
-        tickets = state.tickets.read(spark, before=batch_id + 1).join(touched, "ticket_id", "left_semi")
-        first = state.first_wrapups.read(spark, before=batch_id + 1)
-        state.classified.write(classified_tickets(tickets, first), batch_id)
-
-    run_to_end(_tagged(spark, root, max_files_per_trigger).writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/tickets")
-    for log in (state.tickets, state.first_wrapups, state.classified):
-        log.compact(spark)
+    firsts = (
+        stream_source(spark, root, "wrapup", max_files_per_trigger)
+        .where(eligible)
+        .groupBy("identifier")
+        .agg(F.min(F.struct("date", "sr_reason", "type", "sub_type")).alias("_first"))
+        .select("identifier", parse_id(F.col("identifier")).alias("ticket_id"), "_first.*")
+    )
+    tickets = stream_source(spark, root, "email", max_files_per_trigger)
+    run_to_end(tickets.writeStream.foreachBatch(state.tickets.write), f"{state_dir}/checkpoints/tickets")
+    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(state.first_wrapups.write), f"{state_dir}/checkpoints/first_wrapups")
+    state.tickets.compact(spark)
+    state.first_wrapups.compact(spark)
     return state
 
 
 def stream_classified_tickets(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The classified ticket table maintained from the ticket and wrap-up streams."""
-    return run_ticket_stream(spark, root, state_dir, max_files_per_trigger).classified.read(spark)
+    """Drain the ticket streams, then replace the ``custom_email`` table from the logs and return it."""
+    state = run_ticket_stream(spark, root, state_dir, max_files_per_trigger)
+    path = f"{state_dir}/custom_email"
+    replace_table(state.classified(spark), path)
+    return read_table(spark, path)
 
 
 def build_stream_classified_tickets(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def incremental_refresh(
     )
     drains = {
         "custom_orders": lambda: _latest_snapshots(spark, root, state_dir),
-        "custom_email": lambda: run_ticket_stream(spark, root, state_dir).classified.read(spark),
+        "custom_email": lambda: run_ticket_stream(spark, root, state_dir).classified(spark),
         "csat_response_temp": lambda: stream_csat_reasons(spark, root, state_dir),
         "nps_response_temp": lambda: stream_nps_reasons(spark, root, state_dir),
         "nps_temp": lambda: _appended(spark, responses, state_dir, "nps_temp"),

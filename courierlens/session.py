@@ -9,10 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "courierlens") -> SparkSession:
-    """A session configured the way the jobs expect: UTC clock, adaptive execution on, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "courierlens", driver_memory: str | None = None
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC clock, adaptive execution on, no UI.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs every
+    task; it only takes effect if no JVM has been started yet.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

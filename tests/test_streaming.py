@@ -113,3 +113,23 @@ def test_incremental_refresh_matches_full_rebuild(spark):
         b = spark.read.parquet(f"{full_target}/{name}")
         assert not diff(spark_rows(spark.read.parquet(f"{target}/{name}")), spark_rows(b)), name
     assert pq.read_schema(f"{full_root}/email.parquet/part-00000.parquet").names
+
+
+def test_reason_stream_restart_emits_each_row_once(spark):
+    import os
+    import shutil
+
+    full = split_sources(["customer_nps", "merchant_nps"], parts=3)
+    root = tempfile.mkdtemp(prefix="courierlens-arriving-", dir="/tmp")
+    for name in ("customer_nps", "merchant_nps"):
+        os.makedirs(f"{root}/{name}.parquet")
+        shutil.copy(f"{full}/{name}.parquet/part-00000.parquet", f"{root}/{name}.parquet/")
+    state = _state()
+    jobs.stream_csat_reasons(spark, root, state, max_files_per_trigger=1)
+    for name in ("customer_nps", "merchant_nps"):
+        for part in sorted(os.listdir(f"{full}/{name}.parquet"))[1:]:
+            shutil.copy(f"{full}/{name}.parquet/{part}", f"{root}/{name}.parquet/")
+    got = spark_rows(jobs.stream_csat_reasons(spark, root, state, max_files_per_trigger=1))
+    c, m = read_source(spark, root, "customer_nps"), read_source(spark, root, "merchant_nps")
+    assert len(got) == len(set(got))
+    assert not diff(got, spark_rows(surveys.csat_reasons(c, m)))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from courierlens.functions import brand_of
 from courierlens.operators import top_n_per_group, union_all
 from courierlens.operators.regression import least_squares
 from courierlens.plans.issues import build_current_enriched_issues

@@ -74,7 +74,8 @@ def incremental_refresh(
         "nps_response_temp": lambda: stream_nps_reasons(spark, root, state_dir),
         "nps_temp": lambda: _appended(spark, responses, state_dir, "nps_temp"),
         "agent_calls": lambda: run_agent_stream(spark, root, state_dir).read(spark),
-        "issue_rows": lambda: _appended(spark, stream_source(spark, root, "issues").dropDuplicates(), state_dir, "issue_rows"),
+        # Raw issue rows are appended without streaming state; the enrichment de-duplicates when it writes.
+        "issue_rows": lambda: _appended(spark, stream_source(spark, root, "issues"), state_dir, "issue_rows"),
     }
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(drain) for name, drain in drains.items()}

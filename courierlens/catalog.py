@@ -110,4 +110,5 @@ REPORTS: dict[str, Report] = {
     "incremental_refresh": Report(incremental.build_incremental_refresh, refresh.FRESHNESS_REPORT_SQL, ordered=True),
     "issue_status_history": Report(issues.build_issue_status_history, issues.ISSUE_STATUS_HISTORY_SQL),
     "agent_login_call_gaps": Report(calls.build_agent_login_call_gaps, calls.AGENT_LOGIN_CALL_GAPS_SQL),
+    "first_contact_resolution": Report(tickets.build_first_contact_resolution, tickets.FIRST_CONTACT_RESOLUTION_SQL),
 }

@@ -10,6 +10,7 @@ from courierlens.functions.columns import override_or_route
 from courierlens.operators.lookups import join_on_numeric_text
 from courierlens.operators import first_per_key
 from courierlens.operators.quantiles import nearest_rank_percentiles
+from courierlens.operators.sessions import sessionize
 from courierlens.plans.common import as_of_literal, publish, sql_as_of, sql_week_year
 from courierlens.rules import DEFAULT_AS_OF, WRAPUP_RULES, WrapupRules
 from courierlens.session import work_dir
@@ -562,3 +563,57 @@ def approx_weekly_contacts(email: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def build_approx_weekly_contacts(spark: SparkSession, root: str) -> DataFrame:
     return approx_weekly_contacts(read_source(spark, root, "email"))
+
+
+def first_contact_resolution(email: DataFrame, days: int = 7) -> DataFrame:
+    """Share of tickets not followed by another ticket from the same contact within ``days`` days.
+
+    Per brand and Sunday week of creation: tickets with a contact, the ones
+    repeated (the contact opened another ticket later, at most ``days`` days
+    after), and the first-contact resolution rate.  A ticket is repeated exactly
+    when it is not the last of its contact's session of tickets separated by at
+    most ``days`` days, so the sliced sessioniser does the work and a contact
+    with very many tickets is still spread over many tasks.
+    """
+    contact = F.col("contact_id")
+    tickets = (
+        email.where(contact.isNotNull() & (contact != "") & F.col("created_time").isNotNull())
+        .select("contact_id", "ticket_id", "created_time", "mail_group")
+        .distinct()
+    )
+    sessions = sessionize(tickets, "contact_id", "created_time", days * 86_400, bucket=F.to_date("created_time"))
+    ends = sessions.groupBy("contact_id", "session_start").agg(F.max("created_time").alias("_end"))
+    marked = sessions.join(ends, ["contact_id", "session_start"]).select(
+        brand_of(F.col("mail_group")).alias("brand"),
+        week_year_label(F.col("created_time")).alias("week"),
+        "ticket_id",
+        (F.col("created_time") < F.col("_end")).alias("_repeated"),
+    )
+    agg = marked.groupBy("brand", "week").agg(
+        F.count_distinct("ticket_id").alias("tickets"),
+        F.count_distinct(F.when(F.col("_repeated"), F.col("ticket_id"))).alias("repeated"),
+    )
+    return agg.withColumn("fcr_rate", F.lit(1.0) - F.col("repeated") / F.col("tickets"))
+
+
+def build_first_contact_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return first_contact_resolution(read_source(spark, root, "email"))
+
+
+FIRST_CONTACT_RESOLUTION_SQL = f"""
+WITH t AS (
+    SELECT DISTINCT contact_id, ticket_id, created_time, mail_group FROM email
+    WHERE contact_id IS NOT NULL AND contact_id <> '' AND created_time IS NOT NULL
+), m AS (
+    SELECT CASE WHEN lower(mail_group) = 'redx' THEN 'RedX' WHEN lower(mail_group) = 'mokam support' THEN 'Mokam'
+                ELSE 'ShopUp' END AS brand,
+           {sql_week_year('created_time')} AS week, ticket_id,
+           EXISTS (SELECT 1 FROM t AS later WHERE later.contact_id = t.contact_id AND later.created_time > t.created_time
+                   AND later.created_time <= t.created_time + INTERVAL 7 DAY) AS repeated
+    FROM t
+)
+SELECT brand, week, count(DISTINCT ticket_id) AS tickets,
+       count(DISTINCT CASE WHEN repeated THEN ticket_id END) AS repeated,
+       1.0 - count(DISTINCT CASE WHEN repeated THEN ticket_id END) / count(DISTINCT ticket_id) AS fcr_rate
+FROM m GROUP BY 1, 2
+"""

@@ -238,3 +238,40 @@ def test_issue_status_sla_owner_and_lookups(spark):
     assert sorted(r["zone_name"] for r in by_id[8]) == ["Z2", "Z3"]
     assert by_id[8][0]["issue_raised_by"] == "operation"
     assert by_id[1][0]["report_week"] == "2023W53"
+
+
+def test_first_contact_resolution_edges(spark):
+    import random
+    from datetime import timedelta
+
+    from courierlens.plans.tickets import first_contact_resolution
+
+    base = ts("2024-01-07 09:00:00")  # a Sunday
+    rows = [
+        # Made-up contacts and tickets.
+        {"ticket_id": 1, "contact_id": "A", "created_time": base, "mail_group": "RedX"},
+        {"ticket_id": 2, "contact_id": "A", "created_time": base + timedelta(days=3), "mail_group": "RedX"},
+        {"ticket_id": 3, "contact_id": "A", "created_time": base + timedelta(days=20), "mail_group": "RedX"},
+        {"ticket_id": 4, "contact_id": "B", "created_time": base, "mail_group": None},
+        {"ticket_id": 5, "contact_id": "B", "created_time": base, "mail_group": None},
+        {"ticket_id": 6, "contact_id": "B", "created_time": base + timedelta(days=7), "mail_group": None},
+        {"ticket_id": 7, "contact_id": "", "created_time": base, "mail_group": None},
+    ]
+    rnd = random.Random(4)
+    t = base
+    for i in range(200):  # one busy contact over many daily slices
+        t += timedelta(hours=rnd.choice([1, 30, 100, 170, 200]))
+        rows.append({"ticket_id": 100 + i, "contact_id": "HOT", "created_time": t, "mail_group": "Mokam Support"})
+    email = frame(spark, "email", rows)
+    got = {(r["brand"], r["week"]): (r["tickets"], r["repeated"]) for r in first_contact_resolution(email).collect()}
+
+    want: dict = {}
+    valid = [r for r in rows if r["contact_id"]]
+    for r in valid:
+        later = [o for o in valid if o["contact_id"] == r["contact_id"] and r["created_time"] < o["created_time"] <= r["created_time"] + timedelta(days=7)]
+        brand = {"RedX": "RedX", "Mokam Support": "Mokam"}.get(r["mail_group"], "ShopUp")
+        key = (brand, spark.range(1).select(week_year_label(F.lit(r["created_time"]).cast("timestamp_ntz"))).first()[0])
+        tickets, repeated = want.get(key, (0, 0))
+        want[key] = (tickets + 1, repeated + (1 if later else 0))
+    assert got == want
+    assert got[("RedX", "2024W01")] == (2, 1) and got[("ShopUp", "2024W01")] == (2, 2)

@@ -17,6 +17,8 @@ ever dropped and no count is approximate.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -311,8 +313,13 @@ def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_
         .select("identifier", parse_id(F.col("identifier")).alias("ticket_id"), "_first.*")
     )
     tickets = stream_source(spark, root, "email", max_files_per_trigger)
-    run_to_end(tickets.writeStream.foreachBatch(state.tickets.write), f"{state_dir}/checkpoints/tickets")
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(state.first_wrapups.write), f"{state_dir}/checkpoints/first_wrapups")
+    writers = [
+        (tickets.writeStream.foreachBatch(state.tickets.write), f"{state_dir}/checkpoints/tickets"),
+        (firsts.writeStream.outputMode("update").foreachBatch(state.first_wrapups.write), f"{state_dir}/checkpoints/first_wrapups"),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:  # the two streams are independent
+        for future in [pool.submit(run_to_end, writer, checkpoint) for writer, checkpoint in writers]:
+            future.result()
     state.tickets.compact(spark)
     state.first_wrapups.compact(spark)
     return state

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    IDF,
+    Normalizer,
+    OneHotEncoder,
+    RegexTokenizer,
+    StopWordsRemover,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,12 +272,16 @@ def topic_texts(email: DataFrame, customer_nps: DataFrame, merchant_nps: DataFra
 def ticket_topic_clusters(texts: DataFrame, k: int = 12, num_features: int = 1 << 16, seed: int = 7, top_terms: int = 8) -> DataFrame:
     """Group texts into ``k`` topics by k-means over unit-length TF-IDF vectors (cosine geometry).
 
+    English function words are dropped before weighting; other scripts, Bengali included, keep every word.
+
     Output: source, doc_id, topic, and the topic's most frequent words.
     """
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True, minTokenLength=2)
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="_raw_tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True, minTokenLength=2)
+    stop_words = StopWordsRemover(inputCol="_raw_tokens", outputCol="_tokens", stopWords=StopWordsRemover.loadDefaultStopWords("english"))
     pipeline = Pipeline(
         stages=[
             tokenizer,
+            stop_words,
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
             IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
             Normalizer(inputCol="_tfidf", outputCol="_unit"),

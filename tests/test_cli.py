@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
+from pathlib import Path
 
 from tests.conftest import data_dir
 
+REPO = Path(__file__).resolve().parents[1]
+
 
 def _run(*args: str) -> str:
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([str(REPO), os.environ.get("PYTHONPATH", "")])}
     done = subprocess.run(
-        [sys.executable, "-m", "courierlens", *args], capture_output=True, text=True, timeout=600, check=True
+        [sys.executable, "-m", "courierlens", *args], capture_output=True, text=True, timeout=600, check=True, cwd=REPO, env=env
     )
     return done.stdout
 

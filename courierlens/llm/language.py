@@ -55,11 +55,12 @@ def ranked(text: bytes | None, size: int) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
-def learn(documents: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
+def learn(documents: DataFrame, size: int = PROFILE_SIZE, counts: bool = False) -> dict[str, list[int]] | dict[str, dict[int, int]]:
     """Profile of each language from all rows of ``documents(text, lang)`` that name one.
 
     Every whole text is counted; tasks add up their own counts before the shuffle.
-    Only ``size`` n-grams a language reach the driver.
+    Only ``size`` n-grams a language reach the driver.  ``counts`` asks for a
+    dictionary of n-gram counts instead of a ranked list.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,21 +98,22 @@ def learn(documents: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]
         .agg(F.sum("n").alias("n"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    rows = counted.select("lang", "gram", place.alias("place")).where(F.col("place") <= size).limit(MAX_LANGUAGES * size + 1).collect()
+    rows = counted.select("lang", "gram", "n", place.alias("place")).where(F.col("place") <= size).limit(MAX_LANGUAGES * size + 1).collect()
     if len(rows) > MAX_LANGUAGES * size:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; is this the language column?")
     profiles: dict[str, list[int]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
         profiles.setdefault(row["lang"], []).append(row["gram"])
-    return profiles
+    return {lang: {r["gram"]: r["n"] for r in rows if r["lang"] == lang} for lang in profiles} if counts else profiles
 
 
-def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
+def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE, carry: str | None = None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``documents(doc_id, text)``.
 
     ``score`` is 1 less the out-of-place distance's share of the largest possible
     one.  A text that is NULL or has no letter, or any text when there are no
     profiles, is 'und' with score 0.  Ties go to the first language by name.
+    ``carry`` names a column that is handed through beside the result.
     """
     names = sorted(profiles)
     known = np.unique(np.array([g for grams in profiles.values() for g in grams], np.int64).view(np.uint64))
@@ -133,13 +135,13 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = P
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             langs, scores = zip(*map(predict, texts), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
-            )
+            found = [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), *found], [*kept, "lang_pred", "score"])
 
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").mapInArrow(
-        run, "doc_id bigint, lang_pred string, score double"
-    )
+    kept = ["doc_id", *([carry] if carry else [])]
+    given = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *kept[1:])
+    schema = given.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    return given.mapInArrow(run, schema)
 
 
 def training_rows(documents: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ Only scalars (a change count, a dangling-rank sum) reach the driver.
 
 from __future__ import annotations
 
+from math import ceil, log, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,18 @@ def directed_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components by minimum-label propagation: ``node, component``.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes.  Rounds are bounded by the
-    graph's diameter.
+    neighbours; the loop ends when no label changes, after at most as many
+    rounds as the longest shortest path has steps.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = _checkpoint(both)
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    changed = -1
+    while changed:
         offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
         updated = labels.join(best, "node", "left").select(
@@ -57,8 +60,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = _checkpoint(updated)
         changed = updated.where(F.col("label") != F.col("_old")).count()
         labels = updated.drop("_old")
-        if changed == 0:
-            break
     return labels.withColumnRenamed("label", "component")
 
 
@@ -76,15 +77,7 @@ def _affine(v: DataFrame, m: DataFrame, x: DataFrame) -> DataFrame:
     return v.join(_mat_vec(m, x), "i", "left").select("i", (F.col("v") + F.coalesce(F.col("_mx"), F.lit(0.0))).alias("v"))
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-13,
-    max_rounds: int = 1000,
-    max_doublings: int = 6,
-    max_entries: int = 5_000_000,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all nodes: ``node, rank, out_weight``.
 
     r(b) = (1 - d) / N + d * (sum_a r(a) w(a,b) / W(a) + D / N), D the rank held by
@@ -92,12 +85,11 @@ def pagerank(
     r is proportional to the fixed point x of x = c + M x with c = (1 - d) / N and
     M = d P^T; one final sum normalises x to r.
 
-    Rather than one join per step, the step map is doubled: from (c_k, M^k) the
-    pair (c_k + M^k c_k, M^2k) advances 2k steps at once, so about log2 of the
-    step count rounds are needed.  Before each squaring, an upper bound on the
-    squared matrix's entries (sum over nodes of in-degree times out-degree) is
-    computed; beyond ``max_entries`` doubling stops and the loop takes
-    smaller strides.  State is checkpointed every round; only scalars reach the driver.
+    The fixed point is the series c + M c + M^2 c + ...  From its first k terms
+    and M^k the first 2k follow, so the terms double each round.  What is left out
+    after k terms is below d^k, which gives the number of rounds for any graph
+    (8 for the defaults).  M^k has an entry for each pair of nodes joined by a path
+    of k steps, so this suits graphs of places, not of customers.
     """
     n = nodes.count()
     if n == 0:
@@ -109,23 +101,14 @@ def pagerank(
         )
     )
     c = _checkpoint(nodes.select(F.col("node").alias("i"), F.lit((1.0 - damping) / n).alias("v")))
-    for _ in range(max_doublings):
-        fan_in = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("_out"))
-        fan_out = m.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("_in"))
-        bound = fan_in.join(fan_out, "k").agg(F.sum(F.col("_out") * F.col("_in"))).first()[0] or 0
-        if bound > max_entries:
-            break
+    rounds = ceil(log2(log(tol) / log(damping)))
+    for left_over in range(rounds - 1, -1, -1):
         c = _checkpoint(_affine(c, m, c))
-        left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("_l"))
-        right = m.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("_r"))
-        m = _checkpoint(left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("_l") * F.col("_r")).alias("v")))
+        if left_over:
+            left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("_l"))
+            right = m.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("_r"))
+            m = _checkpoint(left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("_l") * F.col("_r")).alias("v")))
     x = c
-    for _ in range(max_rounds):
-        nxt = _checkpoint(_affine(c, m, x))
-        delta = nxt.join(x.withColumnRenamed("v", "_old"), "i").agg(F.sum(F.abs(F.col("v") - F.col("_old")))).first()[0]
-        x = nxt
-        if delta < tol:
-            break
     total = x.agg(F.sum("v")).first()[0]
     return (
         nodes.join(out_w, "node", "left")
@@ -138,24 +121,23 @@ def pagerank(
     )
 
 
-def shortest_hops(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Fewest directed hops between every ordered pair of distinct nodes with a path: ``src, dst, hops``.
 
     A breadth-first search from all sources at once: each round extends the
-    newest frontier by one edge and keeps only pairs not reached before.
+    newest frontier by one edge and keeps only pairs not reached before, until
+    there are none.  Each round stores its new pairs only.
     """
     arcs = edges.select("a", "b").distinct()
     arcs = _checkpoint(arcs)
     frontier = _checkpoint(arcs.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops")))
     reached = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         step = frontier.join(arcs, frontier["dst"] == arcs["a"]).select(
             "src", F.col("b").alias("dst"), (F.col("hops") + 1).alias("hops")
         )
         step = step.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         fresh = step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
         frontier = _checkpoint(fresh)
-        reached = _checkpoint(reached.unionByName(frontier))
+        reached = reached.unionByName(frontier)
     return reached.where(F.col("src") != F.col("dst"))

@@ -1,26 +1,16 @@
-"""Joins to lookup tables, broadcast only behind a size check."""
+"""Joins to lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def lookup_join(
-    fact: DataFrame, dim: DataFrame, on: Column, how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:
     """Join ``fact`` to a lookup ``dim``.
 
-    The lookup is counted first (a small job over a small table).  Up to
-    ``max_broadcast_rows`` rows it is broadcast and the fact side is never
-    shuffled; beyond that the join is left to a shuffled sort-merge join, so a
-    lookup that grows past the bound cannot exhaust executor memory.
+    No hint is given: adaptive execution measures the lookup at run time and
+    broadcasts it while it stays below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
     return fact.join(dim, on, how)
 
 

@@ -1,11 +1,10 @@
 """Exact nearest-rank percentiles that stay parallel inside a hot group.
 
 ``percentile_disc`` and a window ordered within each group both hold a whole
-group in one task.  Here the values are range-partitioned on (group, value),
-so a group holding a third of all rows is split across many ordered
-partitions.  Each partition numbers its slice of a group locally; one small
-table of (partition, group, slice size) gives every slice its offset; the rows
-whose global rank is a requested position are then picked by an equi-join.
+group in one task.  Here equal values are counted first, and each group is cut
+into slices by a fixed function of the value.  A running sum over the slices'
+sizes tells which slice holds a wanted position; only the distinct values of
+that slice are then put in order.
 """
 
 from __future__ import annotations
@@ -18,74 +17,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def nearest_rank_percentiles(
-    df: DataFrame, keys: Sequence[str], value: Column, probs: Mapping[str, float], partitions: int | None = None
+    df: DataFrame, keys: Sequence[str], value: Column, probs: Mapping[str, float], slice_width: float = 1.0
 ) -> DataFrame:
     """Per group of ``keys``: for each named p, the value at position ceil(p * n) in ascending order.
 
     ``n`` counts the non-NULL values of the group; a group without values is
-    absent.  p = 0.5 gives the lower median.  Output: ``keys`` plus one double
-    column per entry of ``probs``.
+    absent.  p = 0.5 gives the lower median.  ``slice_width``, in units of the value,
+    only balances the work.  Output: ``keys`` plus one double column per entry of ``probs``.
     """
     keys = list(keys)
-    vals = df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = vals.repartitionByRange(n_parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
-
-    slice_w = Window.partitionBy("_pid", *keys)
-    local = ranged.withColumn("_local", F.row_number().over(slice_w.orderBy("_v"))).withColumn(
-        "_slice_n", F.count(F.lit(1)).over(slice_w)
+    counted = (
+        df.select(*keys, value.cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count("*").alias("_same"))
+        .withColumn("_slice", F.floor(F.col("_v") / slice_width))
     )
-    slices = local.groupBy("_pid", *keys).agg(F.max("_slice_n").alias("_slice_n"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counted.groupBy(*keys, "_slice").agg(F.sum("_same").alias("_size"))
+    upto = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices = slices.select(
-        "_pid",
-        *keys,
-        F.coalesce(F.sum("_slice_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_slice_n").over(Window.partitionBy(*keys)).alias("_n"),
+        *keys, "_slice", "_size", F.sum("_size").over(upto).alias("_upto"), F.sum("_size").over(Window.partitionBy(*keys)).alias("_n")
     )
-
     # Wanted positions per group: ceil(p * n) in exact integer arithmetic, clamped to 1..n.
-    names = list(probs)
-    fractions = {name: Fraction(probs[name]).limit_denominator(1_000_000) for name in names}
-    wanted = slices.select(*keys, "_n").distinct().select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("_name"),
-                        F.greatest(
-                            F.lit(1),
-                            F.least(
-                                F.col("_n"),
-                                F.floor(
-                                    (F.col("_n") * fractions[name].numerator + (fractions[name].denominator - 1))
-                                    / F.lit(fractions[name].denominator)
-                                ),
-                            ),
-                        ).cast("long").alias("_pos"),
-                    )
-                    for name in names
-                ]
-            )
-        ).alias("_w"),
-    ).select(*keys, "_w._name", "_w._pos")
-
-    offsets = slices.select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
-    same_slice = local["_pid"] == offsets["_opid"]
+    wanted = []
+    for name, p in probs.items():
+        share = Fraction(p).limit_denominator(1_000_000)
+        position = F.expr(f"(_n * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+        wanted.append(F.struct(F.lit(name).alias("_name"), F.greatest(F.lit(1), F.least("_n", position)).cast("bigint").alias("_pos")))
+    holding = (
+        slices.select(*keys, "_slice", (F.col("_upto") - F.col("_size")).alias("_before"), "_upto", F.explode(F.array(*wanted)).alias("_w"))
+        .where((F.col("_w._pos") > F.col("_before")) & (F.col("_w._pos") <= F.col("_upto")))
+        .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.col("_slice").alias("_h_slice"), "_before", "_w._name", "_w._pos")
+    )
+    same_slice = counted["_slice"] == holding["_h_slice"]
     for k in keys:
-        same_slice = same_slice & local[k].eqNullSafe(offsets[f"_o_{k}"])
-    ranked = local.join(offsets, same_slice).select(*keys, "_v", (F.col("_offset") + F.col("_local")).alias("_pos"))
-    on = [ranked[k].eqNullSafe(wanted[k]) for k in keys] + [ranked["_pos"] == wanted["_pos"]]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    # Both small sides (slice offsets, wanted positions) are joined without hints: adaptive execution
-    # measures them at run time and broadcasts them while they stay under its threshold.
-    picked = ranked.join(wanted, cond, "inner").select(*[ranked[k] for k in keys], "_name", "_v")
-    return picked.groupBy(*keys).pivot("_name", names).agg(F.first("_v"))
+        same_slice = same_slice & counted[k].eqNullSafe(holding[f"_h_{k}"])
+    in_slice = Window.partitionBy(*keys, "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.join(holding, same_slice).withColumn("_last", F.col("_before") + F.sum("_same").over(in_slice))
+    picked = ranked.where((F.col("_last") >= F.col("_pos")) & (F.col("_last") - F.col("_same") < F.col("_pos")))
+    return picked.groupBy(*keys).pivot("_name", list(probs)).agg(F.first("_v"))
 
 
 def nearest_rank_position(n: int, p: float) -> int:

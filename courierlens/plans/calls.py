@@ -327,14 +327,12 @@ def transferred_calls(inbound_full: DataFrame) -> DataFrame:
         inbound_full.where(F.col("call_id").isNotNull())
         .groupBy("call_id")
         .agg(
-            F.count_distinct("agent_id").alias("_agents"),
             F.sort_array(F.collect_set("agent_id")).alias("agents"),
             F.min("call_started_at").alias("first_time"),
             F.max("call_started_at").alias("last_time"),
             F.count(F.lit(1)).alias("legs"),
         )
-        .where(F.col("_agents") >= 2)
-        .drop("_agents")
+        .where(F.size("agents") >= 2)
     )
 
 
@@ -403,11 +401,11 @@ def agent_login_call_gaps(agent_report: DataFrame, inbound_full: DataFrame) -> D
     logins = agent_report.groupBy("agent_id", F.col("login_date").alias("work_date")).agg(
         F.count(F.lit(1)).alias("login_records")
     )
-    calls = agent_daily_calls(inbound_full).select("agent_id", F.col("call_date").alias("work_date"), "calls")
+    calls = agent_daily_calls(inbound_full).select("agent_id", F.col("call_date").alias("work_date"), "calls", "call_rows")
     both = logins.join(calls, ["agent_id", "work_date"], "full_outer")
     gap = (
         F.when(F.col("login_records").isNull(), F.lit("calls_without_login"))
-        .when(F.coalesce(F.col("calls"), F.lit(0)) == 0, F.lit("login_without_calls"))
+        .when(F.col("call_rows").isNull(), F.lit("login_without_calls"))
     )
     return both.select(
         "agent_id",
@@ -429,5 +427,5 @@ SELECT COALESCE(l.agent_id, c.agent_id) AS agent_id, COALESCE(l.work_date, c.wor
        COALESCE(l.login_records, 0) AS login_records, COALESCE(c.calls, 0) AS calls,
        CASE WHEN l.agent_id IS NULL THEN 'calls_without_login' ELSE 'login_without_calls' END AS gap
 FROM l FULL OUTER JOIN c ON l.agent_id = c.agent_id AND l.work_date = c.work_date
-WHERE l.agent_id IS NULL OR COALESCE(c.calls, 0) = 0
+WHERE l.agent_id IS NULL OR c.agent_id IS NULL
 """

@@ -29,13 +29,10 @@ ISSUE_COLUMNS = tuple(schema_of("issues").fieldNames())
 def issue_current_state(issues: DataFrame) -> DataFrame:
     """One row per issue: its latest status update (greatest ``last_status_updated_at``).
 
-    Rows equal in issue id and update time are copies, so the winner is unique;
-    the remaining columns only make the choice deterministic for any input.
+    Rows equal in issue id and update time are copies, so the update time alone
+    decides, and a report that needs a few columns reads and shuffles only those.
     """
-    order = [F.col("last_status_updated_at").desc_nulls_last()] + [
-        F.col(c).desc_nulls_last() for c in ISSUE_COLUMNS if c not in ("issue_id", "last_status_updated_at")
-    ]
-    return latest_per_key(issues, ["issue_id"], order).select(*ISSUE_COLUMNS)
+    return latest_per_key(issues, ["issue_id"], [F.col("last_status_updated_at").desc_nulls_last()]).select(*ISSUE_COLUMNS)
 
 
 def current_issue_table(spark: SparkSession, root: str) -> DataFrame:
@@ -121,16 +118,19 @@ def enriched_issues(
     categories: DataFrame,
     as_of: str | None = DEFAULT_AS_OF,
     rules: IssueRules = ISSUE_RULES,
+    unique: bool = False,
 ) -> DataFrame:
     """Issues with status, 48-hour SLA, responsible hub, its zone and area, final category and report week.
 
     The result is a set.  Rather than a distinct over the wide joined rows, the
     projected issue rows are de-duplicated before the joins and each lookup is
     reduced to distinct (key, value) pairs; the join of two sets on these keys is
-    then itself a set.  Label and key comparisons ignore case.  Both lookups are
-    fixed lookup tables and are broadcast behind a row-count check.
+    then itself a set.  ``unique`` says that the issue rows are one already (the
+    current state of each issue), which saves that step.  Label and key
+    comparisons ignore case.
     """
-    base = _issue_projection(issues, as_of, rules).distinct()
+    base = _issue_projection(issues, as_of, rules)
+    base = base if unique else base.distinct()
     zones = zone_info.select(
         F.lower("hub_name").alias("_hub_key"),
         F.col("op_zone_name").alias("zone_name"),
@@ -172,6 +172,7 @@ def build_current_enriched_issues(spark: SparkSession, root: str, as_of: str | N
         read_source(spark, root, "zone_info"),
         read_source(spark, root, "category_wise_issue_escalations"),
         as_of,
+        unique=True,
     )
 
 
@@ -501,7 +502,7 @@ def merchant_health(merchant_nps: DataFrame, current: DataFrame, parcel_orders:
     sat = F.col("msat_score")
     band = score_band(F.col("nps_score"), MERCHANT_NPS_BANDS, echo_out_of_range=False)
     surveys = (
-        merchant_nps.distinct()
+        merchant_nps.dropDuplicates(["campaign_answer_id"])
         .where(F.col("shop_id").isNotNull())
         .groupBy("shop_id")
         .agg(
@@ -518,7 +519,7 @@ def merchant_health(merchant_nps: DataFrame, current: DataFrame, parcel_orders:
         .agg(F.count_distinct("issue_id").alias("issues"), F.sum("compensation_amount").alias("_comp"))
     )
     snapshots = (
-        parcel_orders.distinct()
+        parcel_orders.dropDuplicates(["id"])
         .where(F.col("shop_id").isNotNull())
         .groupBy("shop_id")
         .agg(F.sum("parcel_count").alias("_parcels"))
@@ -719,13 +720,15 @@ def build_heavy_hitter_shops(spark: SparkSession, root: str) -> DataFrame:
 def issue_status_history(issues: DataFrame) -> DataFrame:
     """Each status an issue passed through, when it entered and left it, and the hours it stayed.
 
-    The update feed adds a row per status change; distinct (issue, update time)
-    rows are ordered per issue and each row lasts until the next update.  The
-    window is keyed by issue, and an issue has a handful of updates, so no key
-    is large.  The latest status has no end and ``is_current`` set.
+    The update feed adds a row per update; updates that leave the status as it was
+    belong to the same stay, and a stay lasts until the status changes.  The window
+    is keyed by issue, and an issue has a handful of updates, so no key is large.
+    The latest status has no end and ``is_current`` set.
     """
     updates = issues.select("issue_id", "last_status_updated_at", "issue_status").distinct()
     per_issue = Window.partitionBy("issue_id").orderBy(F.col("last_status_updated_at"), F.col("issue_status").asc_nulls_first())
+    before = F.lag(F.struct("issue_status")).over(per_issue)
+    updates = updates.withColumn("_before", before).where("_before IS NULL OR NOT _before.issue_status <=> issue_status")
     nxt = F.lead("last_status_updated_at").over(per_issue)
     return updates.select(
         "issue_id",
@@ -751,6 +754,9 @@ SELECT issue_id, issue_status, last_status_updated_at AS entered_at,
        lead(last_status_updated_at) OVER w AS left_at,
        date_diff('microsecond', last_status_updated_at, lead(last_status_updated_at) OVER w) / 3600000000.0 AS hours,
        lead(last_status_updated_at) OVER w IS NULL AS is_current
-FROM (SELECT DISTINCT issue_id, last_status_updated_at, issue_status FROM issues) u
+FROM (SELECT * FROM (SELECT *, lag(issue_status) OVER v AS before, row_number() OVER v AS number
+                     FROM (SELECT DISTINCT issue_id, last_status_updated_at, issue_status FROM issues)
+                     WINDOW v AS (PARTITION BY issue_id ORDER BY last_status_updated_at, issue_status NULLS FIRST))
+      WHERE number = 1 OR before IS DISTINCT FROM issue_status) u
 WINDOW w AS (PARTITION BY issue_id ORDER BY last_status_updated_at, issue_status NULLS FIRST)
 """

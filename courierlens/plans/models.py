@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from courierlens.functions import seconds_between
 from courierlens.operators import top_n_per_group, union_all
 from courierlens.operators.regression import least_squares
+from courierlens.plans.common import as_of_literal
 from courierlens.plans.issues import build_current_enriched_issues
 from courierlens.plans.orders import snapshot_table
 from courierlens.plans.tickets import build_first_email_wrapup
-from courierlens.rules import CUSTOMER_CSAT_REASONS, DEFAULT_AS_OF, MERCHANT_NPS_FLAGS
+from courierlens.rules import CUSTOMER_CSAT_REASONS, DEFAULT_AS_OF, ISSUE_RULES, MERCHANT_NPS_FLAGS
 from courierlens.sources import read_source
 
 COEFFICIENT_SCHEMA = StructType(
@@ -154,12 +156,12 @@ def _sla_frame(enriched: DataFrame) -> DataFrame:
 
 
 def fit_sla_model(closed: DataFrame, reg: float = 0.01):
-    """Logistic regression on one-hot issue attributes, labelled by whether the closed issue breached."""
+    """Logistic regression on one-hot issue attributes and the hours open, labelled by whether the closed issue breached."""
     indexer = StringIndexer(
         inputCols=list(SLA_FEATURES), outputCols=[f"_{c}_i" for c in SLA_FEATURES], handleInvalid="keep"
     )
     encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in SLA_FEATURES], outputCols=[f"_{c}_v" for c in SLA_FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in SLA_FEATURES], outputCol="_features")
+    assembler = VectorAssembler(inputCols=[*[f"_{c}_v" for c in SLA_FEATURES], "_hours_open"], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=100)
     return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(closed)
 
@@ -167,16 +169,27 @@ def fit_sla_model(closed: DataFrame, reg: float = 0.01):
 def sla_breach_predictor(current_enriched: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Chance that each open issue breaches the 48-hour SLA, learnt from closed issues.
 
-    Closed: resolved after the placeholder floor and not before creation.
-    Open: no resolution date.  Issues already past 48 hours keep their
-    predicted chance and are flagged as breached now.
+    Closed: resolved after the placeholder floor and not before creation.  Each
+    closed issue is learnt from as it stood after 0, 12, 24 and 36 hours, if it was
+    open then, so the hours an issue has been open count.  Open: every pending
+    issue, with or without a placeholder date.  Issues already past 48 hours keep
+    their predicted chance and are flagged as breached now.  An issue whose lookups
+    conflict is scored once, under the first of its zones and categories.
     """
-    frame = _sla_frame(current_enriched.dropDuplicates(["issue_id"]))
+    frame = _sla_frame(current_enriched)
+    frame = frame.groupBy("issue_id").agg(F.min(F.struct(*[c for c in frame.columns if c != "issue_id"])).alias("_row")).select("issue_id", "_row.*")
     res = F.col("resolution_date")
     closed = frame.where((F.col("custom_issue_status") == "Solved") & (res >= F.col("issue_created_at"))).withColumn(
         "_label", (F.col("custom_sla_status") == "SLA Breached").cast("double")
     )
-    open_issues = frame.where(res.isNull())
+    taken = seconds_between(F.col("issue_created_at"), res) / 3600
+    closed = closed.withColumn("_hours_open", F.explode(F.array(*map(F.lit, (0.0, 12.0, 24.0, 36.0))))).where(
+        (F.col("_hours_open") == 0) | (taken > F.col("_hours_open"))
+    )
+    so_far = seconds_between(F.col("issue_created_at"), as_of_literal(as_of)) / 3600
+    open_issues = frame.where(F.col("custom_issue_status") == "Pending").withColumn(
+        "_hours_open", F.least(F.lit(float(ISSUE_RULES.sla_hours)), F.greatest(F.lit(0.0), so_far))
+    )
     model = fit_sla_model(closed)
     scored = model.transform(open_issues)
     return scored.select(
@@ -196,44 +209,39 @@ def build_sla_breach_predictor(spark: SparkSession, root: str, as_of: str | None
 # Parcel-count forecast.
 
 
-def parcel_count_forecast(snapshots: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def parcel_count_forecast(snapshots: DataFrame, horizon_days: int = 28, half_life_days: float = 28.0) -> DataFrame:
     """Daily parcel counts for the ``horizon_days`` after the last snapshot date.
 
-    Each forecast day takes the mean count of the same weekday over the last
-    ``history_weeks`` weeks, scaled by the ratio of the last four weeks' mean
-    to the whole history window's mean (a damped level adjustment).  All
-    inputs are one row per date; the work is aggregates and joins.
+    Each forecast day takes the mean count of the same weekday over the whole
+    history, in which a day counts half as much for every ``half_life_days`` that
+    it lies back.  All inputs are one row per date; the work is aggregates and joins.
     """
     daily = snapshots.where(F.col("lm_received_date").isNotNull() & F.col("parcel_count").isNotNull()).select(
         F.col("lm_received_date").alias("d"), F.col("parcel_count").cast("double").alias("y")
     )
     last = daily.agg(F.max("d").alias("_last"))
-    window_days = history_weeks * 7
-    recent = daily.join(last, F.col("d") > F.date_sub(F.col("_last"), window_days)).select(
-        "d", "y", "_last", F.dayofweek("d").alias("weekday"), (F.col("d") > F.date_sub(F.col("_last"), 28)).alias("_latest")
+    weighted = daily.crossJoin(last).select(  # one row
+        F.dayofweek("d").alias("weekday"), "y", F.pow(F.lit(0.5), F.datediff("_last", "d") / half_life_days).alias("_w")
     )
-    profile = recent.groupBy("weekday").agg(
-        F.avg("y").alias("_wd_mean"), F.count(F.lit(1)).alias("basis_days"), F.stddev_samp("y").alias("_wd_std")
+    sums = weighted.groupBy("weekday").agg(
+        F.sum("_w").alias("_w"), F.sum(F.col("_w") * F.col("y")).alias("_y"), F.sum(F.col("_w") * F.col("y") ** 2).alias("_yy"),
+        F.count(F.lit(1)).alias("basis_days"),
     )
-    level = recent.groupBy("_last").agg(
-        F.avg("y").alias("_all_mean"), F.avg(F.when(F.col("_latest"), F.col("y"))).alias("_recent_mean")
+    mean = F.col("_y") / F.col("_w")
+    profile = sums.select(
+        "weekday", "basis_days", mean.alias("_wd_mean"), F.sqrt(F.greatest(F.lit(0.0), F.col("_yy") / F.col("_w") - mean**2)).alias("_wd_std")
     )
-    future = level.select(
-        "_last",
-        F.coalesce(F.col("_recent_mean") / F.col("_all_mean"), F.lit(1.0)).alias("_level"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_k"),
-    ).select(
-        F.date_add("_last", F.col("_k")).alias("forecast_date"),
-        "_level",
+    future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_k"), "_last").select(
+        F.date_add("_last", F.col("_k")).alias("forecast_date")
     ).withColumn("weekday", F.dayofweek("forecast_date"))
     return future.join(profile, "weekday", "left").select(
         "forecast_date",
         "weekday",
-        (F.col("_wd_mean") * F.col("_level")).alias("forecast_count"),
-        F.greatest(F.lit(0.0), F.col("_wd_mean") * F.col("_level") - 1.96 * F.coalesce(F.col("_wd_std"), F.lit(0.0))).alias(
+        F.col("_wd_mean").alias("forecast_count"),
+        F.greatest(F.lit(0.0), F.col("_wd_mean") - 1.96 * F.coalesce(F.col("_wd_std"), F.lit(0.0))).alias(
             "lower_95"
         ),
-        (F.col("_wd_mean") * F.col("_level") + 1.96 * F.coalesce(F.col("_wd_std"), F.lit(0.0))).alias("upper_95"),
+        (F.col("_wd_mean") + 1.96 * F.coalesce(F.col("_wd_std"), F.lit(0.0))).alias("upper_95"),
         F.coalesce(F.col("basis_days"), F.lit(0)).cast("bigint").alias("basis_days"),
     )
 

@@ -23,7 +23,7 @@ from courierlens.plans.tickets import CLASSIFIED_TICKETS_SQL, classified_tickets
 from courierlens.plans.common import resolve_as_of
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
-from courierlens.sources import read_sources, read_table, replace_table
+from courierlens.sources import read_sources, read_table, replace_table, table_exists
 
 # Reporting tables the refresh writes, in build order.
 REPORT_TABLES = (
@@ -84,9 +84,14 @@ def freshness_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_freshness_report(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """Freshness of the sources and of the reporting tables as they would be built now."""
-    sources = read_sources(spark, root)
-    return freshness_report({**sources, **report_tables(sources, as_of)})
+    """Freshness of the sources and of the stored reporting tables, however old those are.
+
+    A table that no refresh has stored yet is built first.
+    """
+    sources, target = read_sources(spark, root), tables_dir(spark, root)
+    built = report_tables(sources, resolve_as_of(spark, as_of))
+    write_tables({name: df for name, df in built.items() if not table_exists(spark, f"{target}/{name}")}, target)
+    return freshness_report({**sources, **{name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}})
 
 
 def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:

@@ -500,7 +500,9 @@ def _pair_counts(df: DataFrame, report_for: str, flags: list[str]) -> DataFrame:
                     F.lit(a).alias("flag_a"),
                     F.lit(b).alias("flag_b"),
                     F.col(f"_p_{i}").alias("responses"),
-                    F.try_divide(F.col(f"_p_{i}") * F.col("_n"), F.col(f"_c_{a}") * F.col(f"_c_{b}")).cast("double").alias("lift"),
+                    F.try_divide(
+                        F.col(f"_p_{i}").cast("double") * F.col("_n"), F.col(f"_c_{a}").cast("double") * F.col(f"_c_{b}")
+                    ).alias("lift"),
                 )
                 for i, (a, b) in enumerate(pairs)
             ]

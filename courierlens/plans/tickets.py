@@ -167,8 +167,11 @@ def strip_white_space(col):
 
 
 def _tickets(email: DataFrame) -> DataFrame:
-    """Distinct ticket rows with brand and Sunday week (year of the Sunday, 'W', week)."""
-    return email.distinct().withColumns(
+    """One row per ticket with brand and Sunday week (year of the Sunday, 'W', week).
+
+    Rows equal in ticket id are copies, so only the id is compared and unused columns are never read.
+    """
+    return email.dropDuplicates(["ticket_id"]).withColumns(
         {"brand": brand_of(F.col("mail_group")), "week": week_year_label(F.col("created_time"))}
     )
 
@@ -546,19 +549,18 @@ def build_approx_first_response_quantiles(spark: SparkSession, root: str) -> Dat
 def approx_weekly_contacts(email: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct contacts (HyperLogLog++) and exact distinct tickets per brand and week."""
     contact = F.col("contact_id")
-    return (
-        email.select(
-            brand_of(F.col("mail_group")).alias("brand"),
-            week_year_label(F.col("created_time")).alias("week"),
-            F.when(contact != "", contact).alias("_contact"),
-            "ticket_id",
-        )
-        .groupBy("brand", "week")
-        .agg(
-            F.approx_count_distinct("_contact", rsd).cast("double").alias("contacts_estimate"),
-            F.count_distinct("ticket_id").alias("tickets"),
-        )
+    rows = email.select(
+        brand_of(F.col("mail_group")).alias("brand"),
+        week_year_label(F.col("created_time")).alias("week"),
+        F.when(contact != "", contact).alias("_contact"),
+        "ticket_id",
     )
+    # Two aggregates: beside an exact distinct count, Spark would keep a sketch per ticket.
+    sketches = rows.groupBy("brand", "week").agg(F.approx_count_distinct("_contact", rsd).cast("double").alias("contacts_estimate"))
+    exact = rows.groupBy("brand", "week").agg(F.count_distinct("ticket_id").alias("tickets"))
+    exact = exact.withColumnsRenamed({"brand": "_brand", "week": "_week"})
+    same = sketches["brand"].eqNullSafe(exact["_brand"]) & sketches["week"].eqNullSafe(exact["_week"])
+    return sketches.join(exact, same).select("brand", "week", "contacts_estimate", "tickets")
 
 
 def build_approx_weekly_contacts(spark: SparkSession, root: str) -> DataFrame:

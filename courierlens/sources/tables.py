@@ -27,6 +27,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` in full."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read back a table written by :func:`replace_table`."""
     return spark.read.parquet(path)

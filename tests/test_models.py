@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from courierlens.plans import models
+from courierlens.plans.issues import build_current_enriched_issues
 from courierlens.plans.orders import latest_order_snapshot
 from courierlens.plans.tickets import first_email_wrapup
 from courierlens.rules import CUSTOMER_CSAT_REASONS, MERCHANT_NPS_FLAGS
@@ -86,8 +87,10 @@ def test_reason_classifier_scores_every_unclassified_ticket(spark):
 
 
 def test_sla_predictor_scores_open_issues(spark):
-    out = models.build_sla_breach_predictor(spark, data_dir("sf0.001")).collect()
-    assert out
+    root = data_dir("sf0.001")
+    out = models.build_sla_breach_predictor(spark, root).collect()
+    pending = build_current_enriched_issues(spark, root).where("custom_issue_status = 'Pending'").select("issue_id").distinct()
+    assert {r["issue_id"] for r in out} == {r["issue_id"] for r in pending.collect()} != set()
     assert all(0.0 <= r["breach_probability"] <= 1.0 for r in out)
     assert len({r["issue_id"] for r in out}) == len(out)
 
@@ -98,13 +101,13 @@ def test_forecast_matches_weekday_means(spark):
     pdf = snaps.toPandas().dropna(subset=["lm_received_date", "parcel_count"])
     pdf["d"] = pd.to_datetime(pdf["lm_received_date"])
     last = pdf["d"].max()
-    recent = pdf[pdf["d"] > last - pd.Timedelta(days=56)]
-    level = recent[recent["d"] > last - pd.Timedelta(days=28)]["parcel_count"].mean() / recent["parcel_count"].mean()
+    pdf["w"] = 0.5 ** ((last - pdf["d"]).dt.days / 28)
     assert len(got) == 28
     for _, row in got.iterrows():
         day = pd.Timestamp(row["forecast_date"])
-        same = recent[recent["d"].dt.dayofweek == day.dayofweek]["parcel_count"]
-        assert abs(row["forecast_count"] - same.mean() * level) < 1e-6
+        same = pdf[pdf["d"].dt.dayofweek == day.dayofweek]
+        assert abs(row["forecast_count"] - (same["w"] * same["parcel_count"]).sum() / same["w"].sum()) < 1e-6
+        assert row["basis_days"] == len(same)
 
 
 def test_topics_cover_every_text_once(spark):

@@ -17,7 +17,7 @@ def test_nearest_rank_percentiles_with_hot_and_null_groups(spark):
     for group, n in [("hot", 4000), ("a", 1), ("b", 2), ("c", 3), (None, 7)]:
         rows += [(group, float(rnd.randint(0, 50)) if rnd.random() > 0.05 else None) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, ["g"], F.col("v"), {"p50": 0.5, "p90": 0.9}, partitions=7).collect()}
+    got = {r["g"]: (r["p50"], r["p90"]) for r in nearest_rank_percentiles(df, ["g"], F.col("v"), {"p50": 0.5, "p90": 0.9}, slice_width=3).collect()}
     values = defaultdict(list)
     for g, v in rows:
         if v is not None:

@@ -5,8 +5,8 @@ Crossover injects whole well-filled sequences of one parent into another, drops
 the sequences that now hold a document twice, and puts the displaced documents
 where they fit best.  Documents are dealt into blocks; several islands evolve
 solutions of each block, pass their best on to their neighbour after each epoch
-and finally settle on one.  Documents of sequences that stay less than full are
-dealt into new, fewer blocks, until one block takes them all.
+and finally settle on one.  Documents of the emptiest sequences are dealt into new,
+fewer blocks, until one block takes them all.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import random
 import zlib
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 OFFSPRING = 8
-# Sequences filled less than this are taken apart and packed again in the next round.
+# Of a block's sequences, at most this share is taken apart and packed again in the next round: the emptiest ones filled less than this.
+REPACKED = 1 / 16
 WELL_FILLED = 0.995
 
 
@@ -169,7 +171,7 @@ def evolve(elites: list[list[list[int]]], sizes: list[int], capacity: int, rng:
 
 
 KEYS = ["doc_id", "piece", "start", "length", "ids_crc32"]
-_PLANNED = "block bigint, island int, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, plan int, fill bigint, offset bigint"
+_PLANNED = "block bigint, island int, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, plan int, settled boolean, offset bigint"
 
 
 def _epoch(rows: DataFrame, capacity: int, seed: int) -> DataFrame:
@@ -190,16 +192,17 @@ def _epoch(rows: DataFrame, capacity: int, seed: int) -> DataFrame:
                 elites.append(list(bins.values()))
         block, island = table.column("block")[0].as_py(), table.column("island")[0].as_py()
         solution = evolve(elites, sizes, capacity, random.Random(f"{seed}/{block}/{island}"))
-        number, fill, offset = [0] * n, [0] * n, [0] * n
+        filled = [sum(sizes[i] for i in b) for b in solution]
+        emptiest = sorted(range(len(solution)), key=filled.__getitem__)[: ceil(REPACKED * len(solution))]
+        opened = {b for b in emptiest if filled[b] < WELL_FILLED * capacity}
+        number, settled, offset = [0] * n, [True] * n, [0] * n
         for b, own in enumerate(solution):
             at = 0
             for i in own:
-                number[i], offset[i] = b, at
+                number[i], settled[i], offset[i] = b, b not in opened, at
                 at += sizes[i]
-            for i in own:
-                fill[i] = at
         out = table.select(["block", "island", *KEYS])
-        for name, column, kind in (("plan", number, pa.int32()), ("fill", fill, pa.int64()), ("offset", offset, pa.int64())):
+        for name, column, kind in (("plan", number, pa.int32()), ("settled", settled, pa.bool_()), ("offset", offset, pa.int64())):
             out = out.append_column(name, pa.array(column, kind))
         return out
 
@@ -228,12 +231,12 @@ def pack(sized: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
             evolved = _epoch(state, capacity, epoch)
             if epoch + 1 < EPOCHS:  # each island keeps its elite and passes it on to the next one
                 state = evolved.select("block", F.explode(F.array(*[F.struct(F.pmod(F.col("island") + r, F.lit(ISLANDS)).alias("island"), F.lit(r).alias("role")) for r in (0, 1)])).alias("to"), *KEYS, "plan").select("block", "to.*", *KEYS, "plan")
-        settled = stage(_epoch(evolved.select("block", F.lit(0).alias("island"), *KEYS, F.col("island").alias("role"), "plan"), capacity, EPOCHS), "packed")
+        placed = stage(_epoch(evolved.select("block", F.lit(0).alias("island"), *KEYS, F.col("island").alias("role"), "plan"), capacity, EPOCHS), "packed")
         last = blocks == 1
-        final = F.lit(last) | (F.col("fill") >= WELL_FILLED * capacity)
+        final = F.lit(last) | F.col("settled")
         number = F.shiftleft(F.lit(level).cast("bigint"), 56) + F.shiftleft(F.col("block"), 20) + F.col("plan")
-        done.append(settled.where(final).select(*KEYS, number.alias("sequence_id"), "offset"))
-        left, level = settled.where(~final).select(*KEYS), level + 1
+        done.append(placed.where(final).select(*KEYS, number.alias("sequence_id"), "offset"))
+        left, level = placed.where(~final).select(*KEYS), level + 1
         count = 0 if last else left.count()
     out = done[0]
     for part in done[1:]:

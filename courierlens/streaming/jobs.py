@@ -39,7 +39,7 @@ from courierlens.plans.surveys import (
 )
 from courierlens.plans.tickets import classified_tickets
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
-from courierlens.session import work_dir
+from courierlens.session import tables_dir
 from courierlens.sources import read_table, replace_table, schema_of
 from courierlens.streaming.tables import AppendLog, ChangeLog, run_to_end, stream_source
 
@@ -80,7 +80,7 @@ def stream_issue_state(spark: SparkSession, root: str, state_dir: str, max_files
 
 
 def build_stream_issue_state(spark: SparkSession, root: str) -> DataFrame:
-    return stream_issue_state(spark, root, work_dir(spark, "stream-issue-state"))
+    return stream_issue_state(spark, root, f"{tables_dir(spark, root)}/_stream-issue-state")
 
 
 def sla_alerts(state: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
@@ -104,7 +104,7 @@ def stream_sla_breach_alerts(
 
 
 def build_stream_sla_breach_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return stream_sla_breach_alerts(spark, root, work_dir(spark, "stream-sla-alerts"))
+    return stream_sla_breach_alerts(spark, root, f"{tables_dir(spark, root)}/_stream-sla-alerts")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -127,7 +127,7 @@ def stream_csat_reasons(spark: SparkSession, root: str, state_dir: str, max_file
 
 
 def build_stream_csat_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return stream_csat_reasons(spark, root, work_dir(spark, "stream-csat-reasons"))
+    return stream_csat_reasons(spark, root, f"{tables_dir(spark, root)}/_stream-csat-reasons")
 
 
 def stream_nps_reasons(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -136,7 +136,7 @@ def stream_nps_reasons(spark: SparkSession, root: str, state_dir: str, max_files
 
 
 def build_stream_nps_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return stream_nps_reasons(spark, root, work_dir(spark, "stream-nps-reasons"))
+    return stream_nps_reasons(spark, root, f"{tables_dir(spark, root)}/_stream-nps-reasons")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -183,7 +183,7 @@ def stream_agent_activity(
 
 
 def build_stream_agent_activity(spark: SparkSession, root: str) -> DataFrame:
-    return stream_agent_activity(spark, root, work_dir(spark, "stream-agent-activity"))
+    return stream_agent_activity(spark, root, f"{tables_dir(spark, root)}/_stream-agent-activity")
 
 
 HOURLY_PARTIAL_SCHEMA = StructType(
@@ -219,7 +219,7 @@ def stream_hourly_agent_calls(spark: SparkSession, root: str, state_dir: str, ma
 
 
 def build_stream_hourly_agent_calls(spark: SparkSession, root: str) -> DataFrame:
-    return stream_hourly_agent_calls(spark, root, work_dir(spark, "stream-hourly-calls"))
+    return stream_hourly_agent_calls(spark, root, f"{tables_dir(spark, root)}/_stream-hourly-calls")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -259,7 +259,7 @@ def stream_freshness_monitor(spark: SparkSession, root: str, state_dir: str, max
 
 
 def build_stream_freshness_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return stream_freshness_monitor(spark, root, work_dir(spark, "stream-freshness"))
+    return stream_freshness_monitor(spark, root, f"{tables_dir(spark, root)}/_stream-freshness")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -334,7 +334,7 @@ def stream_classified_tickets(spark: SparkSession, root: str, state_dir: str, ma
 
 
 def build_stream_classified_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return stream_classified_tickets(spark, root, work_dir(spark, "stream-classified-tickets"))
+    return stream_classified_tickets(spark, root, f"{tables_dir(spark, root)}/_stream-classified-tickets")
 
 
 # DuckDB statements of the final results of the streams above that have no batch twin.

@@ -119,9 +119,11 @@ class Words(dict):
         if not text:
             return set()
         text = text.decode("utf-8", "replace").lower()
-        found = {w for token in set(text.split()) for w in self[token]}
-        for spaced in _SPACED.finditer(text):
-            found.update(self.restorer.restore(spaced[0].replace(" ", ""), spaced=True).split())
+        tokens = text.split()
+        found = {w for token in set(tokens) for w in self[token]}
+        if b"\1\1\1\1" in bytes([len(t) == 1 for t in tokens]):  # else no letters stand apart
+            for spaced in _SPACED.finditer(text):
+                found.update(self.restorer.restore(spaced[0].replace(" ", ""), spaced=True).split())
         return found
 
 

@@ -25,8 +25,7 @@ from courierlens.rules import (
     NPS_NO_REASON,
     nps_label,
 )
-from courierlens.session import work_dir
-from courierlens.sources import read_source, read_table, replace_table
+from courierlens.sources import read_source
 from courierlens.functions.columns import no_reason_branch
 from courierlens.plans.common import publish, sql_calendar_week
 
@@ -554,9 +553,7 @@ def survey_score_quarantine(customer_nps: DataFrame, merchant_nps: DataFrame) ->
 def build_survey_score_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantined responses to their own table and return it."""
     quarantined = survey_score_quarantine(read_source(spark, root, "customer_nps"), read_source(spark, root, "merchant_nps"))
-    path = work_dir(spark, "quarantine") + "/survey_scores"
-    replace_table(quarantined, path)
-    return read_table(spark, path)
+    return publish(quarantined, root, "survey_score_quarantine")
 
 
 SURVEY_SCORE_QUARANTINE_SQL = """

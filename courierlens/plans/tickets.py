@@ -13,8 +13,7 @@ from courierlens.operators.quantiles import nearest_rank_percentiles
 from courierlens.operators.sessions import sessionize
 from courierlens.plans.common import as_of_literal, publish, sql_as_of, sql_week_year
 from courierlens.rules import DEFAULT_AS_OF, WRAPUP_RULES, WrapupRules
-from courierlens.session import work_dir
-from courierlens.sources import read_source, read_table, replace_table, schema_of
+from courierlens.sources import read_source, schema_of
 
 EMAIL_COLUMNS = tuple(schema_of("email").fieldNames())
 
@@ -508,9 +507,7 @@ def wrapup_identifier_quarantine(wrapup: DataFrame, rules: WrapupRules = WRAPUP_
 
 def build_wrapup_identifier_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantined wrap-ups to their own table and return it."""
-    path = work_dir(spark, "quarantine") + "/wrapup_identifiers"
-    replace_table(wrapup_identifier_quarantine(read_source(spark, root, "wrapup")), path)
-    return read_table(spark, path)
+    return publish(wrapup_identifier_quarantine(read_source(spark, root, "wrapup")), root, "wrapup_identifier_quarantine")
 
 
 WRAPUP_IDENTIFIER_QUARANTINE_SQL = """

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
 from math import log, sqrt
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlens.llm.language import learn
-from courierlens.llm.shared import CACHE_WORDS, fold, slices
+from courierlens.llm.shared import CACHE_WORDS, fold, slices, stage
 
 # Letters that a character is used for.
 LOOKALIKES = {
@@ -45,6 +44,7 @@ SUPPORT, CAUTION = 3, 2.0
 BIN = 0.25
 
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
+_TRIPLED = re.compile(r"(.)\1\1")
 
 
 class Restorer:
@@ -96,34 +96,40 @@ class Restorer:
         return "".join(reversed(out))
 
 
-class Words(dict):
-    """Restored words of each token, remembered for tokens seen before."""
+class TokenValues(dict):
+    """What ``value`` makes of each token's restored words, remembered for tokens seen before."""
 
-    def __init__(self, restorer: Restorer):
+    def __init__(self, restorer: Restorer, value: Callable[[Iterable[str]], Any]):
         super().__init__()
-        self.restorer = restorer
+        self.restorer, self.value = restorer, value
 
-    def __missing__(self, token: str) -> tuple[str, ...]:
+    def words(self, token: str) -> tuple[str, ...]:
+        """A token's possible plain words."""
         plain = token.strip(EDGE)
-        words = (plain,) if plain.isalpha() and not any(len(list(g)) > 2 for _, g in groupby(plain)) else ()
-        if not words and any(map(str.isalpha, token)):
-            # Symbols at the edge may be letters too: "$tupid" against "stupid!!".
-            core = token.rstrip(".,;:!?\"')]}>*%&#|").lstrip("\"'([{<*#.,;:")
-            words = tuple(dict.fromkeys(w for w in (self.restorer.restore(plain), self.restorer.restore(core)) if w))
+        if plain.isalpha() and not _TRIPLED.search(plain):
+            return (plain,)
+        if not any(map(str.isalpha, token)):
+            return ()
+        # Symbols at the edge may be letters too: "$tupid" against "stupid!!".
+        core = token.rstrip(".,;:!?\"')]}>*%&#|").lstrip("\"'([{<*#.,;:")
+        return tuple(dict.fromkeys(w for w in (self.restorer.restore(plain), self.restorer.restore(core)) if w))
+
+    def __missing__(self, token: str) -> Any:
+        value = self.value(self.words(token))
         if len(self) < CACHE_WORDS:
-            self[token] = words
-        return words
+            self[token] = value
+        return value
 
-    def of(self, text: bytes | None) -> set[str]:
-        """Distinct words of a text, in lower case and restored."""
+    def of(self, text: bytes | None) -> list[Any]:
+        """Values of a text's distinct tokens and of its words spelled with a space after each letter."""
         if not text:
-            return set()
+            return []
         text = text.decode("utf-8", "replace").lower()
         tokens = text.split()
-        found = {w for token in set(tokens) for w in self[token]}
-        if b"\1\1\1\1" in bytes([len(t) == 1 for t in tokens]):  # else no letters stand apart
+        found = list(map(self.__getitem__, set(tokens)))
+        if b"\1\1\1\1" in bytes(map((1).__eq__, map(len, tokens))):  # else no letters stand apart
             for spaced in _SPACED.finditer(text):
-                found.update(self.restorer.restore(spaced[0].replace(" ", ""), spaced=True).split())
+                found.append(self.value(self.restorer.restore(spaced[0].replace(" ", ""), spaced=True).split()))
         return found
 
 
@@ -137,16 +143,26 @@ def character_model(documents: DataFrame, size: int = MODEL_GRAMS) -> dict[int,
     return learn(documents.select("text", F.lit("all").alias("lang")), size, counts=True).get("all", {})
 
 
+def stems(known: Iterable[str]) -> frozenset[str]:
+    """First letters of features; a word that starts otherwise has none of them."""
+    return frozenset(f[: BEGINNINGS[0]] for f in known)
+
+
 def _document_counts(texts: DataFrame, restorer: Restorer, only: frozenset[str] | None = None) -> DataFrame:
     """``feature, n``: documents that hold each feature."""
+    starts = stems(only or ())
+
+    def wanted(words: Iterable[str]) -> tuple[str, ...]:
+        if only is None:
+            return tuple(f for w in words for f in features(w))
+        return tuple(f for w in words if w[: BEGINNINGS[0]] in starts for f in features(w) if f in only)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = Words(restorer), Counter()
+        found, counts = TokenValues(restorer, wanted), Counter()
         emit = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["feature", "n"])
         for _, own in slices(batches):
             for text in own:
-                found = {f for w in words.of(text) for f in features(w)}
-                counts.update(found if only is None else found & only)
+                counts.update(set().union(*found.of(text)))
             if len(counts) > CACHE_WORDS:
                 yield emit()
                 counts = Counter()
@@ -155,18 +171,20 @@ def _document_counts(texts: DataFrame, restorer: Restorer, only: frozenset[str]
     return texts.select("text").mapInArrow(run, "feature string, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
-def _evidence(texts: Iterable[bytes | None], words: Words, weights: dict[str, float], known: dict[str, float]) -> list[float]:
-    """Weight of the most telling word of each text; 0 without any."""
+def _evidence(texts: DataFrame, restorer: Restorer, weights: dict[str, float]) -> DataFrame:
+    """``doc_id, evidence``: weight of the most telling word of each text; 0 without any."""
+    starts = stems(weights)
 
-    def weight(word: str) -> float:
-        if word not in known:
-            value = max((weights.get(f, 0.0) for f in features(word)), default=0.0)
-            if len(known) >= CACHE_WORDS:
-                return value
-            known[word] = value
-        return known[word]
+    def weight(words: Iterable[str]) -> float:
+        return max((weights.get(f, 0.0) for w in words if w[: BEGINNINGS[0]] in starts for f in features(w)), default=0.0)
 
-    return [max(map(weight, words.of(t)), default=0.0) for t in texts]
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = TokenValues(restorer, weight)
+        for part, own in slices(batches):
+            found = [max(known.of(text), default=0.0) for text in own]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "evidence"])
+
+    return texts.mapInArrow(run, "doc_id bigint, evidence double")
 
 
 def _logistic(bins: list[tuple[float, float, float]]) -> tuple[float, float]:
@@ -210,16 +228,14 @@ def score(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         if weight > 0:
             weights[feature] = weight
 
-    def run(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-        words, seen = Words(restorer), {}
-        for part, own in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(column), pa.array(_evidence(own, words, weights, seen), pa.float64())], [column, "evidence"])
-
-    found = labelled.select("toxic", "text").mapInArrow(partial(run, column="toxic"), "toxic int, evidence double")
-    bins = found.groupBy(F.round(F.col("evidence") / BIN).alias("bin")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    found = stage(_evidence(texts, restorer, weights), "toxicity")
+    bins = (
+        found.join(F.broadcast(known), "doc_id")
+        .groupBy(F.round(F.col("evidence") / BIN).alias("bin"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    )
     slope, offset = _logistic([(r["bin"] * BIN, r["toxic"], r["clean"]) for r in bins.collect()])
-    scored = texts.mapInArrow(partial(run, column="doc_id"), "doc_id bigint, evidence double")
-    return scored.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score")).withColumn(
+    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 

@@ -27,11 +27,12 @@ def test_restored_spellings():
 
     codes, n = ngrams(b"stupid people write stupid words and silly letters " * 50)
     counts = dict(zip(codes.tolist(), n.tolist(), strict=True))
-    words = toxicity.Words(toxicity.Restorer(counts))
+    known = toxicity.TokenValues(toxicity.Restorer(counts), set)
+    words = lambda text: set().union(*known.of(text))
     for text in ("stupid!!", "$tup1d", "s.t.u.p.i.d", "stuuuupid", "s t u p i d", "5tup!d,"):
-        assert "stupid" in words.of(text.encode()), text
-    assert words.of(b"people write 825 2024") == {"people", "write"}
-    assert words.of(None) == words.of(b"") == set()
+        assert "stupid" in words(text.encode()), text
+    assert words(b"people write 825 2024") == {"people", "write"}
+    assert words(None) == words(b"") == set()
 
 
 def test_odd_rows(spark, documents):

@@ -5,11 +5,19 @@ files already processed; a run drains every stream once (available-now
 trigger) and then writes the seven tables.  Parts that depend on the clock
 (agent inactivity, open-issue SLA) are finished at write time with the run's
 ``as_of``, so a new clock is honoured without reprocessing old rows.
+
+Streams never open a file a second time.  Each run therefore notes the path,
+length and modification time of every source file; when a known file changed or
+went away, the streams start again from nothing in a new folder.  A run without
+any change writes no table, and a new clock alone rewrites only the tables that
+depend on it.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +32,8 @@ from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tab
 from courierlens.plans.surveys import CUSTOMER, MERCHANT, response_rows
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
-from courierlens.sources import read_source, read_sources, read_table, schema_of
+from courierlens.sources import read_source, read_sources, read_table, schema_of, table_exists
+from courierlens.sources.tables import source_path
 from courierlens.streaming.jobs import (
     run_agent_stream,
     run_ticket_stream,
@@ -34,6 +43,52 @@ from courierlens.streaming.jobs import (
 from courierlens.streaming.tables import ChangeLog, run_to_end, stream_source
 
 
+# Tables whose rows depend on the clock.
+CLOCKED_TABLES = ("agent_summary", "custom_issue")
+STREAMED_SOURCES = ("parcel_orders", "email", "wrapup", "customer_nps", "merchant_nps", "inbound_full", "issues")
+LOOKUP_SOURCES = ("zone_info", "category_wise_issue_escalations")
+_RUNS = "run INT, streams INT, finished BOOLEAN, files STRING, as_of STRING, target STRING"
+
+
+@dataclass(frozen=True)
+class Run:
+    """One refresh: its number, the folder number of its streams, its listing of source files, and its clock and target."""
+
+    number: int
+    streams: int
+    files: str
+    as_of: str
+    target: str
+
+    def note(self, spark: SparkSession, state_dir: str, finished: bool) -> None:
+        row = (self.number, self.streams, finished, self.files, self.as_of, self.target)
+        spark.createDataFrame([row], _RUNS).coalesce(1).write.mode("append").parquet(f"{state_dir}/runs")
+
+
+def _source_files(spark: SparkSession, root: str, names: tuple[str, ...], streamed: bool) -> DataFrame:
+    """Path, length and modification time of each file of the named sources; no file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([source_path(root, name) for name in names])
+    return found.select(F.lit(streamed).alias("streamed"), "path", "length", "modificationTime")
+
+
+def _begin_run(spark: SparkSession, root: str, target: str, state_dir: str, as_of: str) -> tuple[Run, tuple[str, ...]]:
+    """Note the source files as they are now; return the run and the tables that it has to write."""
+    files = f"{state_dir}/files/{uuid4().hex}"
+    _source_files(spark, root, STREAMED_SOURCES, True).unionByName(_source_files(spark, root, LOOKUP_SOURCES, False)).write.parquet(files)
+    number, streams, stale = 0, 0, REPORT_TABLES
+    if table_exists(spark, f"{state_dir}/runs"):
+        last = spark.read.schema(_RUNS).parquet(f"{state_dir}/runs").orderBy(F.desc("run"), F.desc("finished")).first()
+        now, before = spark.read.parquet(files), spark.read.parquet(last["files"])
+        gone = before.exceptAll(now)  # changed files too
+        number, streams = last["run"] + 1, last["streams"] + (not gone.where("streamed").isEmpty())
+        written = last["finished"] and last["target"] == target and all(table_exists(spark, f"{target}/{t}") for t in REPORT_TABLES)
+        if written and gone.isEmpty() and now.exceptAll(before).isEmpty():
+            stale = () if last["as_of"] == as_of else CLOCKED_TABLES
+    run = Run(number, streams, files, as_of, target)
+    run.note(spark, state_dir, finished=False)
+    return run, stale
+
+
 def _latest_snapshots(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     """Per received date, the snapshot with the highest id, kept in the state store; changed dates are logged."""
     schema = StructType([schema_of("parcel_orders")[c] for c in SNAPSHOT_COLUMNS])
@@ -55,15 +110,11 @@ def _appended(spark: SparkSession, stream: DataFrame, state_dir: str, name: str)
     return spark.read.parquet(out)
 
 
-def incremental_refresh(
-    spark: SparkSession, root: str, target: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, parallel: int = 4
-) -> DataFrame:
-    """Bring the seven reporting tables under ``target`` up to date and return the freshness report.
+def _drained_tables(spark: SparkSession, root: str, state_dir: str, as_of: str, parallel: int) -> dict[str, DataFrame]:
+    """Drain all streams once and return the seven tables as lazy frames over their stored state.
 
-    The seven streams are independent, so they are drained concurrently; each
-    returns a lazy frame over its stored state, finished and written afterwards.
+    The streams are independent, so they are drained concurrently.
     """
-    as_of = resolve_as_of(spark, as_of)
     responses = response_rows(stream_source(spark, root, "customer_nps"), CUSTOMER).unionByName(
         response_rows(stream_source(spark, root, "merchant_nps"), MERCHANT)
     )
@@ -88,15 +139,29 @@ def incremental_refresh(
         F.count_distinct("call_id").alias("call_received"),
     )
     issue_rows = state.pop("issue_rows")
-    tables = {
+    return {
         **state,
         "agent_summary": finish_agent_activity(per_agent, as_of),
         "custom_issue": enriched_issues(
             issue_rows, read_source(spark, root, "zone_info"), read_source(spark, root, "category_wise_issue_escalations"), as_of
         ),
     }
-    write_tables({name: tables[name] for name in REPORT_TABLES}, target)
-    written = {name: read_table(spark, f"{target.rstrip('/')}/{name}") for name in REPORT_TABLES}
+
+
+def incremental_refresh(
+    spark: SparkSession, root: str, target: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, parallel: int = 4
+) -> DataFrame:
+    """Bring the seven reporting tables under ``target`` up to date and return the freshness report.
+
+    Source files may be added or rewritten between runs; the tables always equal a full rebuild.
+    """
+    as_of, target = resolve_as_of(spark, as_of), target.rstrip("/")
+    run, stale = _begin_run(spark, root, target, state_dir, as_of)
+    if stale:
+        tables = _drained_tables(spark, root, f"{state_dir}/streams-{run.streams}", as_of, parallel)
+        write_tables({name: tables[name] for name in stale}, target)
+    run.note(spark, state_dir, finished=True)
+    written = {name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}
     return freshness_report({**read_sources(spark, root), **written})
 
 

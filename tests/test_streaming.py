@@ -115,6 +115,36 @@ def test_incremental_refresh_matches_full_rebuild(spark):
     assert pq.read_schema(f"{full_root}/email.parquet/part-00000.parquet").names
 
 
+def test_incremental_refresh_sees_rewritten_files_and_rests_without_news(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from courierlens.plans.refresh import REPORT_TABLES, refresh_all
+    from courierlens.sources import SOURCE_NAMES
+    from courierlens.streaming.refresh import incremental_refresh
+
+    root = split_sources(list(SOURCE_NAMES), parts=1)
+    calls_file = f"{root}/inbound_full.parquet/part-00000.parquet"
+    all_calls = pq.read_table(calls_file)
+    pq.write_table(all_calls.slice(0, all_calls.num_rows // 2), calls_file)
+    state, target, full_target = _state(), _state(), _state()
+    written = lambda: {t: os.stat(f"{target}/{t}/_SUCCESS").st_mtime_ns for t in REPORT_TABLES}
+    incremental_refresh(spark, root, target, state)
+    first = written()
+    incremental_refresh(spark, root, target, state)
+    assert written() == first
+    incremental_refresh(spark, root, target, state, "2024-07-03 12:00:00")
+    assert {t for t, at in written().items() if at != first[t]} == {"agent_summary", "custom_issue"}
+
+    pq.write_table(all_calls, calls_file)
+    incremental_refresh(spark, root, target, state)
+    refresh_all(spark, root, full_target)
+    for name in REPORT_TABLES:
+        got, want = (spark.read.parquet(f"{folder}/{name}") for folder in (target, full_target))
+        assert not diff(spark_rows(got), spark_rows(want)), name
+
+
 def test_reason_stream_restart_emits_each_row_once(spark):
     import os
     import shutil

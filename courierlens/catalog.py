@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlens.plans import calls, contacts, issues, models, network, orders, quality, refresh, surveys, tickets
+from courierlens.plans import calls, contacts, issues, models, network, orders, quality, refresh, service, surveys, tickets
 from courierlens.streaming import jobs, refresh as incremental
 
 
@@ -111,4 +111,10 @@ REPORTS: dict[str, Report] = {
     "issue_status_history": Report(issues.build_issue_status_history, issues.ISSUE_STATUS_HISTORY_SQL),
     "agent_login_call_gaps": Report(calls.build_agent_login_call_gaps, calls.AGENT_LOGIN_CALL_GAPS_SQL),
     "first_contact_resolution": Report(tickets.build_first_contact_resolution, tickets.FIRST_CONTACT_RESOLUTION_SQL),
+    "hub_issue_rate": Report(service.build_hub_issue_rate, service.HUB_ISSUE_RATE_SQL),
+    "issue_backlog_trend": Report(service.build_issue_backlog_trend, service.ISSUE_BACKLOG_TREND_SQL),
+    "contact_journeys": Report(service.build_contact_journeys, service.CONTACT_JOURNEYS_SQL),
+    "daily_service_summary": Report(service.build_daily_service_summary, service.DAILY_SERVICE_SUMMARY_SQL),
+    "freshness_report_full": Report(refresh.build_full_freshness_report, refresh.FULL_FRESHNESS_REPORT_SQL, ordered=True),
+    "refresh_reconciliation": Report(refresh.build_refresh_reconciliation),
 }

@@ -88,7 +88,8 @@ ENRICHED_ISSUE_COLUMNS = (
 )
 
 
-def _issue_projection(issues: DataFrame, as_of: str | None, rules: IssueRules) -> DataFrame:
+def issue_projection(issues: DataFrame, as_of: str | None, rules: IssueRules = ISSUE_RULES) -> DataFrame:
+    """Issue rows of the groups that count, with status, SLA and responsible hub, before any lookup."""
     clock = as_of_literal(as_of)
     cols = []
     for name in ISSUE_COLUMNS:
@@ -129,7 +130,7 @@ def enriched_issues(
     current state of each issue), which saves that step.  Label and key
     comparisons ignore case.
     """
-    base = _issue_projection(issues, as_of, rules)
+    base = issue_projection(issues, as_of, rules)
     base = base if unique else base.distinct()
     zones = zone_info.select(
         F.lower("hub_name").alias("_hub_key"),

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlens.operators import table_freshness, union_all
-from courierlens.plans.calls import AGENT_ACTIVITY_SQL, agent_activity
-from courierlens.plans.issues import ENRICHED_ISSUES_SQL, enriched_issues
+from courierlens.operators.audit import compare_keys
+from courierlens.plans.calls import AGENT_ACTIVITY_SQL, agent_activity, counted_call
+from courierlens.plans.issues import ENRICHED_ISSUES_SQL, enriched_issues, issue_projection
 from courierlens.plans.orders import LATEST_ORDER_SNAPSHOT_SQL, latest_order_snapshot
 from courierlens.plans.surveys import (
     CSAT_REASONS_SQL,
     NPS_REASONS_SQL,
+    CUSTOMER,
+    MERCHANT,
     SURVEY_RESPONSES_SQL,
+    csat_reason_rows,
     csat_reasons,
+    nps_reason_rows,
     nps_reasons,
     survey_responses,
 )
@@ -55,6 +60,12 @@ FRESHNESS_ROWS = (
     ("custom_orders", "custom_orders", "record_created_at"),
     ("orders", "parcel_orders", "record_created_at"),
 )
+# The same with the follow-ups on social pages and the key-account issues.
+FULL_FRESHNESS_ROWS = (
+    *FRESHNESS_ROWS,
+    ("page_and_group_followup", "page_and_group_followup", "dealing_at"),
+    ("kam_issue", "kam_issue", "time_stamp"),
+)
 FRESHNESS_SOURCES = tuple(sorted({t for _, t, _ in FRESHNESS_ROWS if t not in REPORT_TABLES}))
 
 
@@ -73,25 +84,61 @@ def report_tables(sources: dict[str, DataFrame], as_of: str | None = DEFAULT_AS_
     }
 
 
-def freshness_report(tables: dict[str, DataFrame]) -> DataFrame:
+def freshness_report(tables: dict[str, DataFrame], audited: tuple = FRESHNESS_ROWS) -> DataFrame:
     """First time, last time and row count of each table, stalest first (empty tables first of all).
 
     Each table is one global aggregate of a single column, so each scan reads
     one column and ships one partial row per task.
     """
-    rows = [table_freshness(tables[table], name, col) for name, table, col in FRESHNESS_ROWS]
+    rows = [table_freshness(tables[table], name, col) for name, table, col in audited]
     return union_all(rows).orderBy(F.col("last_update_at").asc_nulls_first(), F.col("table_name"))
 
 
 def build_freshness_report(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """Freshness of the sources and of the stored reporting tables, however old those are.
+    """Freshness of the sources and of the stored reporting tables, however old those are."""
+    return freshness_report({**read_sources(spark, root), **stored_tables(spark, root, as_of)})
+
+
+def build_full_freshness_report(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+    """The freshness report with the social-page follow-ups and key-account issues as well."""
+    more = read_sources(spark, root, ("page_and_group_followup", "kam_issue"))
+    return freshness_report({**read_sources(spark, root), **more, **stored_tables(spark, root, as_of)}, FULL_FRESHNESS_ROWS)
+
+
+def stored_tables(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The reporting tables as the last refresh left them; a table that none has stored yet is built first."""
+    target = tables_dir(spark, root)
+    absent = [name for name in REPORT_TABLES if not table_exists(spark, f"{target}/{name}")]
+    if absent:
+        built = report_tables(read_sources(spark, root), resolve_as_of(spark, as_of))
+        write_tables({name: built[name] for name in absent}, target)
+    return {name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}
+
+
+def refresh_reconciliation(sources: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """Per reporting table, whether it covers exactly the source records it should, by their keys."""
+
+    def both(rows) -> DataFrame:
+        return rows(sources["customer_nps"], CUSTOMER).unionByName(rows(sources["merchant_nps"], MERCHANT))
+
+    responses = union_all([
+        sources[table].select(F.lit(a["report_for"]).alias("report_for"), F.col(a["id"]).alias("campaign_answer_id"))
+        for table, a in (("customer_nps", CUSTOMER), ("merchant_nps", MERCHANT))
+    ])
+    expected = {
+        "custom_orders": (sources["parcel_orders"], ["lm_received_date"]),
+        "custom_email": (sources["email"], ["ticket_id"]),
+        "csat_response_temp": (both(csat_reason_rows), ["report_for", "campaign_id"]),
+        "nps_response_temp": (both(nps_reason_rows), ["report_for", "campaign_id"]),
+        "nps_temp": (responses, ["report_for", "campaign_answer_id"]),
+        "agent_summary": (sources["inbound_full"].where(counted_call()), ["agent_id", "agent_name"]),
+        "custom_issue": (issue_projection(sources["issues"], None), ["issue_id"]),
+    }
+    return union_all([compare_keys(rows, stored[name], keys, name) for name, (rows, keys) in expected.items()])
 
-    A table that no refresh has stored yet is built first.
-    """
-    sources, target = read_sources(spark, root), tables_dir(spark, root)
-    built = report_tables(sources, resolve_as_of(spark, as_of))
-    write_tables({name: df for name, df in built.items() if not table_exists(spark, f"{target}/{name}")}, target)
-    return freshness_report({**sources, **{name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}})
+
+def build_refresh_reconciliation(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
+    return refresh_reconciliation(read_sources(spark, root), stored_tables(spark, root, as_of))
 
 
 def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
@@ -127,9 +174,9 @@ def build_refresh_all(spark: SparkSession, root: str, as_of: str | None = DEFAUL
     return refresh_all(spark, root, tables_dir(spark, root), as_of)
 
 
-def _sql_freshness(derived: dict[str, str]) -> str:
+def _sql_freshness(derived: dict[str, str], audited: tuple) -> str:
     parts = []
-    for name, table, col in FRESHNESS_ROWS:
+    for name, table, col in audited:
         src = f"({derived[table]})" if table in derived else table
         parts.append(
             f"SELECT '{name}' AS table_name, min({col}) AS data_started_from, max({col}) AS last_update_at, "
@@ -139,14 +186,14 @@ def _sql_freshness(derived: dict[str, str]) -> str:
     return f"SELECT * FROM ({stacked}) report ORDER BY last_update_at ASC NULLS FIRST, table_name"
 
 
-FRESHNESS_REPORT_SQL = _sql_freshness(
-    {
-        "custom_orders": LATEST_ORDER_SNAPSHOT_SQL,
-        "custom_email": CLASSIFIED_TICKETS_SQL,
-        "csat_response_temp": CSAT_REASONS_SQL,
-        "nps_response_temp": NPS_REASONS_SQL,
-        "nps_temp": SURVEY_RESPONSES_SQL,
-        "agent_summary": AGENT_ACTIVITY_SQL,
-        "custom_issue": ENRICHED_ISSUES_SQL,
-    }
-)
+_STORED_SQL = {
+    "custom_orders": LATEST_ORDER_SNAPSHOT_SQL,
+    "custom_email": CLASSIFIED_TICKETS_SQL,
+    "csat_response_temp": CSAT_REASONS_SQL,
+    "nps_response_temp": NPS_REASONS_SQL,
+    "nps_temp": SURVEY_RESPONSES_SQL,
+    "agent_summary": AGENT_ACTIVITY_SQL,
+    "custom_issue": ENRICHED_ISSUES_SQL,
+}
+FRESHNESS_REPORT_SQL = _sql_freshness(_STORED_SQL, FRESHNESS_ROWS)
+FULL_FRESHNESS_REPORT_SQL = _sql_freshness(_STORED_SQL, FULL_FRESHNESS_ROWS)

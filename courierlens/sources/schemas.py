@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the source tables: twelve that every refresh reads or audits, three that single reports read.
 
 Every column is nullable.  Timestamps carry no time zone (``timestamp_ntz``) and
 money is ``decimal(18,2)``.  Column order is the source order; several reports
@@ -108,6 +108,16 @@ _DDL = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(_DDL)
 
+_REPORT_DDL = {
+    "hub_deliveries": "tally_id bigint, delivery_date date, hub_name string, delivered_parcels bigint",
+    "page_and_group_followup": (
+        "followup_id bigint, dealing_at timestamp_ntz, page_or_group string, agent_id string, outcome string, post_text string"
+    ),
+    "kam_issue": (
+        "kam_issue_id bigint, time_stamp timestamp_ntz, shop_id bigint, kam_name string, topic string, status string, details string"
+    ),
+}
+
 
 def _schema(ddl: str) -> StructType:
     fields = []
@@ -117,7 +127,7 @@ def _schema(ddl: str) -> StructType:
     return StructType(fields)
 
 
-SOURCE_SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items()}
+SOURCE_SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in (_DDL | _REPORT_DDL).items()}
 
 
 def schema_of(name: str) -> StructType:

@@ -263,9 +263,9 @@ def topic_texts(email: DataFrame, customer_nps: DataFrame, merchant_nps: DataFra
     )
 
     def remarks(df: DataFrame, source: str, id_col: str, remark_cols: list[str]) -> DataFrame:
-        return df.dropDuplicates([id_col]).select(
+        return df.select(
             F.lit(source).alias("source"), F.col(id_col).cast("string").alias("doc_id"), F.concat_ws(" ", *remark_cols).alias("text")
-        )
+        ).distinct()  # a resubmitted response keeps each of its texts
 
     texts = union_all(
         [
@@ -284,14 +284,14 @@ def ticket_topic_clusters(texts: DataFrame, k: int = 12, num_features: int = 1 <
 
     Output: source, doc_id, topic, and the topic's most frequent words.
     """
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="_raw_tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True, minTokenLength=2)
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="_raw_tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True)
     stop_words = StopWordsRemover(inputCol="_raw_tokens", outputCol="_tokens", stopWords=StopWordsRemover.loadDefaultStopWords("english"))
     pipeline = Pipeline(
         stages=[
             tokenizer,
             stop_words,
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
+            IDF(inputCol="_tf", outputCol="_tfidf"),
             Normalizer(inputCol="_tfidf", outputCol="_unit"),
             KMeans(featuresCol="_unit", predictionCol="topic", k=k, seed=seed, maxIter=30),
         ]

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -40,7 +40,7 @@ from courierlens.plans.surveys import (
 from courierlens.plans.tickets import classified_tickets
 from courierlens.rules import AGENT_RULES, DEFAULT_AS_OF, ISSUE_RULES, WRAPUP_RULES
 from courierlens.session import tables_dir
-from courierlens.sources import read_table, replace_table, schema_of
+from courierlens.sources import read_table, replace_table, schema_of, table_exists
 from courierlens.streaming.tables import AppendLog, ChangeLog, run_to_end, stream_source
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -83,24 +83,36 @@ def build_stream_issue_state(spark: SparkSession, root: str) -> DataFrame:
     return stream_issue_state(spark, root, f"{tables_dir(spark, root)}/_stream-issue-state")
 
 
+def _breach_at() -> Column:
+    return F.col("issue_created_at") + F.expr(f"INTERVAL {ISSUE_RULES.sla_hours} HOURS")
+
+
 def sla_alerts(state: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """One alert per issue open for 48 hours as of ``as_of``, or ever resolved 48 or more hours late."""
     clock = as_of_literal(as_of)
-    breach_at = F.col("issue_created_at") + F.expr(f"INTERVAL {ISSUE_RULES.sla_hours} HOURS")
-    open_too_long = F.col("resolution_date").isNull() & (clock >= breach_at)
+    open_too_long = F.col("resolution_date").isNull() & (clock >= _breach_at())
     return state.where(open_too_long | F.col("resolved_late")).select(
-        "issue_id", "issue_created_at", breach_at.alias("breach_at"), "resolved_late"
+        "issue_id", "issue_created_at", _breach_at().alias("breach_at"), "resolved_late"
     )
 
 
 def stream_sla_breach_alerts(
     spark: SparkSession, root: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge the issue stream, then write the alert table once (one row per issue) and return it."""
-    log = run_issue_stream(spark, root, state_dir, max_files_per_trigger)
+    """Merge the issue stream, append an alert for each issue that has none yet, and return all alerts.
+
+    An alert is written once and never changed; the result joins it to the
+    issue's present state, so a resolution that arrives later shows.
+    """
+    state = run_issue_stream(spark, root, state_dir, max_files_per_trigger).read(spark)
     path = f"{state_dir}/alerts"
-    replace_table(sla_alerts(log.read(spark), as_of), path)
-    return read_table(spark, path)
+    due = sla_alerts(state, as_of)
+    if table_exists(spark, path):
+        due = due.join(read_table(spark, path), "issue_id", "left_anti")
+    due.write.mode("append").parquet(path)
+    return state.join(read_table(spark, path).select("issue_id"), "issue_id", "left_semi").select(
+        "issue_id", "issue_created_at", _breach_at().alias("breach_at"), "resolved_late"
+    )
 
 
 def build_stream_sla_breach_alerts(spark: SparkSession, root: str) -> DataFrame:

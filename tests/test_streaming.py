@@ -27,6 +27,13 @@ def test_issue_state_and_alerts(spark):
     alerts = jobs.stream_sla_breach_alerts(spark, root, state)
     ids = [r["issue_id"] for r in alerts.collect()]
     assert len(ids) == len(set(ids)) and ids
+    # A later clock adds alerts and leaves the written ones alone.
+    state, written = _state(), lambda: {(r["issue_id"], r["file"]) for r in spark.read.parquet(f"{state}/alerts").selectExpr("issue_id", "input_file_name() AS file").collect()}
+    jobs.stream_sla_breach_alerts(spark, root, state, "2023-07-01 12:00:00")
+    early = written()
+    later = jobs.stream_sla_breach_alerts(spark, root, state)
+    assert early < written() and len(written()) == len(ids)
+    assert not diff(spark_rows(later), spark_rows(alerts))
 
 
 def test_reason_streams(spark):

@@ -26,6 +26,7 @@ from courierlens.plans.surveys import (
 )
 from courierlens.plans.tickets import CLASSIFIED_TICKETS_SQL, classified_tickets, first_email_wrapup
 from courierlens.plans.common import resolve_as_of
+from courierlens.plans.quality import source_schema_check
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
 from courierlens.sources import read_sources, read_table, replace_table, table_exists
@@ -149,7 +150,9 @@ def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None =
     leaves the same result; nothing from an earlier run survives.  The report
     reads the written tables back, so it audits what was stored.  One clock
     serves every table: ``as_of=None`` reads the session clock once, up front.
+    A source that differs from its declared schema stops the run before any table is written.
     """
+    source_schema_check(spark, root)
     as_of = resolve_as_of(spark, as_of)
     sources = read_sources(spark, root)
     write_tables(report_tables(sources, as_of), target)

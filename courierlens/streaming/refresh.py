@@ -28,6 +28,7 @@ from courierlens.plans.calls import finish_agent_activity
 from courierlens.plans.issues import enriched_issues
 from courierlens.plans.orders import SNAPSHOT_COLUMNS
 from courierlens.plans.common import resolve_as_of
+from courierlens.plans.quality import source_schema_check
 from courierlens.plans.refresh import REPORT_TABLES, freshness_report, write_tables
 from courierlens.plans.surveys import CUSTOMER, MERCHANT, response_rows
 from courierlens.rules import DEFAULT_AS_OF
@@ -154,7 +155,9 @@ def incremental_refresh(
     """Bring the seven reporting tables under ``target`` up to date and return the freshness report.
 
     Source files may be added or rewritten between runs; the tables always equal a full rebuild.
+    A source that differs from its declared schema stops the run before any file is processed.
     """
+    source_schema_check(spark, root)
     as_of, target = resolve_as_of(spark, as_of), target.rstrip("/")
     run, stale = _begin_run(spark, root, target, state_dir, as_of)
     if stale:

@@ -245,14 +245,18 @@ def pack(sized: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE) -> DataFrame:
-    """Tokenise and pack ``documents(doc_id, text)``: one row per piece with its place.
+    """Tokenise and pack ``documents(doc_id, text)``: one row per piece with its place and its token ``ids``.
 
+    The ids of a sequence's pieces, in order of ``offset``, are the sequence.
     ``vocabulary`` defaults to the 50k byte-level vocabulary in the folder named by TOKENIZER_DIR.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack(stage(pieces(documents, vocabulary, capacity), "pieces"), capacity)
+    # Documents may share a doc_id or have none, so pieces are placed under a key of their own.
+    cut = stage(pieces(documents, vocabulary, capacity, with_ids=True).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    placed = pack(cut.withColumn("doc_id", F.col("key")), capacity).select(F.col("doc_id").alias("key"), "sequence_id", "offset")
+    return cut.join(placed, "key").select(*KEYS, "sequence_id", "offset", "ids")
 
 
 def build_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The ``documents`` table packed into sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    """The ``documents`` table packed into sequences of 2048 tokens: the place and checksum of every piece."""
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet")).drop("ids")

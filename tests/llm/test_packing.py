@@ -68,5 +68,19 @@ def test_crossover_keeps_every_document():
     assert sorted(i for b in child for i in b) == list(range(60)) and all(sum(sizes[i] for i in b) <= 100 for b in child)
 
 
+def test_sequences_hold_the_documents_tokens(documents):
+    reference = tokenizer()
+    # Made-up documents: repeated and missing ids, and one that is longer than a sequence.
+    rows = [(1, "one text"), (1, "another text"), (1, "one text"), (None, "no id"), (None, "none either"), (2, "long " * 5000)]
+    placed = packing.pack_documents(documents(rows)).collect()
+    sequences = defaultdict(list)
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id]) and r.length == len(r.ids)
+        sequences[r.sequence_id] += r.ids
+    whole = [(r.doc_id, r.ids) for r in placed if r.doc_id != 2] + [(2, sum((r.ids for r in sorted(placed, key=lambda r: r.piece) if r.doc_id == 2), []))]
+    expected = [(i, reference.encode(t, add_special_tokens=False).ids + [0]) for i, t in rows]
+    assert sorted(whole, key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(documents):
     assert packing.pack_documents(documents([])).collect() == []

@@ -43,8 +43,14 @@ BEGINNINGS = (3, 4, 5, 6, 7, 8)
 SUPPORT, CAUTION = 3, 2.0
 BIN = 0.25
 
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
-_TRIPLED = re.compile(r"(.)\1\1")
+_LETTER = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
+_SPACED = re.compile(rf"(?<!\S)(?:{_LETTER}\s+){{2,}}{_LETTER}(?!\S)")
+_DOUBLED = re.compile(r"(.)\1")
+
+
+def readings(token: str) -> tuple[str, ...]:
+    """A token without the symbols around it, and with those that may be letters: "$tupid" against "stupid!!"."""
+    return tuple(dict.fromkeys((token.strip(EDGE), token.rstrip(".,;:!?\"')]}>*%&#|").lstrip("\"'([{<*#.,;:"))))
 
 
 class Restorer:
@@ -105,14 +111,14 @@ class TokenValues(dict):
 
     def words(self, token: str) -> tuple[str, ...]:
         """A token's possible plain words."""
-        plain = token.strip(EDGE)
-        if plain.isalpha() and not _TRIPLED.search(plain):
+        plain, *more = found = readings(token)
+        if plain.isalpha() and not more and not _DOUBLED.search(plain):
             return (plain,)
         if not any(map(str.isalpha, token)):
             return ()
-        # Symbols at the edge may be letters too: "$tupid" against "stupid!!".
-        core = token.rstrip(".,;:!?\"')]}>*%&#|").lstrip("\"'([{<*#.,;:")
-        return tuple(dict.fromkeys(w for w in (self.restorer.restore(plain), self.restorer.restore(core)) if w))
+        # Doubled letters may be right as they are.
+        kept = [plain] if plain.isalpha() else []
+        return tuple(dict.fromkeys(w for w in (*kept, *map(self.restorer.restore, found)) if w))
 
     def __missing__(self, token: str) -> Any:
         value = self.value(self.words(token))
@@ -121,15 +127,17 @@ class TokenValues(dict):
         return value
 
     def of(self, text: bytes | None) -> list[Any]:
-        """Values of a text's distinct tokens and of its words spelled with a space after each letter."""
+        """Values of a text's distinct tokens and of its words spelled with white space after each letter."""
         if not text:
             return []
         text = text.decode("utf-8", "replace").lower()
         tokens = text.split()
         found = list(map(self.__getitem__, set(tokens)))
-        if b"\1\1\1\1" in bytes(map((1).__eq__, map(len, tokens))):  # else no letters stand apart
+        if b"\1\1\1" in bytes(map((1).__eq__, map(len, tokens))):  # else no letters stand apart
             for spaced in _SPACED.finditer(text):
-                found.append(self.value(self.restorer.restore(spaced[0].replace(" ", ""), spaced=True).split()))
+                letters = "".join(spaced[0].split())
+                # All symbols may be letters, also those at the end: "i d ! o t" against "i d i o t !".
+                found += [self.value(self.restorer.restore(x, spaced=True).split()) for x in dict.fromkeys((letters, *readings(letters))) if x]
         return found
 
 

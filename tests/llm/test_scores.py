@@ -31,6 +31,9 @@ def test_restored_spellings():
     words = lambda text: set().union(*known.of(text))
     for text in ("stupid!!", "$tup1d", "s.t.u.p.i.d", "stuuuupid", "s t u p i d", "5tup!d,"):
         assert "stupid" in words(text.encode()), text
+    for text in ("$ t u p i d", "s  t\nu p\ti d", "s t u p ! d", "s t u p i d !", "sstupid", "$tupid"):
+        assert "stupid" in words(text.encode()), text
+    assert "and" in words(b"so a n d so") and "letters" in words(b"letters")
     assert words(b"people write 825 2024") == {"people", "write"}
     assert words(None) == words(b"") == set()
 

@@ -55,12 +55,10 @@ def ranked(text: bytes | None, size: int) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
-def learn(documents: DataFrame, size: int = PROFILE_SIZE, counts: bool = False) -> dict[str, list[int]] | dict[str, dict[int, int]]:
-    """Profile of each language from all rows of ``documents(text, lang)`` that name one.
+def gram_counts(documents: DataFrame) -> DataFrame:
+    """``lang, gram, n``: how often each n-gram occurs in all rows of ``documents(text, lang)`` that name a language.
 
     Every whole text is counted; tasks add up their own counts before the shuffle.
-    Only ``size`` n-grams a language reach the driver.  ``counts`` asks for a
-    dictionary of n-gram counts instead of a ranked list.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,21 +88,28 @@ def learn(documents: DataFrame, size: int = PROFILE_SIZE, counts: bool = False)
                 held = {}
         yield from rows()
 
-    counted = (
+    return (
         documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
         .select("text", F.col("lang").cast("string").alias("lang"))
         .mapInArrow(count, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
+
+
+def learn(documents: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
+    """Profile of each language from all rows of ``documents(text, lang)`` that name one.
+
+    Only ``size`` n-grams a language reach the driver.
+    """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    rows = counted.select("lang", "gram", "n", place.alias("place")).where(F.col("place") <= size).limit(MAX_LANGUAGES * size + 1).collect()
+    rows = gram_counts(documents).select("lang", "gram", place.alias("place")).where(F.col("place") <= size).limit(MAX_LANGUAGES * size + 1).collect()
     if len(rows) > MAX_LANGUAGES * size:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; is this the language column?")
     profiles: dict[str, list[int]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["place"])):
         profiles.setdefault(row["lang"], []).append(row["gram"])
-    return {lang: {r["gram"]: r["n"] for r in rows if r["lang"] == lang} for lang in profiles} if counts else profiles
+    return profiles
 
 
 def identify(documents: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE, carry: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlens.llm.language import learn
+from courierlens.llm.language import gram_counts
 from courierlens.llm.shared import CACHE_WORDS, fold, slices, stage
 
 # Letters that a character is used for.
@@ -34,8 +34,7 @@ SEPARATORS = ".-_*~'"
 SWAP, DROP, REPEAT, SPACE = 1.0, 0.5, 0.7, 2.0
 EDGE = ".,;:!?\"'()[]{}<>*%&#$|~-_+=/\\@€"
 
-# Size of the character model, labelled documents that are learned from, and features kept.
-MODEL_GRAMS = 60_000
+# Labelled documents that are learned from, and features kept.
 MAX_LABELLED = 400_000
 MAX_FEATURES = 200_000
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
@@ -53,12 +52,23 @@ def readings(token: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys((token.strip(EDGE), token.rstrip(".,;:!?\"')]}>*%&#|").lstrip("\"'([{<*#.,;:"))))
 
 
+class Asked(set):
+    """Stands in for n-gram counts and notes which n-grams a decoder asks for; that does not depend on the counts."""
+
+    def get(self, gram: int, default: int) -> int:
+        self.add(gram)
+        return default
+
+
 class Restorer:
-    """Viterbi decoder of obfuscated tokens under a character model given as n-gram counts."""
+    """Viterbi decoder of obfuscated tokens under a character model given as n-gram counts.
+
+    ``total`` is the number of letters counted, if ``grams`` does not hold all of them.
+    """
 
-    def __init__(self, grams: dict[int, int]):
+    def __init__(self, grams: dict[int, int] | Asked, total: int = 0):
         self.grams = grams
-        self.total = sum(n for code, n in grams.items() if code < 1 << 21) or 1
+        self.total = total or sum(n for code, n in grams.items() if code < 1 << 21) or 1
 
     def cost(self, before: int, last: int, letter: int) -> float:
         """Cost of ``letter`` after two others (0: a word's edge), backing off to shorter contexts."""
@@ -146,9 +156,24 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
 
 
-def character_model(documents: DataFrame, size: int = MODEL_GRAMS) -> dict[int, int]:
-    """Counts of the corpus' most frequent letter n-grams, over all texts."""
-    return learn(documents.select("text", F.lit("all").alias("lang")), size, counts=True).get("all", {})
+def character_model(documents: DataFrame) -> Restorer:
+    """Decoder for the texts of ``documents``, with the whole corpus' count of every letter n-gram that their tokens ask for."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = Asked()
+        tokens = TokenValues(Restorer(asked, total=1), tuple)
+        for _, own in slices(batches):
+            for text in own:
+                tokens.of(text)
+            if len(asked) > CACHE_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array(list(asked), pa.int64())], ["gram"])
+                asked.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(list(asked), pa.int64())], ["gram"])
+
+    counts = stage(gram_counts(documents.select("text", F.lit("all").alias("lang"))).select("gram", "n"), "character-model")
+    letters = counts.where(F.col("gram") < 1 << 21).agg(F.sum("n")).first()[0]
+    found = counts.join(documents.select("text").mapInArrow(run, "gram bigint").distinct(), "gram").select("gram", "n").toArrow()
+    return Restorer(dict(zip(found["gram"].to_pylist(), found["n"].to_pylist(), strict=True)), letters or 1)
 
 
 def stems(known: Iterable[str]) -> frozenset[str]:
@@ -219,7 +244,7 @@ def score(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     the score of a text without evidence.  Repeated rows each give a row.
     """
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    restorer = Restorer(character_model(texts))
+    restorer = character_model(texts)
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled).dropDuplicates(["doc_id"])
     labelled = texts.join(F.broadcast(known), "doc_id")  # bounded by max_labelled

@@ -38,6 +38,15 @@ def test_restored_spellings():
     assert words(None) == words(b"") == set()
 
 
+def test_rare_letters_are_known_beside_many_frequent_ones(documents):
+    # Made-up corpus: frequent random syllables of a large script, and a word that occurs once beside its obfuscated spelling.
+    rng = random.Random(3)
+    syllables = "".join(chr(rng.randrange(0xAC00, 0xD7A0)) for _ in range(70_000))
+    restorer = toxicity.character_model(documents([(1, syllables), (2, syllables), (3, "жаба"), (4, "ж.а.б.а")]))
+    gram = (ord("ж") << 21 | ord("а")) << 21 | ord("б")
+    assert restorer.grams[gram] == 1 and restorer.total > 140_000
+
+
 def test_odd_rows(spark, documents):
     labels = spark.createDataFrame([(1, 1, 1), (2, 0, 0), (2, 0, 0), (3, None, None), (None, 1, 1), (4, 7, 7)], "doc_id bigint, quality int, toxic int")
     rows = documents([(1, "some words"), (2, "WORDS!! $$"), (3, None), (4, ""), (4, "a" * 300_000), (None, "x")])

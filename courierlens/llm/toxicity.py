@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from math import log, sqrt
+from math import log
 from typing import Any
 
 import numpy as np
@@ -34,9 +34,8 @@ SEPARATORS = ".-_*~'"
 SWAP, DROP, REPEAT, SPACE = 1.0, 0.5, 0.7, 2.0
 EDGE = ".,;:!?\"'()[]{}<>*%&#$|~-_+=/\\@€"
 
-# Labelled documents that are learned from, and features kept.
+# Labelled documents that are learned from.
 MAX_LABELLED = 400_000
-MAX_FEATURES = 200_000
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 # Toxic documents that a feature must occur in, and standard errors taken off its weight.
 SUPPORT, CAUTION = 3, 2.0
@@ -181,14 +180,11 @@ def stems(known: Iterable[str]) -> frozenset[str]:
     return frozenset(f[: BEGINNINGS[0]] for f in known)
 
 
-def _document_counts(texts: DataFrame, restorer: Restorer, only: frozenset[str] | None = None) -> DataFrame:
+def _document_counts(texts: DataFrame, restorer: Restorer) -> DataFrame:
     """``feature, n``: documents that hold each feature."""
-    starts = stems(only or ())
 
     def wanted(words: Iterable[str]) -> tuple[str, ...]:
-        if only is None:
-            return tuple(f for w in words for f in features(w))
-        return tuple(f for w in words if w[: BEGINNINGS[0]] in starts for f in features(w) if f in only)
+        return tuple(f for w in words for f in features(w))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, counts = TokenValues(restorer, wanted), Counter()
@@ -204,6 +200,15 @@ def _document_counts(texts: DataFrame, restorer: Restorer, only: frozenset[str]
     return texts.select("text").mapInArrow(run, "feature string, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
+def feature_weights(toxic: DataFrame, clean: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
+    """Weight of every feature that speaks for a toxic document, from the ``feature, n`` counts of both kinds of documents."""
+    n, m = F.col("n") + 0.5, F.coalesce("m", F.lit(0)) + 0.5
+    weight = F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m)
+    both = toxic.where(F.col("n") >= SUPPORT).join(clean.withColumnRenamed("n", "m"), "feature", "left")
+    found = both.select("feature", weight.alias("weight")).where("weight > 0").toArrow()
+    return dict(zip(found["feature"].to_pylist(), found["weight"].to_pylist(), strict=True))
+
+
 def _evidence(texts: DataFrame, restorer: Restorer, weights: dict[str, float]) -> DataFrame:
     """``doc_id, evidence``: weight of the most telling word of each text; 0 without any."""
     starts = stems(weights)
@@ -251,16 +256,8 @@ def score(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
-    often = _document_counts(labelled.where("toxic = 1"), restorer).where(F.col("n") >= SUPPORT).orderBy(F.desc("n"), "feature").limit(MAX_FEATURES)
-    in_toxic = {r["feature"]: r["n"] for r in often.collect()}
-    in_clean = {r["feature"]: r["n"] for r in _document_counts(labelled.where("toxic = 0"), restorer, frozenset(in_toxic)).collect()}
-    weights = {}
-    for feature, n in in_toxic.items():
-        m = in_clean.get(feature, 0)
-        weight = log((n + 0.5) / (toxic + 1)) - log((m + 0.5) / (clean + 1)) - CAUTION * sqrt(1 / (n + 0.5) + 1 / (m + 0.5))
-        if weight > 0:
-            weights[feature] = weight
-
+    counts = [_document_counts(labelled.where(F.col("toxic") == kind), restorer) for kind in (1, 0)]
+    weights = feature_weights(*counts, toxic, clean)
     found = stage(_evidence(texts, restorer, weights), "toxicity")
     bins = (
         found.join(F.broadcast(known), "doc_id")

@@ -47,6 +47,14 @@ def test_rare_letters_are_known_beside_many_frequent_ones(documents):
     assert restorer.grams[gram] == 1 and restorer.total > 140_000
 
 
+def test_rare_telling_words_count_beside_many_usual_ones(spark):
+    # Made-up counts: 250,000 words that are as frequent in clean documents, and one rarer word that is not.
+    usual = spark.range(250_000).selectExpr("CONCAT('w', id) AS feature", "500L AS n")
+    telling = spark.createDataFrame([("stupid", 40)], "feature string, n bigint")
+    found = toxicity.feature_weights(usual.union(telling), usual, 1000, 1000)
+    assert list(found) == ["stupid"]
+
+
 def test_odd_rows(spark, documents):
     labels = spark.createDataFrame([(1, 1, 1), (2, 0, 0), (2, 0, 0), (3, None, None), (None, 1, 1), (4, 7, 7)], "doc_id bigint, quality int, toxic int")
     rows = documents([(1, "some words"), (2, "WORDS!! $$"), (3, None), (4, ""), (4, "a" * 300_000), (None, "x")])

@@ -6,7 +6,7 @@ one of them is enough to find every candidate: the one that is rarest in the
 documents.  A candidate must then fit its place in the text (length and position)
 and is compared word by word.
 
-The documents are read once.  A fixed-size bitmap of the benchmark's shingles
+The documents are read once.  A bitmap of the benchmark's shingles
 picks the stretches of text in which each shingle may be one of the benchmark's;
 only those stretches leave the scan, so the join's size follows the overlap, not
 the corpus.
@@ -25,7 +25,6 @@ from courierlens.llm.shared import IdFilter, WordHashes, alnum_words, shingle_ha
 
 WINDOW = 10
 SHINGLE = 5
-FILTER_BITS = 24
 
 
 def _windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
@@ -100,11 +99,11 @@ def find(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, shing
     shorter item is one window.  NULL and empty texts have no words and hit
     nothing; items without words are ignored, items without an id count as hits
     but are not listed.  Rows that repeat a doc_id are one document whose row
-    gives the words of its longest text and the hits of all of them.
+    gives the words of its longest text and the hits of all of them; so are all rows without one.
     """
     windows = stage(_windows(benchmark, window, shingle), "benchmark-windows")
     sizes = {r["shingle_size"]: r["size"] for r in windows.groupBy("shingle_size").agg(F.min("size").alias("size")).collect()}
-    known = IdFilter.build(windows.select(F.explode("hashes").alias("hash")).distinct(), "hash", FILTER_BITS)
+    known = IdFilter.build(windows.select(F.explode("hashes").alias("hash")).distinct(), "hash")
     texts = stage(_stretches(documents, sizes, known), "benchmark-stretches")
 
     runs = texts.select("doc_id", F.explode("stretches").alias("s")).select("doc_id", "s.start", "s.step", "s.words")
@@ -143,9 +142,10 @@ def find(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, shing
     )
     named = hits.select("doc_id", "passage").distinct().join(windows.select("passage", "item_id").distinct(), "passage")
     items = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    found = covered.withColumnRenamed("doc_id", "id").join(items.withColumnRenamed("doc_id", "named"), F.col("id").eqNullSafe(F.col("named")))
     return (
         texts.groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
-        .join(covered.join(items, "doc_id"), "doc_id", "left")
+        .join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), F.coalesce("items", F.expr("CAST(array() AS array<string>)")).alias("items")
         )

@@ -1,15 +1,21 @@
 """Group documents whose sets of word n-grams overlap, by a blocked product of the document by n-gram incidence.
 
-Two sets with Jaccard similarity t differ in few n-grams, a number bounded by
-their sizes.  Cut the space of n-grams into more blocks than that, and the two
-sets agree on at least one whole block.  So:
-
-1. each text gives its set's size, a fingerprint and one signature per block;
-2. equal sets are one class from here on, whatever their number;
-3. classes that share a signature form a family: no similar pair crosses families;
-4. within a family, overlap counts are accumulated as a product of sparse
-   incidence blocks, pairs below the size-derived bound are discarded, and only
-   enough links to span each group are kept.
+Two sets with Jaccard similarity t share at least one of the ``n - ceil(t n) + 1``
+rarest n-grams of each, if all sets rank n-grams alike.  So:
+
+1. one pass counts n-grams over the whole corpus, in a table of bounded size;
+2. each text gives its set's size, a fingerprint and, as its index, those of its
+   rarest n-grams that occur elsewhere too;
+3. equal sets are one class from here on, whatever their number;
+4. classes of similar size that share an index entry form a family: no similar pair
+   crosses families;
+5. within a family, overlap counts are accumulated as a product of sparse
+   incidence blocks, rarest n-grams first; pairs that can no longer reach the
+   size-derived bound are discarded on the way, and only enough links to span each
+   group are kept.
+
+The counts only rank n-grams.  Where the table is too small for a corpus, n-grams
+share counts and more sets are compared, but none is missed.
 
 Large families are cut into blocks of rows and every two blocks meet in their
 own task, so neither a task nor the output grows with the square of a family.
@@ -17,6 +23,7 @@ own task, so neither a task nor the output grows with the square of a family.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from math import floor, log
 
@@ -42,7 +49,13 @@ PERCENT = 90
 # A block of rows in the product: documents and n-grams at most (one longer document is a block of its own).
 BLOCK_DOCUMENTS = 1000
 BLOCK_NGRAMS = 1_000_000
-FILTER_BITS = 26
+# n-grams of a strip of the product.
+STRIP = 4096
+# The table of n-gram counts has at most 2**26 entries of one byte, and its tasks add up parts of this many.
+COUNT_BITS = 26
+COUNT_PART = 1 << 16
+# n-grams that a task counts before it hands its counts on.
+COUNTED_NGRAMS = 4_000_000
 
 
 def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -50,27 +63,65 @@ def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per block of the n-gram space, for the set's own size band and the next larger one.
+def ngram_counts(documents: DataFrame, ngram: int) -> np.ndarray:
+    """How many texts hold n-grams whose hash begins with each number; 255 stands for more, too.  The length is a power of two."""
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = min(COUNT_BITS, max(16, (characters // 4).bit_length()))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size = WordHashes(), [], 0
+
+        def parts() -> pa.RecordBatch:
+            slots = np.sort(np.concatenate([np.empty(0, np.uint32), *held]))
+            numbers = np.unique(slots // COUNT_PART)
+            edges = np.searchsorted(slots, np.append(numbers, numbers[-1:] + 1) * COUNT_PART)
+            sums = [
+                zlib.compress(np.minimum(np.bincount(slots[lo:hi] % COUNT_PART, minlength=COUNT_PART), 255).astype(np.uint8).tobytes(), 1)
+                for lo, hi in zip(edges[:-1], edges[1:], strict=True)
+            ]
+            return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
+
+        for _, texts in slices(batches):
+            own = [(ngram_set(hashes.of(spaced_words(t)), ngram) >> np.uint64(64 - bits)).astype(np.uint32) for t in texts]
+            held += own
+            size += sum(map(len, own))
+            if size > COUNTED_NGRAMS:
+                yield parts()
+                held, size = [], 0
+        if size:
+            yield parts()
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                more = np.frombuffer(zlib.decompress(counts), np.uint8)
+                sums[part] = more if part not in sums else np.where(sums[part] > 255 - more, 255, sums[part] + more).astype(np.uint8)
+        for part, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+
+    kind = "part int, counts binary"
+    found = documents.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
+    table = np.zeros((max(1, (1 << bits) // COUNT_PART), COUNT_PART), np.uint8)
+    for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist(), strict=True):
+        table[part] = np.frombuffer(counts, np.uint8)
+    return table.reshape(-1)
+
 
-    Bands are so wide that two similar sets lie in the same or in neighbouring
-    bands; within a band all sets use the same number of blocks, one more than the
-    n-grams in which similar sets of that band can differ.
+def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """Index entries of a set: its rarest n-grams, as many as any similar set must share one of.
+
+    An n-gram that is found in no other text is left out.  Each entry is made for the set's own size band and the next
+    larger one; bands are so wide that two similar sets lie in the same or in neighbouring ones.
     """
-    share, out = percent / 100, []
-    own = floor(log(len(grams)) / -log(share) + 1e-9)
-    for band in (own, own + 1):
-        largest = share ** -(band + 1)
-        blocks = floor(2 * largest * (1 - share) / (1 + share) + 1e-6) + 1
-        block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        sums = np.zeros(blocks, np.uint64)
-        sums[block[starts]] = np.add.reduceat(mixed(grams), starts)
-        out.append(mixed(sums + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32))))
-    return np.concatenate(out)
-
-
-def _profiles(documents: DataFrame, ngram: int, percent: int) -> DataFrame:
+    often = counts[(grams >> np.uint64(65 - len(counts).bit_length())).astype(np.int64)]
+    rarest = np.argsort(often, kind="stable")[: len(grams) - -(-percent * len(grams) // 100) + 1]
+    shared = grams[rarest[often[rarest] > 1]]
+    band = floor(log(len(grams)) / -log(percent / 100) + 1e-9)
+    return np.concatenate([mixed(shared ^ mixed(np.uint64([b]))) for b in (band, band + 1)])
+
+
+def _profiles(documents: DataFrame, ngram: int, percent: int, counts: np.ndarray) -> DataFrame:
     """``doc_id, n_shingles, print_a, print_b, signatures`` of each text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +129,7 @@ def _profiles(documents: DataFrame, ngram: int, percent: int) -> DataFrame:
         for part, texts in slices(batches):
             sets = [ngram_set(hashes.of(spaced_words(t)), ngram) for t in texts]
             prints = np.array([(s.sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()) for s in sets], np.uint64).view(np.int64)
-            signed = [signatures(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            signed = [signatures(s, percent, counts).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signed)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -122,29 +173,48 @@ def _shared_signatures(classes: DataFrame, shared: IdFilter) -> DataFrame:
     return classes.select("class_id", "signatures").mapInArrow(run, "class_id bigint, signature bigint")
 
 
-def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections of the left with the right sets: the product of their incidence matrices.
+def overlaps(left: list[np.ndarray], right: list[np.ndarray], percent: int = 0) -> np.ndarray:
+    """Sizes of the intersections of the left with the right sets that may reach ``percent`` of the union; other entries may be too small.
 
-    Columns are the n-grams that both sides hold; they are taken in strips, so memory stays bounded.
+    That is the product of the sets' incidence matrices.  Columns are the n-grams that both sides hold, rarest first; they
+    are taken in strips, and after each strip rows are left out whose pairs can no longer reach their bounds.
     """
     counts = np.zeros((len(left), len(right)), np.float32)
-    a, b = np.concatenate(left), np.concatenate(right)
-    both = np.intersect1d(a, b)
-    rows_a, rows_b = np.repeat(np.arange(len(left)), [*map(len, left)]), np.repeat(np.arange(len(right)), [*map(len, right)])
-    keep_a, keep_b = np.isin(a, both), np.isin(b, both)
-    at_a, at_b = np.searchsorted(both, a[keep_a]), np.searchsorted(both, b[keep_b])
-    rows_a, rows_b = rows_a[keep_a], rows_b[keep_b]
-    order_a, order_b = np.argsort(at_a, kind="stable"), np.argsort(at_b, kind="stable")
-    at_a, rows_a, at_b, rows_b = at_a[order_a], rows_a[order_a], at_b[order_b], rows_b[order_b]
-    width = 4096
-    for start in range(0, len(both), width):
+    sides = [np.concatenate([np.empty(0, np.uint64), *sets]) for sets in (left, right)]
+    both = np.intersect1d(*sides)
+    often = np.zeros(len(both), np.int64)
+    entries = []
+    for values, sets in zip(sides, (left, right), strict=True):
+        rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+        at = np.minimum(np.searchsorted(both, values), max(len(both) - 1, 0))
+        known = both[at] == values if len(both) else np.zeros(len(values), bool)
+        often += np.bincount(at[known], minlength=len(both))
+        entries.append((at[known], rows[known]))
+    place = np.empty(len(both), np.int64)
+    place[np.argsort(often, kind="stable")] = np.arange(len(both))
+    ordered = []
+    for at, rows in entries:
+        order = np.argsort(place[at], kind="stable")
+        ordered.append((place[at][order], rows[order]))
+    # n-grams of each set that later strips may still add.
+    ahead = [np.bincount(rows, minlength=len(sets)) for (_, rows), sets in zip(ordered, (left, right), strict=True)]
+    sizes = np.array([*map(len, left)])[:, None] + np.array([*map(len, right)])[None, :]
+    needed = percent * sizes / (100 + percent)
+    alive = [np.ones(len(sets), bool) for sets in (left, right)]
+    for start in range(0, len(both), STRIP):
         strips = []
-        for at, rows, n in ((at_a, rows_a, len(left)), (at_b, rows_b, len(right))):
-            lo, hi = np.searchsorted(at, (start, start + width))
-            strip = np.zeros((n, min(width, len(both) - start)), np.float32)
+        for side, (at, rows) in enumerate(ordered):
+            lo, hi = np.searchsorted(at, (start, start + STRIP))
+            strip = np.zeros((len(ahead[side]), min(STRIP, len(both) - start)), np.float32)
             strip[rows[lo:hi], at[lo:hi] - start] = 1
-            strips.append(strip)
-        counts += strips[0] @ strips[1].T
+            ahead[side] = ahead[side] - np.bincount(rows[lo:hi], minlength=len(ahead[side]))
+            strips.append(strip[alive[side]])
+        counts[np.ix_(*alive)] += strips[0] @ strips[1].T
+        if start + STRIP < len(both):
+            possible = counts + np.minimum(ahead[0][:, None], ahead[1][None, :]) + 1e-3 >= needed
+            alive = [alive[0] & possible.any(axis=1), alive[1] & possible.any(axis=0)]
+            if not alive[0].any():
+                break
     return counts
 
 
@@ -161,7 +231,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         if not len(left) or not len(right):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        common = overlaps([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+        common = overlaps([sets[i] for i in left], [sets[i] for i in right], percent).astype(np.int64)
         sizes = np.diff(ends)
         total = sizes[left][:, None] + sizes[right][None, :] - common
         x, y = np.nonzero(100 * common >= percent * total)
@@ -184,7 +254,7 @@ def group_similar(documents: DataFrame, ngram: int = NGRAM, percent: int = PERCE
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     documents = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").where("doc_id IS NOT NULL")
-    profiles = stage(_profiles(documents, ngram, percent), "ngram-profiles")
+    profiles = stage(_profiles(documents, ngram, percent, ngram_counts(documents, ngram)), "ngram-profiles")
     prints = ["n_shingles", "print_a", "print_b"]
     filled = profiles.where("n_shingles > 0")
     classes = filled.groupBy(*prints).agg(F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures"))
@@ -192,7 +262,7 @@ def group_similar(documents: DataFrame, ngram: int = NGRAM, percent: int = PERCE
     signed = classes.select("class_id", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).where("first < last")
     shared = stage(shared.drop("last"), "ngram-signatures")
-    again = _shared_signatures(classes, IdFilter.build(shared, "signature", FILTER_BITS))
+    again = _shared_signatures(classes, IdFilter.build(shared, "signature"))
     related = again.join(shared, "signature").where("class_id <> first").select("class_id", "first").distinct()
     families = stage(components(related.select(F.col("class_id").alias("a"), F.col("first").alias("b"))), "ngram-families")
 
@@ -201,7 +271,7 @@ def group_similar(documents: DataFrame, ngram: int = NGRAM, percent: int = PERCE
     blocks = sized.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_NGRAMS)).cast("int").alias("blocks")
     )
-    wanted = IdFilter.build(families.select(F.xxhash64("id").alias("key")), "key", FILTER_BITS)
+    wanted = IdFilter.build(families.select(F.xxhash64("id").alias("key")), "key")
     members = (
         _sets_of(documents, wanted, ngram)
         .join(families.join(blocks, "component"), F.col("doc_id") == F.col("id"))

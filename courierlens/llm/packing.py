@@ -5,31 +5,27 @@ Crossover injects whole well-filled sequences of one parent into another, drops
 the sequences that now hold a document twice, and puts the displaced documents
 where they fit best.  Documents are dealt into blocks; several islands evolve
 solutions of each block, pass their best on to their neighbour after each epoch
-and finally settle on one.  Documents of the emptiest sequences are dealt into new,
-fewer blocks, until one block takes them all.
+and finally settle on one.  Documents of sequences with room left are dealt into new,
+fewer blocks, until one block takes them all or repacking no longer fills them better.
 """
 
 from __future__ import annotations
 
-import base64
 import os
 import random
 import zlib
 from collections.abc import Iterable, Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courierlens.llm.shared import slices, stage
 
 SEQUENCE = 2048
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the vocabulary's merges were cut into words.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VOCABULARY = "byte_bpe_50k.json"
 SEPARATOR = b"\0\0\0\0"
 CACHED_WORDS = 400_000
 
@@ -38,9 +34,10 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 OFFSPRING = 8
-# Of a block's sequences, at most this share is taken apart and packed again in the next round: the emptiest ones filled less than this.
-REPACKED = 1 / 16
-WELL_FILLED = 0.995
+# Sequences filled less than this are taken apart and packed again in the next round.
+WELL_FILLED = 0.999
+# A round that leaves more than this share of its documents in such sequences is the last but one.
+STALLED = 0.9
 
 
 class Tokens(dict):
@@ -48,13 +45,12 @@ class Tokens(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._tokenizer = Tokenizer.from_file(vocabulary)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._whole = False
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -69,6 +65,8 @@ class Tokens(dict):
         """Ids of a whole text.  A token never reaches over the start of a space that follows a word, so words are encoded one by one."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return self.encode(text)
         first, *words = text.split(" ")
         self._whole = False
         ids = self.encode(first) + b"".join([self[w] for w in words])
@@ -131,6 +129,43 @@ def best_fit(bins: list[list[int]], free: list[int], items: Iterable[int], sizes
         at[room].append(b)
 
 
+def exact_fit(order: list[int], sizes: list[int], capacity: int) -> list[list[int]]:
+    """Pack items bin by bin, filling each to the brim where one or two of the items left can do that.
+
+    Sizes that are left are the bits of ``held``, and of ``mirrored`` counted from the other end; one shift lays them
+    over each other so that pairs of sizes with a given sum meet.
+    """
+    at: dict[int, list[int]] = {}
+    for item in reversed(order):
+        at.setdefault(sizes[item], []).append(item)
+    held, mirrored, out = sum(1 << s for s in at), sum(1 << (capacity - s) for s in at), []
+
+    def take(size: int) -> None:
+        nonlocal held, mirrored, room
+        out[-1].append(at[size].pop())
+        room -= size
+        if not at[size]:
+            del at[size]
+            held ^= 1 << size
+            mirrored ^= 1 << (capacity - size)
+
+    while held:
+        out.append([])
+        room = capacity
+        take(held.bit_length() - 1)
+        while fitting := held & ((1 << (room + 1)) - 1):
+            if fitting >> room:
+                take(room)
+                break
+            # The more even pair first: small items are kept for later bins.
+            pairs = held & (mirrored >> (capacity - room)) & ((1 << (room // 2 + 1)) - 1)
+            if room % 2 == 0 and pairs >> (room // 2) and len(at[room // 2]) < 2:
+                pairs ^= 1 << (room // 2)
+            size = (pairs or fitting).bit_length() - 1
+            take(size)
+    return out
+
+
 def fitness(solution: list[list[int]], sizes: list[int], capacity: int) -> tuple[int, float]:
     """Fewer bins first, then the more uneven filling: it leaves room that can be used."""
     return -len(solution), sum((sum(sizes[i] for i in b) / capacity) ** 2 for b in solution)
@@ -153,13 +188,14 @@ def evolve(elites: list[list[list[int]]], sizes: list[int], capacity: int, rng:
     """One epoch of one island: the best solution bred from ``elites`` and fresh ones."""
     population = list(elites)
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    while len(population) < POPULATION:
+    least = -(-sum(sizes) // capacity)
+    if len(population) < POPULATION:
+        population.append(exact_fit(order, sizes, capacity))
+    while len(population) < POPULATION and min(map(len, population)) > least:
         fresh: list[list[int]] = []
-        shaken = order if not population else sorted(order, key=lambda i: -sizes[i] * rng.uniform(0.8, 1))
-        best_fit(fresh, [], shaken, sizes, capacity)
+        best_fit(fresh, [], sorted(order, key=lambda i: -sizes[i] * rng.uniform(0.8, 1)), sizes, capacity)
         population.append(fresh)
     scored = [(fitness(s, sizes, capacity), s) for s in population]
-    least = -(-sum(sizes) // capacity)
     for _ in range(OFFSPRING):
         scored.sort(key=lambda x: x[0], reverse=True)
         if len(scored[0][1]) <= least:
@@ -193,8 +229,7 @@ def _epoch(rows: DataFrame, capacity: int, seed: int) -> DataFrame:
         block, island = table.column("block")[0].as_py(), table.column("island")[0].as_py()
         solution = evolve(elites, sizes, capacity, random.Random(f"{seed}/{block}/{island}"))
         filled = [sum(sizes[i] for i in b) for b in solution]
-        emptiest = sorted(range(len(solution)), key=filled.__getitem__)[: ceil(REPACKED * len(solution))]
-        opened = {b for b in emptiest if filled[b] < WELL_FILLED * capacity}
+        opened = {b for b, size in enumerate(filled) if size < WELL_FILLED * capacity}
         number, settled, offset = [0] * n, [True] * n, [0] * n
         for b, own in enumerate(solution):
             at = 0
@@ -219,7 +254,7 @@ def pack(sized: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         *KEYS, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
     )
     done, left, level = [full], sized.where(F.col("length") < capacity).select(*KEYS), 0
-    count = left.count()
+    count, stalled = left.count(), False
     while count:
         blocks = -(-count // BLOCK)
         islands = F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))
@@ -232,12 +267,13 @@ def pack(sized: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
             if epoch + 1 < EPOCHS:  # each island keeps its elite and passes it on to the next one
                 state = evolved.select("block", F.explode(F.array(*[F.struct(F.pmod(F.col("island") + r, F.lit(ISLANDS)).alias("island"), F.lit(r).alias("role")) for r in (0, 1)])).alias("to"), *KEYS, "plan").select("block", "to.*", *KEYS, "plan")
         placed = stage(_epoch(evolved.select("block", F.lit(0).alias("island"), *KEYS, F.col("island").alias("role"), "plan"), capacity, EPOCHS), "packed")
-        last = blocks == 1
+        last = blocks == 1 or stalled
         final = F.lit(last) | F.col("settled")
         number = F.shiftleft(F.lit(level).cast("bigint"), 56) + F.shiftleft(F.col("block"), 20) + F.col("plan")
         done.append(placed.where(final).select(*KEYS, number.alias("sequence_id"), "offset"))
         left, level = placed.where(~final).select(*KEYS), level + 1
-        count = 0 if last else left.count()
+        before, count = count, 0 if last else left.count()
+        stalled = count > STALLED * before
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

@@ -89,14 +89,19 @@ def fold(key: Column, folds: int) -> Column:
 
 
 class IdFilter:
-    """A fixed-size bitmap of 64-bit keys: it may keep a key that was not put in, and never loses one."""
+    """A bitmap of 64-bit keys: it may keep a key that was not put in, and never loses one."""
 
     def __init__(self, bits: np.ndarray, log2_bits: int):
         self.bits, self.log2_bits = bits, log2_bits
 
     @classmethod
-    def build(cls, keys: DataFrame, column: str, log2_bits: int) -> IdFilter:
-        """Fill the bitmap from a long column; at most 2**log2_bits / 8 bytes reach the driver."""
+    def build(cls, keys: DataFrame, column: str, log2_bits: int | None = None) -> IdFilter:
+        """Fill the bitmap from a long column; at most 2**log2_bits / 8 bytes reach the driver.
+
+        By default the keys are counted and get some 16 bits each, up to 2**30 bits together; ``keys`` should be stored then.
+        """
+        if log2_bits is None:
+            log2_bits = min(30, max(20, (16 * keys.count()).bit_length()))
         slot = F.shiftrightunsigned(F.col(column), 64 - log2_bits)
         rows = (
             keys.where(F.col(column).isNotNull())

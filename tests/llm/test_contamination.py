@@ -39,3 +39,10 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert contamination.find(documents([]), none).collect() == []
     assert contamination.find(documents([(1, "a b")]), none).first().n_hit == 0
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, documents):
+    items = spark.createDataFrame([(1, "cat dog zebra")], "item_id bigint, text string")
+    rows = [(None, "a cat dog zebra"), (None, "clean"), (3, "cat dog zebra"), (3, "cat dog zebra"), (4, "clean")]
+    found = {r.doc_id: (r.n_words, r.n_hit) for r in contamination.find(documents(rows), items).collect()}
+    assert found == {None: (4, 3), 3: (3, 3), 4: (1, 0)}

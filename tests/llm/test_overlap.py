@@ -10,18 +10,18 @@ from courierlens.llm import overlap
 from courierlens.llm.shared import spaced_words
 
 
-def shingles(text):
+def shingles(text, size=3):
     words = spaced_words(text.encode() if text else None)
-    size = min(3, len(words))
+    size = min(size, len(words))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
-def brute(rows):
-    sets = {i: shingles(t) for i, t in rows}
+def brute(rows, size=3, percent=90):
+    sets = {i: shingles(t, size) for i, t in rows}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -52,6 +52,20 @@ def test_matches_all_pairs(documents):
     assert found(overlap.group_similar(documents(rows))) == brute(rows)
 
 
+def test_five_word_passages_at_80_percent(documents, monkeypatch):
+    monkeypatch.setattr(overlap, "COUNT_BITS", 16)  # n-grams share counts
+    rows = made_up(5) + [(1000, " ".join(f"w{i % 997}" for i in range(60_000))), (1001, " ".join(f"w{i % 997}" for i in range(7, 60_000)))]
+    assert found(overlap.group_similar(documents(rows), ngram=5, percent=80)) == brute(rows, 5, 80)
+
+
+def test_index_drops_ngrams_of_one_text_only():
+    grams = np.sort(overlap.mixed(np.arange(1, 101, dtype=np.uint64)))
+    counts = np.ones(1 << 16, np.uint8)
+    assert len(overlap.signatures(grams, 90, counts)) == 0
+    counts[:] = 2
+    assert len(overlap.signatures(grams, 90, counts)) == 2 * 11
+
+
 def test_families_cut_into_blocks(documents, monkeypatch):
     monkeypatch.setattr(overlap, "BLOCK_DOCUMENTS", 4)
     rows = made_up(4)
@@ -68,3 +82,15 @@ def test_overlap_counts():
     rng = np.random.default_rng(1)
     left, right = ([np.unique(rng.integers(0, 9000, n).astype(np.uint64)) for n in sizes] for sizes in ((0, 5, 6000), (1, 8000)))
     assert overlap.overlaps(left, right).tolist() == [[len(np.intersect1d(a, b)) for b in right] for a in left]
+
+
+def test_pairs_that_reach_their_bound_are_counted_in_full(monkeypatch):
+    monkeypatch.setattr(overlap, "STRIP", 16)
+    rng = np.random.default_rng(2)
+    base = np.arange(300, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((rng.permutation(base)[: rng.integers(150, 300)], rng.integers(300, 900, 20).astype(np.uint64)))) for _ in range(40)]
+    others = [*sets, np.unique(rng.integers(0, 5000, 1000).astype(np.uint64))]  # the last one is like none of them
+    counts = overlap.overlaps(others, sets, 70)
+    close = [[100 * len(np.intersect1d(a, b)) >= 70 * len(np.union1d(a, b)) for b in sets] for a in others]
+    real = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in others])
+    assert np.array_equal(counts[close], real[close]) and (counts <= real).all() and (counts < real).any()

@@ -13,15 +13,13 @@ from tokenizers import Tokenizer
 from courierlens.llm import packing
 
 TEXTS = [
-    None, "", " ", "  two  spaces ", "it's  a\n \n b\t c\r\n", "a    b  ", "don't 'stop' 12 3é 你好 🙂 x", "\n\n end \n", "<|endoftext|> word",
+    None, "", " ", "  two  spaces ", "it's  a\n \n b\t c\r\n", "a    b  ", "don't 'stop' 12 3é 你好 🙂 x", "\n\n end \n", "<|endoftext|> word", "a<|endoftext|>  b",
     "Wort " * 5000, "x" * 9000,
 ]
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_pieces_hold_the_tokenizers_ids(documents):
@@ -55,6 +53,35 @@ def test_packing_is_complete_and_tight(spark, monkeypatch):
     assert len(sequences) <= 1.01 * sum(r[3] for r in rows) / 2048 + 1
 
 
+def fewest(sizes, capacity):
+    """Bins of an optimal packing, by a search over all sets of items: per set, the fewest bins and the least used last one."""
+    best = {0: (0, capacity)}
+    for held in range(1, 1 << len(sizes)):
+        options = []
+        for i, size in enumerate(sizes):
+            if held >> i & 1:
+                bins, used = best[held ^ (1 << i)]
+                options.append((bins, used + size) if used + size <= capacity else (bins + 1, size))
+        best[held] = min(options)
+    return best[(1 << len(sizes)) - 1][0]
+
+
+def test_small_inputs_are_packed_optimally():
+    rng = random.Random(4)
+    for _ in range(25):
+        sizes = [rng.randint(1, rng.choice([30, 60, 100])) for _ in range(rng.randint(1, 11))]
+        found = packing.evolve([], sizes, 100, rng)
+        assert sorted(i for b in found for i in b) == list(range(len(sizes))) and all(sum(sizes[i] for i in b) <= 100 for b in found)
+        assert len(found) == fewest(sizes, 100)
+
+
+def test_documents_that_cannot_share_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 50)
+    rows = [(i, 0, 0, 1100, 7) for i in range(120)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")).collect()
+    assert len({r.sequence_id for r in placed}) == 120
+
+
 def test_crossover_keeps_every_document():
     rng = random.Random(1)
     sizes = [rng.randint(1, 90) for _ in range(60)]

@@ -128,7 +128,11 @@ def scan_text(text: bytes | None, finder: ahocorasick.Automaton) -> tuple:
     found.sort(key=lambda match: (match[0], -match[1]))
     if not found:
         return len(words), 0, None, None, "", "", 0.0
-    core = [(joined.count(" ", 0, start), label) for start, _, label, is_core in found if is_core]
+    core, at, place = [], 0, 0
+    for start, _, label, is_core in found:
+        if is_core:
+            at, place = start, place + joined.count(" ", at, start)
+            core.append((place, label))
     labels = {label for _, _, label, _ in found if label}
     score = 0.0
     # Notices in running text: neighbours joined by one operator word form one expression.

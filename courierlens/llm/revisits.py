@@ -65,7 +65,9 @@ def resolve(records: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame
     far = summary.select("url_key", "slice", F.last("latest", ignorenulls=True).over(before).alias("far"))
 
     found = near.where(~F.col("full")).join(far, ["url_key", "slice"], "left").withColumn("from", F.when(usable, F.coalesce("near", "far")))
-    pairs = [(F.col("headers")[v], F.col("from.headers")[v]) for v in VALIDATORS]
+    # Weak comparison, as for any "not modified" answer: W/"x" and "x" name the same page.
+    strong = lambda value: F.regexp_replace(value, r"^\s*W/", "")
+    pairs = [(strong(F.col("headers")[v]), strong(F.col("from.headers")[v])) for v in VALIDATORS]
     differ = F.lit(False)
     agree = F.lit(False)
     for own, theirs in pairs:

@@ -66,19 +66,19 @@ def _shrunk(groups: DataFrame, above: Column) -> DataFrame:
     ).first()
     between = max(0.0, ((spread["seen"] or 0.0) - (spread["chance"] or 0.0)) / (spread["n"] or 1))
     weight = min(1e6, max(1.0, (spread["one"] or 0.0) / between - 1)) if between else 1e6
-    return groups.withColumn("prior", (F.col("good") + weight * above) / (F.col("n") + weight))
+    return groups.withColumn("weight", F.lit(float(weight))).withColumn("prior", (F.col("good") + weight * above) / (F.col("n") + weight))
 
 
 def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``documents(doc_id, text, host, path)``.
 
     ``labels(doc_id, quality)`` teach what good (1) and bad (0) documents look like;
-    other labels are ignored.  ``score`` is the probability of a good document.  A
+    other labels are ignored, and a document with both counts as bad.  ``score`` is the probability of a good document.  A
     NULL host or path is a site of its own; without labels every score is 0.5.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *[F.col(c).cast("string").alias(c) for c in ("host", "path")])
     seen = stage(_looked_at(texts), "quality-features")
-    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("double").alias("good")).dropDuplicates(["doc_id"])
+    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("double").alias("good"))
 
     counts = seen.join(known, "doc_id").select("good", F.posexplode("bins").alias("feature", "bin")).groupBy("feature", "bin").agg(
         F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")
@@ -99,10 +99,13 @@ def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
     judged = judged.withColumn("good", F.coalesce("good", chance(F.col("evidence") + odds(F.lit(base)))))
     paths = stage(judged.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("*").alias("n")), "quality-sites")
     hosts = _shrunk(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), F.lit(base))
-    hosts = hosts.select(F.col("host").alias("_host"), F.col("prior").alias("_above"))
+    hosts = hosts.select(F.col("host").alias("_host"), F.col("prior").alias("_above"), *[F.col(c).alias(f"host_{c}") for c in ("good", "n", "weight")])
     priors = _shrunk(paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))), F.col("_above"))
-    priors = priors.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "prior")
-    posterior = chance(F.col("evidence") + odds(F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), F.col("prior")))))
+    priors = priors.select(F.col("host").alias("_host"), F.col("path").alias("_path"), *[F.col(c).alias(f"path_{c}") for c in ("good", "n", "weight")], "host_good", "host_n", "host_weight")
+    # The prior of a document comes from the others of its site: its own look and label must not count twice.
+    without = lambda level, above: (F.col(f"{level}_good") - F.col("good") + F.col(f"{level}_weight") * above) / (F.col(f"{level}_n") - 1 + F.col(f"{level}_weight"))
+    prior = without("path", without("host", F.lit(base)))
+    posterior = chance(F.col("evidence") + odds(F.greatest(F.lit(1e-3), F.least(F.lit(1 - 1e-3), prior))))
     return (
         judged.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
         .select("doc_id", posterior.alias("score"))

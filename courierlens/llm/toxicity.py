@@ -6,23 +6,27 @@ letters each character may stand for, and the Viterbi path with the best sum of
 channel and character-model costs is the restored text.  The character model
 comes from the whole corpus.  Restored words and word beginnings are then weighed
 by how much more often they occur in documents labelled toxic.
+
+Texts are only ever split into tokens.  Each different token of the corpus is decoded
+once, gets the weight of its most telling restored word, and is looked up in the
+texts again.  Counts, decoded tokens and weights stay in tables.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from math import log
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlens.llm.language import gram_counts
-from courierlens.llm.shared import CACHE_WORDS, fold, slices, stage
+from courierlens.llm.shared import CACHE_WORDS, IdFilter, fold, slices, stage
 
 # Letters that a character is used for.
 LOOKALIKES = {
@@ -37,8 +41,12 @@ EDGE = ".,;:!?\"'()[]{}<>*%&#$|~-_+=/\\@€"
 # Labelled documents that are learned from.
 MAX_LABELLED = 400_000
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
-# Toxic documents that a feature must occur in, and standard errors taken off its weight.
-SUPPORT, CAUTION = 3, 2.0
+# Standard errors taken off the weight of a feature.
+CAUTION = 2.0
+# Parts of the labelled documents: the chance of a toxic document by evidence is fitted on evidence from the other parts.
+PARTS = 4
+# Tokens that are decoded together.
+DECODED = 20_000
 BIN = 0.25
 
 _LETTER = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
@@ -111,118 +119,156 @@ class Restorer:
         return "".join(reversed(out))
 
 
-class TokenValues(dict):
-    """What ``value`` makes of each token's restored words, remembered for tokens seen before."""
-
-    def __init__(self, restorer: Restorer, value: Callable[[Iterable[str]], Any]):
-        super().__init__()
-        self.restorer, self.value = restorer, value
+class Keys(dict):
+    """What each token counts as: a plain word without the symbols around it, the token itself if it needs decoding, or None."""
 
-    def words(self, token: str) -> tuple[str, ...]:
-        """A token's possible plain words."""
-        plain, *more = found = readings(token)
-        if plain.isalpha() and not more and not _DOUBLED.search(plain):
-            return (plain,)
-        if not any(map(str.isalpha, token)):
-            return ()
-        # Doubled letters may be right as they are.
-        kept = [plain] if plain.isalpha() else []
-        return tuple(dict.fromkeys(w for w in (*kept, *map(self.restorer.restore, found)) if w))
-
-    def __missing__(self, token: str) -> Any:
-        value = self.value(self.words(token))
+    def __missing__(self, token: str) -> str | None:
+        plain, *more = readings(token)
+        if not more and is_plain(plain):
+            key = plain
+        else:
+            key = token if any(map(str.isalpha, token)) else None
         if len(self) < CACHE_WORDS:
-            self[token] = value
-        return value
+            self[token] = key
+        return key
 
-    def of(self, text: bytes | None) -> list[Any]:
-        """Values of a text's distinct tokens and of its words spelled with white space after each letter."""
+    def of(self, text: bytes | None) -> set[str]:
+        """Keys of a text, also of words spelled with white space after each letter: these begin with a space."""
         if not text:
-            return []
+            return set()
         text = text.decode("utf-8", "replace").lower()
         tokens = text.split()
-        found = list(map(self.__getitem__, set(tokens)))
+        found = set(map(self.__getitem__, set(tokens)))
+        found.discard(None)
         if b"\1\1\1" in bytes(map((1).__eq__, map(len, tokens))):  # else no letters stand apart
-            for spaced in _SPACED.finditer(text):
-                letters = "".join(spaced[0].split())
-                # All symbols may be letters, also those at the end: "i d ! o t" against "i d i o t !".
-                found += [self.value(self.restorer.restore(x, spaced=True).split()) for x in dict.fromkeys((letters, *readings(letters))) if x]
+            found.update(f" {''.join(spaced[0].split())}" for spaced in _SPACED.finditer(text))
         return found
 
 
-def features(word: str) -> list[str]:
-    """A word and its beginnings (marked by a dash)."""
-    return [word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n)]
+def is_plain(word: str) -> bool:
+    """Whether a word is nothing but letters and needs no decoding; doubled letters may hide another word."""
+    return word.isalpha() and not _DOUBLED.search(word)
+
+
+def plain_words(key: str, restorer: Restorer) -> list[str]:
+    """Possible plain words of a key."""
+    if key[0] == " ":
+        # All symbols may be letters, also those at the end: "i d ! o t" against "i d i o t !".
+        letters = key[1:]
+        found = [w for x in dict.fromkeys((letters, *readings(letters))) if x for w in restorer.restore(x, spaced=True).split()]
+    elif is_plain(key):
+        found = [key]
+    else:
+        # Doubled letters may be right as they are.
+        plain, *_ = read = readings(key)
+        found = [*([plain] if plain.isalpha() else []), *map(restorer.restore, read)]
+    return [w for w in dict.fromkeys(found) if w]
+
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """``key, odd, counts``: every different key of ``texts(text, label)``, whether it needs decoding, and the documents that hold it by label.
 
-def character_model(documents: DataFrame) -> Restorer:
-    """Decoder for the texts of ``documents``, with the whole corpus' count of every letter n-gram that their tokens ask for."""
+    Labels are numbers from 0 to ``2 * PARTS - 1``; texts without one only add their keys.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = Asked()
-        tokens = TokenValues(Restorer(asked, total=1), tuple)
-        for _, own in slices(batches):
-            for text in own:
-                tokens.of(text)
-            if len(asked) > CACHE_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(list(asked), pa.int64())], ["gram"])
-                asked.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(asked), pa.int64())], ["gram"])
+        keys, counts = Keys(), [Counter() for _ in range(2 * PARTS + 1)]
 
-    counts = stage(gram_counts(documents.select("text", F.lit("all").alias("lang"))).select("gram", "n"), "character-model")
-    letters = counts.where(F.col("gram") < 1 << 21).agg(F.sum("n")).first()[0]
-    found = counts.join(documents.select("text").mapInArrow(run, "gram bigint").distinct(), "gram").select("gram", "n").toArrow()
-    return Restorer(dict(zip(found["gram"].to_pylist(), found["n"].to_pylist(), strict=True)), letters or 1)
+        def rows() -> Iterator[pa.RecordBatch]:
+            for label, own in enumerate(counts):
+                columns = [pa.array(own, pa.string()), pa.array([not is_plain(k) for k in own], pa.bool_()), pa.array([label] * len(own), pa.int32()), pa.array(own.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "odd", "label", "n"])
+                own.clear()
 
+        for part, own in slices(batches):
+            for label, text in zip(part.column("label").to_pylist(), own, strict=True):
+                counts[2 * PARTS if label is None else label].update(keys.of(text))
+            if sum(map(len, counts)) > CACHE_WORDS:
+                yield from rows()
+        yield from rows()
 
-def stems(known: Iterable[str]) -> frozenset[str]:
-    """First letters of features; a word that starts otherwise has none of them."""
-    return frozenset(f[: BEGINNINGS[0]] for f in known)
+    of = lambda label: F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+    found = texts.select("text", "label").mapInArrow(run, "key string, odd boolean, label int, n bigint")
+    return found.groupBy("key", "odd").agg(F.array(*map(of, range(2 * PARTS))).alias("counts"))
 
 
-def _document_counts(texts: DataFrame, restorer: Restorer) -> DataFrame:
-    """``feature, n``: documents that hold each feature."""
+def decoded(keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key, words``: the possible plain words of each row of ``keys(key)``, under the letter n-grams ``counts(gram, n)``.
 
-    def wanted(words: Iterable[str]) -> tuple[str, ...]:
-        return tuple(f for w in words for f in features(w))
+    Keys are decoded in groups of limited size; a group gets the counts of the n-grams that its keys may ask for.
+    """
+    letters = counts.where(F.col("gram") < 1 << 21).agg(F.sum("n")).first()[0] or 1
+    groups = max(1, -(-keys.count() // DECODED))
+    grouped = keys.select(F.pmod(F.xxhash64("key"), F.lit(groups)).cast("int").alias("group"), "key")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, counts = TokenValues(restorer, wanted), Counter()
-        emit = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["feature", "n"])
-        for _, own in slices(batches):
-            for text in own:
-                counts.update(set().union(*found.of(text)))
-            if len(counts) > CACHE_WORDS:
-                yield emit()
-                counts = Counter()
-        yield emit()
+    def ask(table: pa.Table) -> pa.Table:
+        asked = Asked()
+        restorer = Restorer(asked, total=1)
+        for key in table.column("key").to_pylist():
+            plain_words(key, restorer)
+        return pa.table({"group": pa.array([table.column("group")[0].as_py()] * len(asked), pa.int32()), "gram": pa.array(asked, pa.int64())})
+
+    def decode(table: pa.Table, known: pa.Table) -> pa.Table:
+        restorer = Restorer(dict(zip(known.column("gram").to_pylist(), known.column("n").to_pylist(), strict=True)), letters)
+        keys = table.column("key").to_pylist()
+        return pa.table({"key": pa.array(keys, pa.string()), "words": pa.array([plain_words(k, restorer) for k in keys], pa.list_(pa.string()))})
 
-    return texts.select("text").mapInArrow(run, "feature string, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
+    known = grouped.groupBy("group").applyInArrow(ask, "group int, gram bigint").join(counts, "gram").select("group", "gram", "n")
+    return grouped.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(decode, "key string, words array<string>")
 
 
-def feature_weights(toxic: DataFrame, clean: DataFrame, n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Weight of every feature that speaks for a toxic document, from the ``feature, n`` counts of both kinds of documents."""
-    n, m = F.col("n") + 0.5, F.coalesce("m", F.lit(0)) + 0.5
-    weight = F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m)
-    both = toxic.where(F.col("n") >= SUPPORT).join(clean.withColumnRenamed("n", "m"), "feature", "left")
-    found = both.select("feature", weight.alias("weight")).where("weight > 0").toArrow()
-    return dict(zip(found["feature"].to_pylist(), found["weight"].to_pylist(), strict=True))
+def features(word: Column) -> Column:
+    """A word and its beginnings (marked by a dash)."""
+    return F.concat(F.array(word), *[F.when(F.length(word) >= n, F.array(F.concat(F.left(word, F.lit(n)), F.lit("-")))).otherwise(F.array().cast("array<string>")) for n in BEGINNINGS])
 
 
-def _evidence(texts: DataFrame, restorer: Restorer, weights: dict[str, float]) -> DataFrame:
-    """``doc_id, evidence``: weight of the most telling word of each text; 0 without any."""
-    starts = stems(weights)
+def key_weights(vocabulary: DataFrame, words: DataFrame, sizes: list[int]) -> DataFrame:
+    """``key, weights`` of every key whose most telling feature speaks for a toxic document.
 
-    def weight(words: Iterable[str]) -> float:
-        return max((weights.get(f, 0.0) for w in words if w[: BEGINNINGS[0]] in starts for f in features(w)), default=0.0)
+    The first weight comes from all labelled documents, the others leave out one part of them each.  ``sizes`` counts the documents by label.
+    """
+    plain = vocabulary.where("NOT odd").select("key", "counts", F.col("key").alias("word"))
+    odd = vocabulary.where("odd").join(words, "key").select("key", "counts", F.explode("words").alias("word"))
+    held = plain.unionByName(odd).select("key", "counts", F.explode(features(F.col("word"))).alias("feature"))
+    totals = held.groupBy("feature").agg(F.array(*[F.sum(F.col("counts")[i]) for i in range(2 * PARTS)]).alias("counts"))
+
+    def weight(left_out: int | None) -> Column:
+        parts = [p for p in range(PARTS) if p != left_out]
+        n, m = (sum((F.col("counts")[2 * p + toxic] for p in parts), F.lit(0.5)) for toxic in (1, 0))
+        n_toxic, n_clean = (sum(sizes[2 * p + toxic] for p in parts) for toxic in (1, 0))
+        return F.greatest(F.lit(0.0), F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m))
+
+    telling = totals.select("feature", *[weight(p).alias(f"w{i}") for i, p in enumerate((None, *range(PARTS)))])
+    names = [f"w{i}" for i in range(PARTS + 1)]
+    telling = telling.where(F.greatest(*names) > 0)
+    return held.select("key", "feature").join(telling, "feature").groupBy("key").agg(F.array(*[F.max(w) for w in names]).alias("weights"))
+
+
+def _evidence(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """``doc_id, evidence`` of each text: per kind of ``weights``, that of its most telling key; 0 without any."""
+    coded = stage(weights.select(F.xxhash64("key").alias("code"), "weights").groupBy("code").agg(F.first("weights").alias("weights")), "telling-keys")
+    known = IdFilter.build(coded, "code")
+
+    class Codes(dict):
+        def __missing__(self, key: str) -> int:
+            value = xxhash.xxh64_intdigest(key.encode("utf-8", "replace"), 42)  # as Spark's xxhash64
+            if len(self) < CACHE_WORDS:
+                self[key] = value
+            return value
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TokenValues(restorer, weight)
+        keys, codes = Keys(), Codes()
         for part, own in slices(batches):
-            found = [max(known.of(text), default=0.0) for text in own]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "evidence"])
+            found = [np.fromiter(map(codes.__getitem__, keys.of(text)), np.uint64) for text in own]
+            every = np.concatenate([np.empty(0, np.uint64), *found])
+            held = known.has(every)
+            ends = np.concatenate(([0], np.cumsum(held)))[np.cumsum([0, *map(len, found)])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every[held].view(np.int64)))], ["doc_id", "codes"])
 
-    return texts.mapInArrow(run, "doc_id bigint, evidence double")
+    read = stage(texts.select("doc_id", "text").mapInArrow(run, "doc_id bigint, codes array<bigint>").withColumn("row", F.monotonically_increasing_id()), "text-keys")
+    best = F.array(*[F.max(F.col("weights")[i]) for i in range(PARTS + 1)])
+    found = read.select("row", F.explode("codes").alias("code")).join(coded, "code").groupBy("row").agg(best.alias("evidence"))
+    return read.join(found, "row", "left").select("doc_id", F.coalesce("evidence", F.array(*[F.lit(0.0)] * (PARTS + 1))).alias("evidence"))
 
 
 def _logistic(bins: list[tuple[float, float, float]]) -> tuple[float, float]:
@@ -245,27 +291,32 @@ def score(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     """``doc_id, score, predicted`` for every row of ``documents(doc_id, text)``.
 
     ``labels(doc_id, toxic)`` are learned from, at most ``max_labelled`` of them, in
-    order of a hash; other values than 0 and 1 are ignored.  A text without words has
-    the score of a text without evidence.  Repeated rows each give a row.
+    order of a hash; other values than 0 and 1 are ignored, and a document that has
+    both counts as toxic.  A text without words has the score of a text without
+    evidence.  Repeated rows each give a row.
     """
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    restorer = character_model(texts)
-    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled).dropDuplicates(["doc_id"])
-    labelled = texts.join(F.broadcast(known), "doc_id")  # bounded by max_labelled
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-
-    counts = [_document_counts(labelled.where(F.col("toxic") == kind), restorer) for kind in (1, 0)]
-    weights = feature_weights(*counts, toxic, clean)
-    found = stage(_evidence(texts, restorer, weights), "toxicity")
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)).cast("int"))
+    known = stage(known.withColumn("label", 2 * F.col("part") + F.col("toxic")), "labelled")
+    sizes = [0] * (2 * PARTS)
+    for row in known.groupBy("label").count().collect():
+        sizes[row["label"]] = row["count"]
+
+    counts = stage(gram_counts(texts.select("text", F.lit("all").alias("lang"))).select("gram", "n"), "character-model")
+    labelled = F.broadcast(known)  # bounded by max_labelled
+    vocabulary = stage(_vocabulary(texts.join(labelled, "doc_id", "left")), "vocabulary")
+    words = stage(decoded(vocabulary.where("odd").select("key"), counts), "decoded-tokens")
+    found = stage(_evidence(texts, key_weights(vocabulary, words, sizes)), "toxicity")
+
+    # The evidence on a labelled document that comes from the other parts.
     bins = (
-        found.join(F.broadcast(known), "doc_id")
-        .groupBy(F.round(F.col("evidence") / BIN).alias("bin"))
+        found.join(labelled, "doc_id")
+        .groupBy(F.round(F.col("evidence")[F.col("part") + 1] / BIN).alias("bin"))
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
     slope, offset = _logistic([(r["bin"] * BIN, r["toxic"], r["clean"]) for r in bins.collect()])
-    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score")).withColumn(
+    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence")[0] * slope + offset)))).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 

@@ -47,3 +47,11 @@ def test_headers_and_odd_records(spark):
 @pytest.mark.parametrize("url", ["http://x.example", "HTTPS://www.X.example:443/", " http://x.example/#a"])
 def test_canonical_url(spark, url):
     assert spark.range(1).select(revisits.canonical_url(F.lit(url))).first()[0] == "x.example"
+
+
+def test_weak_tags_repeated_revisits_and_further_columns(spark):
+    rows = [(1, "http://a.example/", START, "response", {"ETag": '"x"'})]
+    rows += [(i, "http://a.example", START + timedelta(hours=30), "revisit", {"etag": tag}) for i, tag in ((2, 'W/"x"'), (2, 'W/"x"'), (3, 'W/"y"'))]
+    records = spark.createDataFrame([(*r, "s", 1) for r in rows], SCHEMA + ", slice string, near int")
+    found = revisits.resolve(records).collect()
+    assert sorted((r.record_id, r.outcome, r.response_id) for r in found) == [(2, "resolved", 1), (2, "resolved", 1), (3, "changed", None)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courierlens.llm import site_quality, toxicity
+from courierlens.llm.language import ngrams
 from tests.conftest import data_dir
 
 
@@ -20,15 +21,15 @@ def test_held_out_accuracy(spark, build, label):
     assert right > usual and right > 0.95
 
 
+def model(text, times=50):
+    """Decoder that knows the words of a made-up corpus."""
+    codes, n = ngrams(text * times)
+    return toxicity.Restorer(dict(zip(codes.tolist(), n.tolist(), strict=True)))
+
+
 def test_restored_spellings():
-    # Made-up corpus: the words that the character model knows.
-    counts = {}
-    from courierlens.llm.language import ngrams
-
-    codes, n = ngrams(b"stupid people write stupid words and silly letters " * 50)
-    counts = dict(zip(codes.tolist(), n.tolist(), strict=True))
-    known = toxicity.TokenValues(toxicity.Restorer(counts), set)
-    words = lambda text: set().union(*known.of(text))
+    restorer = model(b"stupid people write stupid words and silly letters ")
+    words = lambda text: {w for key in toxicity.Keys().of(text) for w in toxicity.plain_words(key, restorer)}
     for text in ("stupid!!", "$tup1d", "s.t.u.p.i.d", "stuuuupid", "s t u p i d", "5tup!d,"):
         assert "stupid" in words(text.encode()), text
     for text in ("$ t u p i d", "s  t\nu p\ti d", "s t u p ! d", "s t u p i d !", "sstupid", "$tupid"):
@@ -38,21 +39,46 @@ def test_restored_spellings():
     assert words(None) == words(b"") == set()
 
 
-def test_rare_letters_are_known_beside_many_frequent_ones(documents):
-    # Made-up corpus: frequent random syllables of a large script, and a word that occurs once beside its obfuscated spelling.
-    rng = random.Random(3)
-    syllables = "".join(chr(rng.randrange(0xAC00, 0xD7A0)) for _ in range(70_000))
-    restorer = toxicity.character_model(documents([(1, syllables), (2, syllables), (3, "жаба"), (4, "ж.а.б.а")]))
-    gram = (ord("ж") << 21 | ord("а")) << 21 | ord("б")
-    assert restorer.grams[gram] == 1 and restorer.total > 140_000
-
-
-def test_rare_telling_words_count_beside_many_usual_ones(spark):
-    # Made-up counts: 250,000 words that are as frequent in clean documents, and one rarer word that is not.
-    usual = spark.range(250_000).selectExpr("CONCAT('w', id) AS feature", "500L AS n")
-    telling = spark.createDataFrame([("stupid", 40)], "feature string, n bigint")
-    found = toxicity.feature_weights(usual.union(telling), usual, 1000, 1000)
-    assert list(found) == ["stupid"]
+def all_paths(token, restorer):
+    """Every reading of a token with its cost, one lattice path after the other."""
+    paths = [("", 0.0)]
+    for at, c in enumerate(token):
+        options = [(c, 0.0)] if c.isalpha() else [(x, toxicity.SWAP) for x in toxicity.LOOKALIKES.get(c, "")]
+        if c in toxicity.SEPARATORS or not options:
+            options.append(("", toxicity.DROP))
+        if at and c == token[at - 1]:
+            options.append(("", toxicity.REPEAT))
+        paths = [(text + letter, cost + price) for text, cost in paths for letter, price in options]
+    for text, cost in paths:
+        points = [0, 0, *map(ord, text), 0]
+        yield text, cost + sum(restorer.cost(*points[i : i + 3]) for i in range(len(text) + bool(text)))
+
+
+def test_decoder_finds_the_cheapest_of_all_paths():
+    restorer, rng = model(b"stupid idiots sell little glass bottles "), random.Random(4)
+    for _ in range(300):
+        token = "".join(rng.choice("stile1!|0$..-5lls%") for _ in range(rng.randint(1, 7)))
+        costs = dict(sorted(all_paths(token, restorer), key=lambda p: -p[1]))
+        assert costs[restorer.restore(token)] == pytest.approx(min(costs.values())), token
+
+
+def test_tokens_are_decoded_with_the_counts_of_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "DECODED", 2)  # several groups
+    codes, n = ngrams("жаба stupid glass ".encode() * 50)
+    counts = spark.createDataFrame(list(zip(codes.tolist(), n.tolist(), strict=True)), "gram bigint, n bigint")
+    keys = ["ж.а.б.а", "$tup1d", "glass", "g1ass", " idiot", "st-upid"]
+    found = {r.key: r.words for r in toxicity.decoded(spark.createDataFrame([(k,) for k in keys], "key string"), counts).collect()}
+    restorer = toxicity.Restorer(dict(zip(codes.tolist(), n.tolist(), strict=True)))
+    assert found == {k: toxicity.plain_words(k, restorer) for k in keys}
+    assert found["ж.а.б.а"] == ["жаба"] and "stupid" in found["$tup1d"]
+
+
+def test_conflicting_labels_and_rare_telling_words(spark, documents):
+    # Made-up documents: a rude word that three labelled documents hold, one of them labelled twice.
+    rows = [(i, f"usual words here{' you zog' if i < 3 else ''}") for i in range(60)] + [(90, "z o g"), (91, "usual words")]
+    labels = [(i, int(i < 3)) for i in range(60)] + [(0, 0)]
+    found = {r.doc_id: r.score for r in toxicity.score(documents(rows), spark.createDataFrame(labels, "doc_id int, toxic int")).collect()}
+    assert found[0] == found[1] > found[91] and found[90] > found[91] == found[5]
 
 
 def test_odd_rows(spark, documents):
@@ -75,3 +101,11 @@ def test_sites_shift_the_prior(spark):
     rows += [(900, "plain words of equal kind", "new", "p")]
     found = {r.doc_id: r.score for r in site_quality.classify(spark.createDataFrame(rows, "doc_id int, text string, host string, path string"), spark.createDataFrame(labels, "doc_id int, quality int")).collect()}
     assert found[0] < 0.3 < found[900] < 0.8 < found[1]
+
+
+def test_a_document_does_not_count_for_its_own_prior(spark):
+    # Made-up documents, each alone on its host: all have the same look, so only the labels of others may tell them apart.
+    rows = [(i, "plain words of equal kind", f"h{i}", "p") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id int, quality int")
+    found = site_quality.classify(spark.createDataFrame(rows, "doc_id int, text string, host string, path string"), labels).collect()
+    assert max(r.score for r in found) - min(r.score for r in found) < 1e-9

@@ -24,9 +24,10 @@ from courierlens.llm.shared import components, forest, mixed, stage
 
 SIMILAR = 0.9
 TABLES = 12
-# E8 blocks per table, size of a cell, and neighbouring cells tried besides the own one.
-BLOCKS = 2
-CELL = 0.28
+# E8 blocks per table, size of a cell, and neighbouring cells tried besides the own one.  Projections of unit
+# vectors spread alike whatever their dimensions, so one size suits all.
+BLOCKS = 3
+CELL = 2.8
 NEIGHBOURS = 3
 SEED = 8
 # Vectors of one cell that a task compares with as many others.
@@ -70,7 +71,7 @@ def cells(unit: np.ndarray) -> np.ndarray:
     rng, step = np.random.default_rng([SEED, size]), roots()
     out = []
     for table in range(TABLES):
-        seen = unit @ rng.standard_normal((size, 8 * BLOCKS)) / (np.sqrt(size) * CELL) + rng.random(8 * BLOCKS)
+        seen = unit @ rng.standard_normal((size, 8 * BLOCKS)) / CELL + rng.random(8 * BLOCKS)
         points, ways, costs = [], [], []
         for b in range(BLOCKS):
             x = seen[:, 8 * b : 8 * b + 8]
@@ -150,15 +151,18 @@ def _compared(members: DataFrame, similar: float) -> DataFrame:
         table = table.sort_by("cell")
         ids, copies, cell = (table.column(c).to_numpy() for c in ("id", "copies", "cell"))
         block, low, high = table.column("block").to_numpy(), table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        keys = np.stack(table.column("cells").to_pylist()).astype(np.int64)
-        units = table.column("unit").to_pylist()
+        keys = table.column("cells").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        units = table.column("unit").combine_chunks()
+        lengths, values = units.value_lengths().to_numpy(), units.flatten().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        rows = lambda at: values[starts[at][:, None] + np.arange(lengths[at[0]])]
         counts, a, b = np.zeros(len(ids), np.int64), [], []
         edges = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1, append=cell[-1] + 1))
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             left, right = start + np.flatnonzero(block[start:end] == low), start + np.flatnonzero(block[start:end] == high)
-            if end - start < 2 or not len(left) or not len(right) or len({len(u) for u in units[start:end]}) > 1:
+            if end - start < 2 or not len(left) or not len(right) or len(np.unique(lengths[start:end])) > 1:
                 continue
-            close = np.array([units[i] for i in left]) @ np.array([units[i] for i in right]).T >= similar
+            close = rows(left) @ rows(right).T >= similar
             x, y = np.nonzero(close)
             x, y = left[x], right[y]
             x, y = (x[x < y], y[x < y]) if low == high else (x, y)
@@ -192,10 +196,9 @@ def link_similar(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     different length.  Equal vectors are compared with others once and counted with their number.
     """
     given = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    classes = stage(
-        given.where(F.size("embedding") > 0).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).where("id IS NOT NULL"),
-        "vector-classes",
-    )
+    # Different vectors may share a vec_id, so each class has a key of its own.
+    classes = given.where(F.size("embedding") > 0).groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    classes = stage(classes.where("first IS NOT NULL").withColumn("id", F.monotonically_increasing_id()), "vector-classes")
     filed = stage(_filed(classes), "vector-cells")
     placed = filed.select("id", F.explode("cells").alias("cell"))
     sizes = placed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
@@ -215,9 +218,11 @@ def link_similar(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     found = stage(_compared(members, similar), "vector-links")
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     groups = components(found.where("b IS NOT NULL").select("a", "b"))
+    groups = stage(groups.join(classes.select("id", "first"), "id"), "vector-groups")
+    groups = groups.join(groups.groupBy("component").agg(F.min("first").alias("smallest")), "component").select("id", "smallest")
     known = (
         classes.join(filed.select("id"), "id").join(counts, "id", "left").join(groups, "id", "left")
-        .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first").alias("component_id"))
     )
     return given.join(known, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")

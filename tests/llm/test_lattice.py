@@ -58,3 +58,21 @@ def test_odd_vectors(spark):
     found = sorted(map(tuple, lattice.link_similar(frame).where("vec_id IS NOT NULL").collect()))
     assert found == [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 0, 5), (6, 0, 6), (7, 2, 7), (7, 2, 7), (8, 2, 7), (9, 0, 9)]
     assert lattice.link_similar(frame.where("false")).collect() == []
+
+
+def test_unrelated_vectors_seldom_meet_in_any_number_of_dimensions():
+    rng = np.random.default_rng(1)
+    for size in (64, 384, 768):
+        one, other, side = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((3, 1500, size)))
+        side -= (side * one).sum(axis=1, keepdims=True) * one
+        near = 0.9 * one + np.sqrt(0.19) * side / np.linalg.norm(side, axis=1, keepdims=True)
+        meet = lambda a, b: (lattice.cells(a)[:, :, None] == lattice.cells(b)[:, None, :]).any(axis=(1, 2)).mean()
+        assert meet(one, other) < 0.01 and meet(one, near) > 0.98
+
+
+def test_vectors_that_share_an_id_stay_apart(spark):
+    # Made-up vectors: id 1 stands for two of them, each with a neighbour of its own; the other columns have names used inside.
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (1, [0.0, 0.0, 1.0]), (3, [0.0, 0.1, 1.0])]
+    frame = spark.createDataFrame([(*r, 5, [1], "x") for r in rows], "vec_id bigint, embedding array<double>, id int, cells array<int>, first string")
+    found = lattice.link_similar(frame).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]

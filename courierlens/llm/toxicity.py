@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -119,21 +120,29 @@ class Restorer:
         return "".join(reversed(out))
 
 
+def key_of(token: str) -> str | None:
+    """What a token counts as: itself without the symbols around it, or with them if they may be letters; None without a letter."""
+    plain, *more = readings(token)
+    key = token if more else plain
+    return key if any(map(str.isalpha, key)) else None
+
+
 class Keys(dict):
-    """What each token counts as: a plain word without the symbols around it, the token itself if it needs decoding, or None."""
-
-    def __missing__(self, token: str) -> str | None:
-        plain, *more = readings(token)
-        if not more and is_plain(plain):
-            key = plain
-        else:
-            key = token if any(map(str.isalpha, token)) else None
+    """What ``value`` makes of each token's key (None without one), remembered for tokens seen before."""
+
+    def __init__(self, value: Callable[[str], Any] = str):
+        super().__init__()
+        self.value = value
+
+    def __missing__(self, token: str) -> Any:
+        key = key_of(token)
+        value = None if key is None else self.value(key)
         if len(self) < CACHE_WORDS:
-            self[token] = key
-        return key
+            self[token] = value
+        return value
 
-    def of(self, text: bytes | None) -> set[str]:
-        """Keys of a text, also of words spelled with white space after each letter: these begin with a space."""
+    def of(self, text: bytes | None) -> set:
+        """Values of a text's keys, also of words spelled with white space after each letter: these keys begin with a space."""
         if not text:
             return set()
         text = text.decode("utf-8", "replace").lower()
@@ -141,7 +150,7 @@ class Keys(dict):
         found = set(map(self.__getitem__, set(tokens)))
         found.discard(None)
         if b"\1\1\1" in bytes(map((1).__eq__, map(len, tokens))):  # else no letters stand apart
-            found.update(f" {''.join(spaced[0].split())}" for spaced in _SPACED.finditer(text))
+            found.update(self.value(f" {''.join(spaced[0].split())}") for spaced in _SPACED.finditer(text))
         return found
 
 
@@ -229,19 +238,28 @@ def key_weights(vocabulary: DataFrame, words: DataFrame, sizes: list[int]) -> Da
     """
     plain = vocabulary.where("NOT odd").select("key", "counts", F.col("key").alias("word"))
     odd = vocabulary.where("odd").join(words, "key").select("key", "counts", F.explode("words").alias("word"))
-    held = plain.unionByName(odd).select("key", "counts", F.explode(features(F.col("word"))).alias("feature"))
-    totals = held.groupBy("feature").agg(F.array(*[F.sum(F.col("counts")[i]) for i in range(2 * PARTS)]).alias("counts"))
+    held = plain.unionByName(odd)
+    featured = lambda rows: rows.select("key", "counts", F.explode(features(F.col("word"))).alias("feature"))
+    some = lambda kind: F.exists(F.array(*[F.col("counts")[2 * p + kind] for p in range(PARTS)]), lambda n: n > 0)
+    sums = lambda kind, name: F.array(*[F.sum(F.col("counts")[2 * p + kind]) for p in range(PARTS)]).alias(name)
 
-    def weight(left_out: int | None) -> Column:
+    def weight(left_out: int | None, clean: bool) -> Column:
         parts = [p for p in range(PARTS) if p != left_out]
-        n, m = (sum((F.col("counts")[2 * p + toxic] for p in parts), F.lit(0.5)) for toxic in (1, 0))
-        n_toxic, n_clean = (sum(sizes[2 * p + toxic] for p in parts) for toxic in (1, 0))
-        return F.greatest(F.lit(0.0), F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m))
+        n = sum((F.col("toxic")[p] for p in parts), F.lit(0.5))
+        # Without the clean documents: the largest weight that any number of them gives.
+        given = [sum((F.coalesce(F.col("clean")[p], F.lit(0)) for p in parts), F.lit(0.5))] if clean else [F.lit(m + 0.5) for m in range(8)]
+        n_toxic, n_clean = (sum(sizes[2 * p + kind] for p in parts) for kind in (1, 0))
+        return F.greatest(F.lit(0.0), *[F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m) for m in given])
 
-    telling = totals.select("feature", *[weight(p).alias(f"w{i}") for i, p in enumerate((None, *range(PARTS)))])
     names = [f"w{i}" for i in range(PARTS + 1)]
-    telling = telling.where(F.greatest(*names) > 0)
-    return held.select("key", "feature").join(telling, "feature").groupBy("key").agg(F.array(*[F.max(w) for w in names]).alias("weights"))
+    weights = lambda clean: [weight(p, clean).alias(name) for p, name in zip((None, *range(PARTS)), names, strict=True)]
+    # Clean documents only lower a weight, so they are counted just for features that would be telling without them.
+    toxic = featured(held.where(some(1))).groupBy("feature").agg(sums(1, "toxic"))
+    toxic = stage(toxic.where(F.greatest(*weights(False)) > 0), "toxic-features")
+    clean = featured(held.where(some(0))).join(toxic.select("feature"), "feature").groupBy("feature").agg(sums(0, "clean"))
+    telling = toxic.join(clean, "feature", "left").select("feature", *weights(True)).where(F.greatest(*names) > 0)
+    telling = stage(telling, "telling-features")
+    return featured(held).join(telling, "feature").groupBy("key").agg(F.array(*[F.max(w) for w in names]).alias("weights"))
 
 
 def _evidence(texts: DataFrame, weights: DataFrame) -> DataFrame:
@@ -249,17 +267,10 @@ def _evidence(texts: DataFrame, weights: DataFrame) -> DataFrame:
     coded = stage(weights.select(F.xxhash64("key").alias("code"), "weights").groupBy("code").agg(F.first("weights").alias("weights")), "telling-keys")
     known = IdFilter.build(coded, "code")
 
-    class Codes(dict):
-        def __missing__(self, key: str) -> int:
-            value = xxhash.xxh64_intdigest(key.encode("utf-8", "replace"), 42)  # as Spark's xxhash64
-            if len(self) < CACHE_WORDS:
-                self[key] = value
-            return value
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, codes = Keys(), Codes()
+        codes = Keys(lambda key: xxhash.xxh64_intdigest(key.encode("utf-8", "replace"), 42))  # as Spark's xxhash64
         for part, own in slices(batches):
-            found = [np.fromiter(map(codes.__getitem__, keys.of(text)), np.uint64) for text in own]
+            found = [np.fromiter(codes.of(text), np.uint64) for text in own]
             every = np.concatenate([np.empty(0, np.uint64), *found])
             held = known.has(every)
             ends = np.concatenate(([0], np.cumsum(held)))[np.cumsum([0, *map(len, found)])]
@@ -277,11 +288,14 @@ def _logistic(bins: list[tuple[float, float, float]]) -> tuple[float, float]:
         return 0.0, -2.0
     x, toxic, clean = (np.array(c, float) for c in zip(*bins, strict=True))
     beta, design, n = np.zeros(2), np.stack([x, np.ones_like(x)], axis=1), toxic + clean
+    loss = lambda b: np.logaddexp(0, design @ b) @ n - toxic @ (design @ b) + 0.05 * b @ b
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         slope = design.T @ (toxic - n * p) - 0.1 * beta
         step = np.linalg.solve((design * (n * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
-        beta += np.clip(step, -2, 2)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-8:
+            step /= 2
+        beta += step
         if np.abs(step).max() < 1e-8:
             break
     return float(beta[0]), float(beta[1])

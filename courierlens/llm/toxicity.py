@@ -44,10 +44,14 @@ MAX_LABELLED = 400_000
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
 # Standard errors taken off the weight of a feature.
 CAUTION = 2.0
+# A smaller weight is no evidence.
+LEAST = 0.5
+# So many features at most are sent to all tasks; more are joined by a shuffle.
+SENT_FEATURES = 500_000
 # Parts of the labelled documents: the chance of a toxic document by evidence is fitted on evidence from the other parts.
 PARTS = 4
 # Tokens that are decoded together.
-DECODED = 20_000
+DECODED = 4_000
 BIN = 0.25
 
 _LETTER = rf"(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])"
@@ -238,28 +242,29 @@ def key_weights(vocabulary: DataFrame, words: DataFrame, sizes: list[int]) -> Da
     """
     plain = vocabulary.where("NOT odd").select("key", "counts", F.col("key").alias("word"))
     odd = vocabulary.where("odd").join(words, "key").select("key", "counts", F.explode("words").alias("word"))
-    held = plain.unionByName(odd)
-    featured = lambda rows: rows.select("key", "counts", F.explode(features(F.col("word"))).alias("feature"))
-    some = lambda kind: F.exists(F.array(*[F.col("counts")[2 * p + kind] for p in range(PARTS)]), lambda n: n > 0)
-    sums = lambda kind, name: F.array(*[F.sum(F.col("counts")[2 * p + kind]) for p in range(PARTS)]).alias(name)
+    held = stage(plain.unionByName(odd), "plain-words")
+    counts = lambda kind: F.array(*[F.col("counts")[2 * p + kind] for p in range(PARTS)]).alias("counts")
+    featured = lambda kind: held.select("key", counts(kind), F.explode(features(F.col("word"))).alias("feature"))
+    sums = lambda name: F.array(*[F.sum(F.col("counts")[p]) for p in range(PARTS)]).alias(name)
 
     def weight(left_out: int | None, clean: bool) -> Column:
         parts = [p for p in range(PARTS) if p != left_out]
         n = sum((F.col("toxic")[p] for p in parts), F.lit(0.5))
         # Without the clean documents: the largest weight that any number of them gives.
-        given = [sum((F.coalesce(F.col("clean")[p], F.lit(0)) for p in parts), F.lit(0.5))] if clean else [F.lit(m + 0.5) for m in range(8)]
+        given = [sum((F.coalesce(F.col("clean")[p], F.lit(0)) for p in parts), F.lit(0.5))] if clean else [F.lit(m + 0.5) for m in range(3)]
         n_toxic, n_clean = (sum(sizes[2 * p + kind] for p in parts) for kind in (1, 0))
         return F.greatest(F.lit(0.0), *[F.log(n / (n_toxic + 1)) - F.log(m / (n_clean + 1)) - CAUTION * F.sqrt(1 / n + 1 / m) for m in given])
 
     names = [f"w{i}" for i in range(PARTS + 1)]
     weights = lambda clean: [weight(p, clean).alias(name) for p, name in zip((None, *range(PARTS)), names, strict=True)]
-    # Clean documents only lower a weight, so they are counted just for features that would be telling without them.
-    toxic = featured(held.where(some(1))).groupBy("feature").agg(sums(1, "toxic"))
-    toxic = stage(toxic.where(F.greatest(*weights(False)) > 0), "toxic-features")
-    clean = featured(held.where(some(0))).join(toxic.select("feature"), "feature").groupBy("feature").agg(sums(0, "clean"))
-    telling = toxic.join(clean, "feature", "left").select("feature", *weights(True)).where(F.greatest(*names) > 0)
-    telling = stage(telling, "telling-features")
-    return featured(held).join(telling, "feature").groupBy("key").agg(F.array(*[F.max(w) for w in names]).alias("weights"))
+    # Features that no count of clean documents makes telling are left out first.
+    toxic = featured(1).where(F.exists("counts", lambda n: n > 0)).groupBy("feature").agg(sums("toxic"))
+    toxic = stage(toxic.where(F.greatest(*weights(False)) > LEAST), "toxic-features")
+    wanted = toxic.select("feature")
+    wanted = F.broadcast(wanted) if toxic.count() <= SENT_FEATURES else wanted
+    found = stage(featured(0).join(wanted, "feature").select("key", "feature", "counts"), "known-features")
+    telling = toxic.join(found.groupBy("feature").agg(sums("clean")), "feature").select("feature", *weights(True)).where(F.greatest(*names) > LEAST)
+    return found.select("key", "feature").join(telling, "feature").groupBy("key").agg(F.array(*[F.max(w) for w in names]).alias("weights"))
 
 
 def _evidence(texts: DataFrame, weights: DataFrame) -> DataFrame:

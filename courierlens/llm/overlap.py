@@ -51,9 +51,11 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_NGRAMS = 1_000_000
 # n-grams of a strip of the product.
 STRIP = 4096
-# The table of n-gram counts has at most 2**26 entries of one byte, and its tasks add up parts of this many.
+# The table of n-gram frequencies has at most 2**26 entries of four bits, and its tasks add up parts of this many.
 COUNT_BITS = 26
 COUNT_PART = 1 << 16
+# Frequency level of each count from 0 to 255: the level rises at these counts.
+LEVELS = np.searchsorted([2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 255], np.arange(256), side="right").astype(np.uint8)
 # n-grams that a task counts before it hands its counts on.
 COUNTED_NGRAMS = 4_000_000
 
@@ -63,8 +65,11 @@ def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
-def ngram_counts(documents: DataFrame, ngram: int) -> np.ndarray:
-    """How many texts hold n-grams whose hash begins with each number; 255 stands for more, too.  The length is a power of two."""
+def ngram_levels(documents: DataFrame, ngram: int) -> np.ndarray:
+    """How common n-grams are whose hash begins with each number: levels from 0 (in one text at most) to 15, two in a byte.
+
+    The length is a power of two.
+    """
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(COUNT_BITS, max(16, (characters // 4).bit_length()))
 
@@ -72,12 +77,14 @@ def ngram_counts(documents: DataFrame, ngram: int) -> np.ndarray:
         hashes, held, size = WordHashes(), [], 0
 
         def parts() -> pa.RecordBatch:
-            slots = np.sort(np.concatenate([np.empty(0, np.uint32), *held]))
-            numbers = np.unique(slots // COUNT_PART)
-            edges = np.searchsorted(slots, np.append(numbers, numbers[-1:] + 1) * COUNT_PART)
+            slots = np.concatenate(held)
+            held.clear()
+            slots.sort()
+            edges = np.searchsorted(slots, np.arange((1 << bits) // COUNT_PART + 1, dtype=np.uint64) * COUNT_PART)
+            numbers = np.flatnonzero(np.diff(edges))
             sums = [
                 zlib.compress(np.minimum(np.bincount(slots[lo:hi] % COUNT_PART, minlength=COUNT_PART), 255).astype(np.uint8).tobytes(), 1)
-                for lo, hi in zip(edges[:-1], edges[1:], strict=True)
+                for lo, hi in zip(edges[numbers], edges[numbers + 1], strict=True)
             ]
             return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
 
@@ -87,7 +94,7 @@ def ngram_counts(documents: DataFrame, ngram: int) -> np.ndarray:
             size += sum(map(len, own))
             if size > COUNTED_NGRAMS:
                 yield parts()
-                held, size = [], 0
+                size = 0
         if size:
             yield parts()
 
@@ -98,38 +105,43 @@ def ngram_counts(documents: DataFrame, ngram: int) -> np.ndarray:
                 more = np.frombuffer(zlib.decompress(counts), np.uint8)
                 sums[part] = more if part not in sums else np.where(sums[part] > 255 - more, 255, sums[part] + more).astype(np.uint8)
         for part, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+            levels = LEVELS[total]
+            packed = levels[::2] | levels[1::2] << 4
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["part", "counts"])
 
     kind = "part int, counts binary"
     found = documents.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
-    table = np.zeros((max(1, (1 << bits) // COUNT_PART), COUNT_PART), np.uint8)
+    table = np.zeros(((1 << bits) // COUNT_PART, COUNT_PART // 2), np.uint8)
     for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist(), strict=True):
         table[part] = np.frombuffer(counts, np.uint8)
     return table.reshape(-1)
 
 
-def signatures(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+def signatures(grams: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
     """Index entries of a set: its rarest n-grams, as many as any similar set must share one of.
 
     An n-gram that is found in no other text is left out.  Each entry is made for the set's own size band and the next
     larger one; bands are so wide that two similar sets lie in the same or in neighbouring ones.
     """
-    often = counts[(grams >> np.uint64(65 - len(counts).bit_length())).astype(np.int64)]
+    slots = (grams >> np.uint64(64 - len(levels).bit_length())).astype(np.int64)
+    often = levels[slots >> 1] >> (4 * (slots & 1)).astype(np.uint8) & 15
     rarest = np.argsort(often, kind="stable")[: len(grams) - -(-percent * len(grams) // 100) + 1]
-    shared = grams[rarest[often[rarest] > 1]]
+    shared = grams[rarest[often[rarest] > 0]]
     band = floor(log(len(grams)) / -log(percent / 100) + 1e-9)
     return np.concatenate([mixed(shared ^ mixed(np.uint64([b]))) for b in (band, band + 1)])
 
 
-def _profiles(documents: DataFrame, ngram: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _profiles(documents: DataFrame, ngram: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, print_a, print_b, signatures`` of each text."""
+    # A broadcast is held once by each worker; inside the function the table would be held twice.
+    levels = documents.sparkSession.sparkContext.broadcast(ngram_levels(documents, ngram))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part, texts in slices(batches):
             sets = [ngram_set(hashes.of(spaced_words(t)), ngram) for t in texts]
             prints = np.array([(s.sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()) for s in sets], np.uint64).view(np.int64)
-            signed = [signatures(s, percent, counts).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            signed = [signatures(s, percent, levels.value).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signed)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -254,7 +266,7 @@ def group_similar(documents: DataFrame, ngram: int = NGRAM, percent: int = PERCE
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     documents = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text").where("doc_id IS NOT NULL")
-    profiles = stage(_profiles(documents, ngram, percent, ngram_counts(documents, ngram)), "ngram-profiles")
+    profiles = stage(_profiles(documents, ngram, percent), "ngram-profiles")
     prints = ["n_shingles", "print_a", "print_b"]
     filled = profiles.where("n_shingles > 0")
     classes = filled.groupBy(*prints).agg(F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures"))

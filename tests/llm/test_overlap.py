@@ -60,10 +60,10 @@ def test_five_word_passages_at_80_percent(documents, monkeypatch):
 
 def test_index_drops_ngrams_of_one_text_only():
     grams = np.sort(overlap.mixed(np.arange(1, 101, dtype=np.uint64)))
-    counts = np.ones(1 << 16, np.uint8)
-    assert len(overlap.signatures(grams, 90, counts)) == 0
-    counts[:] = 2
-    assert len(overlap.signatures(grams, 90, counts)) == 2 * 11
+    levels = np.zeros(1 << 15, np.uint8)
+    assert len(overlap.signatures(grams, 90, levels)) == 0
+    levels[:] = 0x11  # two entries of four bits, each of level 1: found in two texts
+    assert len(overlap.signatures(grams, 90, levels)) == 2 * 11
 
 
 def test_families_cut_into_blocks(documents, monkeypatch):

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.plans import (
-    calls, complaints, contacts, duty, issues, models, naming, network, orders, quality, refresh, resolution, service, surveys, tickets,
+    audience, calls, complaints, contacts, duty, issues, models, naming, network, orders, quality, refresh, resolution, service, surveys, tickets,
 )
 from courierlens.streaming import jobs, refresh as incremental
 
@@ -120,6 +120,7 @@ REPORTS: dict[str, Report] = {
     "freshness_report_full": Report(refresh.build_full_freshness_report, refresh.FULL_FRESHNESS_REPORT_SQL, ordered=True),
     "refresh_reconciliation": Report(refresh.build_refresh_reconciliation),
     "resolution_curve": Report(resolution.build_resolution_curve, resolution.RESOLUTION_CURVE_SQL),
+    "active_contacts": Report(audience.build_active_contacts),
     "agents_on_duty": Report(duty.build_agents_on_duty, duty.AGENTS_ON_DUTY_SQL),
     "calls_outside_login": Report(duty.build_calls_outside_login, duty.CALLS_OUTSIDE_LOGIN_SQL),
     "hub_name_suggestions": Report(naming.build_hub_name_suggestions),

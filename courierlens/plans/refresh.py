@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from courierlens.plans.common import resolve_as_of
 from courierlens.plans.quality import source_schema_check
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
-from courierlens.sources import read_sources, read_table, replace_table, table_exists
+from courierlens.sources import merge_by_day, read_sources, read_table, replace_table, table_exists
 
 # Reporting tables the refresh writes, in build order.
 REPORT_TABLES = (
@@ -61,6 +62,16 @@ FRESHNESS_ROWS = (
     ("custom_orders", "custom_orders", "record_created_at"),
     ("orders", "parcel_orders", "record_created_at"),
 )
+# Tables that grow by the day, with the time that gives a row its day; the others have one row for each agent or date.
+DAILY_TABLES = {
+    "custom_email": "created_time",
+    "csat_response_temp": "response_created_at",
+    "nps_response_temp": "response_created_at",
+    "nps_temp": "response_created_at",
+    "custom_issue": "issue_created_at",
+}
+# Folder beside the tables that tells that a refresh has completed there.
+REFRESHED = "_refreshed"
 # The same with the follow-ups on social pages and the key-account issues.
 FULL_FRESHNESS_ROWS = (
     *FRESHNESS_ROWS,
@@ -107,13 +118,17 @@ def build_full_freshness_report(spark: SparkSession, root: str, as_of: str | Non
 
 
 def stored_tables(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The reporting tables as the last refresh left them; a table that none has stored yet is built first."""
+    """The reporting tables as they stand; one that was lost since the last refresh is empty.
+
+    Before the first refresh, the tables that are not there yet are built.
+    """
     target = tables_dir(spark, root)
     absent = [name for name in REPORT_TABLES if not table_exists(spark, f"{target}/{name}")]
-    if absent:
-        built = report_tables(read_sources(spark, root), resolve_as_of(spark, as_of))
-        write_tables({name: built[name] for name in absent}, target)
-    return {name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}
+    built = report_tables(read_sources(spark, root), resolve_as_of(spark, as_of)) if absent else {}
+    if absent and not table_exists(spark, f"{target}/{REFRESHED}"):
+        write_tables(built, target, only=absent)
+        absent = []
+    return {name: built[name].limit(0) if name in absent else read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}
 
 
 def refresh_reconciliation(sources: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
@@ -160,16 +175,29 @@ def refresh_all(spark: SparkSession, root: str, target: str, as_of: str | None =
     return freshness_report({**sources, **written})
 
 
-def write_tables(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
-    """Replace each table under ``target``; independent tables are written as concurrent Spark jobs.
+def write_tables(
+    tables: dict[str, DataFrame], target: str, parallel: int = 4, only: Iterable[str] = REPORT_TABLES, merge: bool = False
+) -> None:
+    """Write the tables named in ``only`` under ``target``, and note there that a refresh was completed.
 
+    Each is replaced in full; with ``merge``, tables that grow by the day get only their changed days rewritten.
     Concurrent jobs let the scheduler fill executors that one table's
     stages would leave idle; a failure in any write is raised after all finish.
     """
+
+    def write(name: str) -> None:
+        path = f"{target.rstrip('/')}/{name}"
+        if merge and name in DAILY_TABLES:
+            merge_by_day(tables[name], path, DAILY_TABLES[name])
+        else:
+            replace_table(tables[name], path)
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(replace_table, df, f"{target.rstrip('/')}/{name}") for name, df in tables.items()]
+        futures = [pool.submit(write, name) for name in only]
     for future in futures:
         future.result()
+    spark = next(iter(tables.values())).sparkSession
+    replace_table(spark.range(1), f"{target.rstrip('/')}/{REFRESHED}")
 
 
 def build_refresh_all(spark: SparkSession, root: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:

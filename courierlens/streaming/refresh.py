@@ -6,6 +6,10 @@ trigger) and then writes the seven tables.  Parts that depend on the clock
 (agent inactivity, open-issue SLA) are finished at write time with the run's
 ``as_of``, so a new clock is honoured without reprocessing old rows.
 
+A write merges: of the tables that grow by the day, only days whose rows changed
+are rewritten.  Each run also notes the files of the stored tables, so that the
+next one restores a table that something else has replaced.
+
 Streams never open a file a second time.  Each run therefore notes the path,
 length and modification time of every source file; when a known file changed or
 went away, the streams start again from nothing in a new folder.  A run without
@@ -34,7 +38,7 @@ from courierlens.plans.surveys import CUSTOMER, MERCHANT, response_rows
 from courierlens.rules import DEFAULT_AS_OF
 from courierlens.session import tables_dir
 from courierlens.sources import read_source, read_sources, read_table, schema_of, table_exists
-from courierlens.sources.tables import source_path
+from courierlens.sources.tables import STORED_DAY, source_path
 from courierlens.streaming.jobs import (
     run_agent_stream,
     run_ticket_stream,
@@ -72,6 +76,13 @@ def _source_files(spark: SparkSession, root: str, names: tuple[str, ...], stream
     return found.select(F.lit(streamed).alias("streamed"), "path", "length", "modificationTime")
 
 
+def _table_files(spark: SparkSession, target: str) -> DataFrame:
+    """Table, path and modification time of each file of the stored tables."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([f"{target}/{name}" for name in REPORT_TABLES])
+    name = F.regexp_extract("path", rf"/({'|'.join(REPORT_TABLES)})/({STORED_DAY}=[^/]*/)?[^/]*$", 1)
+    return found.select(name.alias("table"), "path", "modificationTime")
+
+
 def _begin_run(spark: SparkSession, root: str, target: str, state_dir: str, as_of: str) -> tuple[Run, tuple[str, ...]]:
     """Note the source files as they are now; return the run and the tables that it has to write."""
     files = f"{state_dir}/files/{uuid4().hex}"
@@ -82,9 +93,14 @@ def _begin_run(spark: SparkSession, root: str, target: str, state_dir: str, as_o
         now, before = spark.read.parquet(files), spark.read.parquet(last["files"])
         gone = before.exceptAll(now)  # changed files too
         number, streams = last["run"] + 1, last["streams"] + (not gone.where("streamed").isEmpty())
-        written = last["finished"] and last["target"] == target and all(table_exists(spark, f"{target}/{t}") for t in REPORT_TABLES)
+        noted = f"{last['files']}-tables"
+        known = last["finished"] and last["target"] == target and table_exists(spark, noted)
+        written = known and all(table_exists(spark, f"{target}/{t}") for t in REPORT_TABLES)
         if written and gone.isEmpty() and now.exceptAll(before).isEmpty():
-            stale = () if last["as_of"] == as_of else CLOCKED_TABLES
+            stored, left = _table_files(spark, target), spark.read.parquet(noted)
+            touched = stored.exceptAll(left).unionByName(left.exceptAll(stored)).select("table").distinct()
+            replaced = {row["table"] for row in touched.collect()}
+            stale = tuple(t for t in REPORT_TABLES if t in replaced or (t in CLOCKED_TABLES and last["as_of"] != as_of))
     run = Run(number, streams, files, as_of, target)
     run.note(spark, state_dir, finished=False)
     return run, stale
@@ -162,7 +178,8 @@ def incremental_refresh(
     run, stale = _begin_run(spark, root, target, state_dir, as_of)
     if stale:
         tables = _drained_tables(spark, root, f"{state_dir}/streams-{run.streams}", as_of, parallel)
-        write_tables({name: tables[name] for name in stale}, target)
+        write_tables(tables, target, only=stale, merge=True)
+    _table_files(spark, target).write.parquet(f"{run.files}-tables")
     run.note(spark, state_dir, finished=True)
     written = {name: read_table(spark, f"{target}/{name}") for name in REPORT_TABLES}
     return freshness_report({**read_sources(spark, root), **written})

@@ -33,3 +33,21 @@ def test_live_clock_is_read_once(spark):
     target = tempfile.mkdtemp(prefix="courierlens-refresh-", dir="/tmp")
     rows = refresh_all(spark, data_dir("sf0.001"), target, as_of=None).collect()
     assert len(rows) == 16
+
+
+def test_lost_table_is_reported(spark):
+    import os
+
+    from courierlens.plans.refresh import build_freshness_report, build_refresh_reconciliation, report_tables, write_tables
+    from courierlens.session import tables_dir
+    from courierlens.sources import read_sources
+
+    root = tempfile.mkdtemp(prefix="courierlens-sources-", dir="/tmp")
+    for name in os.listdir(data_dir("sf0.001")):
+        os.symlink(f"{data_dir('sf0.001')}/{name}", f"{root}/{name}")
+    # A completed refresh whose ticket table is gone.
+    left = [name for name in REPORT_TABLES if name != "custom_email"]
+    write_tables(report_tables(read_sources(spark, root)), tables_dir(spark, root), only=left)
+    states = {row.table_name: row.status for row in build_refresh_reconciliation(spark, root).collect()}
+    assert states.pop("custom_email") == "differs" and set(states.values()) == {"ok"}
+    assert {row.table_name: row.numbers_of_row for row in build_freshness_report(spark, root).collect()}["custom_email"] == 0

@@ -6,7 +6,7 @@ import tempfile
 
 from courierlens.plans import calls, issues, surveys, tickets
 from courierlens.streaming import jobs
-from courierlens.sources import read_source
+from courierlens.sources import read_source, read_table
 from tests.oracle import diff, spark_rows
 from tests.streams import split_sources
 
@@ -110,7 +110,7 @@ def test_incremental_refresh_matches_full_rebuild(spark):
     want = refresh_all(spark, root, full_target)
     assert not diff(spark_rows(got), spark_rows(want))
     for name in REPORT_TABLES:
-        a = spark.read.parquet(f"{target}/{name}")
+        a = read_table(spark, f"{target}/{name}")
         b = spark.read.parquet(f"{full_target}/{name}")
         assert not diff(spark_rows(a), spark_rows(b)), name
     # A third run with no new files changes nothing.
@@ -118,7 +118,7 @@ def test_incremental_refresh_matches_full_rebuild(spark):
     assert not diff(spark_rows(again), spark_rows(want))
     for name in REPORT_TABLES:
         b = spark.read.parquet(f"{full_target}/{name}")
-        assert not diff(spark_rows(spark.read.parquet(f"{target}/{name}")), spark_rows(b)), name
+        assert not diff(spark_rows(read_table(spark, f"{target}/{name}")), spark_rows(b)), name
     assert pq.read_schema(f"{full_root}/email.parquet/part-00000.parquet").names
 
 
@@ -136,19 +136,52 @@ def test_incremental_refresh_sees_rewritten_files_and_rests_without_news(spark):
     all_calls = pq.read_table(calls_file)
     pq.write_table(all_calls.slice(0, all_calls.num_rows // 2), calls_file)
     state, target, full_target = _state(), _state(), _state()
-    written = lambda: {t: os.stat(f"{target}/{t}/_SUCCESS").st_mtime_ns for t in REPORT_TABLES}
+    written = lambda: {t: max(os.stat(f"{at}/{f}").st_mtime_ns for at, _, files in os.walk(f"{target}/{t}") for f in files) for t in REPORT_TABLES}
     incremental_refresh(spark, root, target, state)
     first = written()
     incremental_refresh(spark, root, target, state)
     assert written() == first
-    incremental_refresh(spark, root, target, state, "2024-07-03 12:00:00")
+    # An earlier clock, so that issues of several months change their SLA status.
+    incremental_refresh(spark, root, target, state, "2024-01-03 12:00:00")
     assert {t for t, at in written().items() if at != first[t]} == {"agent_summary", "custom_issue"}
 
     pq.write_table(all_calls, calls_file)
     incremental_refresh(spark, root, target, state)
     refresh_all(spark, root, full_target)
     for name in REPORT_TABLES:
-        got, want = (spark.read.parquet(f"{folder}/{name}") for folder in (target, full_target))
+        got, want = (read_table(spark, f"{folder}/{name}") for folder in (target, full_target))
+        assert not diff(spark_rows(got), spark_rows(want)), name
+
+
+def test_incremental_refresh_merges_days_and_restores_replaced_tables(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from courierlens.plans.refresh import REPORT_TABLES, refresh_all
+    from courierlens.sources import SOURCE_NAMES
+    from courierlens.streaming.refresh import incremental_refresh
+
+    root = split_sources(list(SOURCE_NAMES), parts=1)
+    issues_file = f"{root}/issues.parquet/part-00000.parquet"
+    state, target, full_target = _state(), _state(), _state()
+    incremental_refresh(spark, root, target, state)
+    files = lambda: {os.path.join(at, f) for t in REPORT_TABLES for at, _, names in os.walk(f"{target}/{t}") for f in names if f.endswith(".parquet")}
+    before = files()
+    # One issue more: an earlier row under a new id.
+    row = pq.read_table(issues_file).slice(0, 1)
+    at = row.schema.get_field_index("issue_id")
+    pq.write_table(row.set_column(at, row.schema.field(at), [[10**15]]), f"{root}/issues.parquet/part-00001.parquet")
+    incremental_refresh(spark, root, target, state)
+    changed = {os.path.relpath(os.path.dirname(f), target) for f in files() - before}
+    day = row["issue_created_at"][0].as_py().date()
+    assert changed == {f"custom_issue/stored_day={day}", "custom_orders", "agent_summary"}
+
+    refresh_all(spark, root, target, "2024-09-01 12:00:00")
+    incremental_refresh(spark, root, target, state)
+    refresh_all(spark, root, full_target)
+    for name in REPORT_TABLES:
+        got, want = (read_table(spark, f"{folder}/{name}") for folder in (target, full_target))
         assert not diff(spark_rows(got), spark_rows(want)), name
 
 

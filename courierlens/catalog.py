@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.plans import (
-    audience, calls, complaints, contacts, duty, issues, models, naming, network, orders, quality, refresh, resolution, service, surveys, tickets,
+    audience, calls, complaints, contacts, duty, flow, issues, models, naming, network, orders, quality, refresh, resolution, service, surveys, tickets, trends,
 )
 from courierlens.streaming import jobs, refresh as incremental
 
@@ -125,4 +125,9 @@ REPORTS: dict[str, Report] = {
     "calls_outside_login": Report(duty.build_calls_outside_login, duty.CALLS_OUTSIDE_LOGIN_SQL),
     "hub_name_suggestions": Report(naming.build_hub_name_suggestions),
     "complaint_combinations": Report(complaints.build_complaint_combinations, complaints.COMPLAINT_COMBINATIONS_SQL),
+    "issue_status_flow": Report(flow.build_issue_status_flow),
+    "source_volume_shifts": Report(trends.build_source_volume_shifts),
+    "agent_status_trend": Report(trends.build_agent_status_trend, trends.AGENT_STATUS_TREND_SQL),
+    "merchant_retention": Report(trends.build_merchant_retention, trends.MERCHANT_RETENTION_SQL),
+    "stream_tickets_without_wrapup": Report(jobs.build_stream_tickets_without_wrapup, jobs.STREAM_TICKETS_WITHOUT_WRAPUP_SQL),
 }

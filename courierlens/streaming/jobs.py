@@ -301,6 +301,15 @@ class TicketState:
         return classified_tickets(self.tickets.read(spark), self.first_wrapups.read(spark))
 
 
+def _email_wrapup() -> Column:
+    """Wrap-ups that may classify a ticket."""
+    return (
+        (F.col("date") >= F.lit(WRAPUP_RULES.not_before).cast("timestamp_ntz"))
+        & (F.lower(F.col("source")) == WRAPUP_RULES.email_source)
+        & is_digits(F.col("identifier"))
+    )
+
+
 def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_per_trigger: int | None = None) -> TicketState:
     """Drain the ticket and wrap-up streams into their logs.
 
@@ -312,14 +321,9 @@ def run_ticket_stream(spark: SparkSession, root: str, state_dir: str, max_files_
     is dropped, and no micro-batch reads back what earlier ones wrote.
     """
     state = TicketState(state_dir)
-    eligible = (
-        (F.col("date") >= F.lit(WRAPUP_RULES.not_before).cast("timestamp_ntz"))
-        & (F.lower(F.col("source")) == WRAPUP_RULES.email_source)
-        & is_digits(F.col("identifier"))
-    )
     firsts = (
         stream_source(spark, root, "wrapup", max_files_per_trigger)
-        .where(eligible)
+        .where(_email_wrapup())
         .groupBy("identifier")
         .agg(F.min(F.struct("date", "sr_reason", "type", "sub_type")).alias("_first"))
         .select("identifier", parse_id(F.col("identifier")).alias("ticket_id"), "_first.*")
@@ -349,6 +353,48 @@ def build_stream_classified_tickets(spark: SparkSession, root: str) -> DataFrame
     return stream_classified_tickets(spark, root, f"{tables_dir(spark, root)}/_stream-classified-tickets")
 
 
+# ---------------------------------------------------------------------------------------------------------------
+# Tickets that nobody classified in time.
+
+WRAPUP_HOURS = 48
+TICKET_WRAPUP_SCHEMA = StructType(
+    [
+        StructField("ticket_id", LongType()),
+        StructField("created_time", TimestampNTZType()),
+        StructField("agent", StringType()),
+        StructField("first_wrapup", TimestampNTZType()),
+    ]
+)
+
+
+def stream_tickets_without_wrapup(
+    spark: SparkSession, root: str, state_dir: str, as_of: str | None = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Tickets, old enough as of ``as_of``, without an e-mail wrap-up up to 48 hours after their creation.
+
+    If any wrap-up is in time, the earliest is.  So both streams meet in one
+    aggregate that keeps each ticket and the time of its earliest wrap-up, whichever
+    comes first and however late; no watermark drops a row.  Tickets from before
+    wrap-ups counted are left out.
+    """
+    table = ChangeLog(f"{state_dir}/ticket_wrapups", TICKET_WRAPUP_SCHEMA, ["ticket_id"])
+    tickets = stream_source(spark, root, "email", max_files_per_trigger).select("ticket_id", F.struct("created_time", "agent").alias("ticket"))
+    wrapups = stream_source(spark, root, "wrapup", max_files_per_trigger).where(_email_wrapup()).select(parse_id(F.col("identifier")).alias("ticket_id"), "date")
+    both = tickets.unionByName(wrapups, allowMissingColumns=True).where(F.col("ticket_id").isNotNull())
+    state = both.groupBy("ticket_id").agg(F.max("ticket").alias("ticket"), F.min("date").alias("first_wrapup")).select("ticket_id", "ticket.*", "first_wrapup")
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(table.write), f"{state_dir}/checkpoints/ticket_wrapups")
+    table.compact(spark)
+
+    due = F.col("created_time") + F.expr(f"INTERVAL {WRAPUP_HOURS} HOURS")
+    counted = (F.col("created_time") >= F.lit(WRAPUP_RULES.not_before).cast("timestamp_ntz")) & (due <= as_of_literal(as_of))
+    missed = F.col("first_wrapup").isNull() | (F.col("first_wrapup") > due)
+    return table.read(spark).where(counted & missed).select("ticket_id", "created_time", "agent")
+
+
+def build_stream_tickets_without_wrapup(spark: SparkSession, root: str) -> DataFrame:
+    return stream_tickets_without_wrapup(spark, root, f"{tables_dir(spark, root)}/_stream-tickets-without-wrapup")
+
+
 # DuckDB statements of the final results of the streams above that have no batch twin.
 
 STREAM_HOURLY_AGENT_CALLS_SQL = """
@@ -359,6 +405,15 @@ FROM inbound_full WHERE agent_id IS NOT NULL AND call_started_at IS NOT NULL
 GROUP BY 1, 2
 """
 
+STREAM_TICKETS_WITHOUT_WRAPUP_SQL = f"""
+SELECT DISTINCT ticket_id, created_time, agent FROM email
+WHERE created_time BETWEEN TIMESTAMP '2022-09-18 00:00:00' AND TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 48 HOUR
+  AND NOT EXISTS (
+    SELECT 1 FROM wrapup w
+    WHERE w.date >= TIMESTAMP '2022-09-18 00:00:00' AND lower(w.source) = 'email' AND regexp_full_match(w.identifier, '[0-9]+')
+      AND TRY_CAST(w.identifier AS BIGINT) = email.ticket_id AND w.date <= email.created_time + INTERVAL 48 HOUR)
+"""
+
 STREAM_SLA_BREACH_ALERTS_SQL = f"""
 WITH cur AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issue_id ORDER BY last_status_updated_at DESC) AS rn

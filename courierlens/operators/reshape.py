@@ -33,3 +33,12 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, Column, str]]) -> DataFr
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames that share column names, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def different_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the distinct rows of ``df``: rows that differ elsewhere only each stay.
+
+    A digest stands in for the other columns, so long texts are read but not shuffled.
+    """
+    whole = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+    return df.select(*columns, F.unhex(F.sha2(whole, 256)).alias("_row")).distinct().drop("_row")

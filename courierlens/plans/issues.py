@@ -15,7 +15,7 @@ from courierlens.functions import (
     sla_status,
     week_year_label,
 )
-from courierlens.operators import latest_per_key, lookup_join, top_n_per_group, union_all
+from courierlens.operators import different_rows, latest_per_key, lookup_join, top_n_per_group, union_all
 from courierlens.operators.quantiles import nearest_rank_percentiles
 from courierlens.plans.common import as_of_literal, publish, sql_as_of, sql_week_year
 from courierlens.session import tables_dir
@@ -455,8 +455,7 @@ def parcel_service_history(issues: DataFrame, customer_nps: DataFrame) -> DataFr
     )
     sat = F.col("csat_score")
     per_response = (
-        customer_nps.distinct()
-        .where(F.col("parcel_id").isNotNull())
+        different_rows(customer_nps.where(F.col("parcel_id").isNotNull()), ["parcel_id", "csat_score", "response_created_at"])
         .groupBy("parcel_id")
         .agg(
             F.count(F.lit(1)).alias("responses"),
@@ -570,7 +569,7 @@ def csat_by_issue_outcome(customer_nps: DataFrame, current_enriched: DataFrame)
     outcomes = current_enriched.where(F.col("parcel_id").isNotNull()).groupBy(F.col("parcel_id").alias("_parcel")).agg(
         F.max(F.col("custom_sla_status") == "SLA Breached").alias("_breached")
     )
-    responses = customer_nps.distinct().where(F.col("parcel_id").isNotNull())
+    responses = different_rows(customer_nps.where(F.col("parcel_id").isNotNull()), ["parcel_id", "csat_score", "nps_score"])
     joined = responses.join(outcomes, responses["parcel_id"] == outcomes["_parcel"], "left")
     outcome = (
         F.when(F.col("_parcel").isNull(), F.lit("no_issue"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from courierlens.functions import seconds_between
-from courierlens.operators import top_n_per_group, union_all
+from courierlens.operators import different_rows, top_n_per_group, union_all
 from courierlens.operators.regression import least_squares
 from courierlens.plans.common import as_of_literal
 from courierlens.plans.issues import build_current_enriched_issues
@@ -47,7 +47,7 @@ def flag_regression(df: DataFrame, flags: list[str], score: str, low: int, high:
     valid = F.col(score).between(low, high)
     for f in flags:
         valid = valid & F.col(f).isin(0, 1)
-    training = df.distinct().where(valid)
+    training = different_rows(df.where(valid), [*flags, score])
     coef, n = least_squares(training, flags, score)
     rows = [("intercept", float(coef[0]), n)] + [(f, float(c), n) for f, c in zip(flags, coef[1:])]
     return df.sparkSession.createDataFrame(rows, COEFFICIENT_SCHEMA)

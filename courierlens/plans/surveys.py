@@ -12,7 +12,7 @@ from courierlens.functions import (
     sunday_week_number,
     week_year_label,
 )
-from courierlens.operators import conform, top_n_per_group, union_all, unpivot_flags
+from courierlens.operators import conform, different_rows, top_n_per_group, union_all, unpivot_flags
 from courierlens.rules import (
     CSAT_NO_REASON,
     CSAT_SCALE,
@@ -382,7 +382,7 @@ GROUP BY 1, 2, 3
 
 def _scorecard_rows(df: DataFrame, a: dict) -> DataFrame:
     sat = F.col(a["sat_score"])
-    return df.distinct().select(
+    return different_rows(df, [a["hub"], "response_created_at", a["sat_score"], "nps_score"]).select(
         F.lit(a["report_for"]).alias("report_for"),
         F.col(a["hub"]).alias("hub"),
         F.trunc(F.to_date("response_created_at"), "month").alias("month"),
@@ -445,7 +445,8 @@ AGENT_COMPLAINTS = (
 
 def delivery_agent_scorecard(customer_nps: DataFrame) -> DataFrame:
     """Per delivery agent: responses, mean satisfaction and behaviour-complaint counts, over distinct responses."""
-    rows = customer_nps.distinct().where(F.col("agent_id").isNotNull())
+    columns = ["agent_id", "agent_name", "csat_score", *[flag for _, flag in AGENT_COMPLAINTS]]
+    rows = different_rows(customer_nps.where(F.col("agent_id").isNotNull()), columns)
     sat = F.col("csat_score")
     any_complaint = F.lit(False)
     for _, flag in AGENT_COMPLAINTS:
@@ -491,7 +492,7 @@ def _pair_counts(df: DataFrame, report_for: str, flags: list[str]) -> DataFrame:
     sums = [F.count(F.lit(1)).alias("_n")]
     sums += [F.count(F.when(given[f], 1)).alias(f"_c_{f}") for f in flags]
     sums += [F.count(F.when(given[a] & given[b], 1)).alias(f"_p_{i}") for i, (a, b) in enumerate(pairs)]
-    totals = df.distinct().agg(*sums)
+    totals = different_rows(df, flags).agg(*sums)
     rows = F.explode(
         F.array(
             *[

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from courierlens.operators import different_rows
 from courierlens.operators.quantiles import nearest_rank_percentiles, nearest_rank_position
 from courierlens.operators.sessions import sessionize
 
@@ -53,3 +54,12 @@ def test_sessions_span_slices(spark):
             prev = s
     got_s = sorted((a, int(t.timestamp()) - 1_700_000_000) for a, t in got)
     assert got_s == sorted(want)
+
+
+def test_rows_that_differ_in_another_column_stay(spark):
+    rows = [(1, "x", None, "2024-05-01 00:00:00.000001"), (1, "x", "", "2024-05-01 00:00:00.000001"), (1, "x", "", "2024-05-01 00:00:00.000002"), (2, None, "a", None)]
+    df = spark.createDataFrame(rows + rows[:2], "a int, b string, remarks string, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    found = different_rows(df, ["a", "b"])
+    assert sorted(map(tuple, found.collect())) == [(1, "x"), (1, "x"), (1, "x"), (2, None)]
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate" in line]
+    assert shuffles and not any("remarks" in line for line in shuffles)

@@ -83,3 +83,15 @@ def test_qa_sample_laws(spark):
     sizes = {tuple(r[:3]): r[3] for r in population.groupBy(*strata).count().collect()}
     taken = {tuple(r[:3]): r[3] for r in sample.groupBy(*strata).count().collect()}
     assert all(taken.get(k, 0) == min(5, n) for k, n in sizes.items())
+
+
+def test_resolution_quantiles(spark):
+    current = issues.current_issue_table(spark, data_dir("sf0.01"))
+    solved = current.where("resolution_date > TIMESTAMP_NTZ '2020-01-01 00:00:00' AND resolution_date >= issue_created_at")
+    hours = seconds_between(F.col("issue_created_at"), F.col("resolution_date")) / 3600.0
+    exact = {r[0]: r[1] for r in solved.groupBy(F.lower("issue_group")).agg(F.collect_list(hours)).collect()}
+    found = {r["issue_group"]: r for r in issues.approx_resolution_quantiles(current).collect()}
+    assert exact and set(found) == set(exact)
+    for group, r in found.items():
+        assert r["n"] == len(exact[group])
+        assert all(_rank_ok(exact[group], q, r[f"p{round(100 * q)}_hours"]) for q in (0.5, 0.9, 0.99))

@@ -1,11 +1,11 @@
 """Group documents whose sets of word n-grams overlap, by a blocked product of the document by n-gram incidence.
 
-Two sets with Jaccard similarity t share at least one of the ``n - ceil(t n) + 1``
-rarest n-grams of each, if all sets rank n-grams alike.  So:
+Similar sets differ in few n-grams.  Cut into more parts than that, by ranges of
+n-gram hashes, two similar sets have a part that is the same in both.  So:
 
-1. one pass counts n-grams over the whole corpus, in a table of bounded size;
+1. one pass notes, in a table of bounded size, which parts occur more than once in the corpus;
 2. each text gives its set's size, a fingerprint and, as its index, those of its
-   rarest n-grams that occur elsewhere too;
+   parts that occur elsewhere too;
 3. equal sets are one class from here on, whatever their number;
 4. classes of similar size that share an index entry form a family: no similar pair
    crosses families;
@@ -14,8 +14,9 @@ rarest n-grams of each, if all sets rank n-grams alike.  So:
    size-derived bound are discarded on the way, and only enough links to span each
    group are kept.
 
-The counts only rank n-grams.  Where the table is too small for a corpus, n-grams
-share counts and more sets are compared, but none is missed.
+A part holds several n-grams, so texts that have little in common hardly ever share
+one, however large the corpus is.  Where the table is too small for a corpus, more
+index entries are stored, but no more texts are compared.
 
 Large families are cut into blocks of rows and every two blocks meet in their
 own task, so neither a task nor the output grows with the square of a family.
@@ -23,8 +24,8 @@ own task, so neither a task nor the output grows with the square of a family.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import floor, log
 
 import numpy as np
@@ -51,13 +52,15 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_NGRAMS = 1_000_000
 # n-grams of a strip of the product.
 STRIP = 4096
-# The table of n-gram frequencies has at most 2**26 entries of four bits, and its tasks add up parts of this many.
-COUNT_BITS = 26
+# The table of repeated index entries has at most 2**30 bits, and its tasks add up parts of this many.
+COUNT_BITS = 30
 COUNT_PART = 1 << 16
-# Frequency level of each count from 0 to 255: the level rises at these counts.
-LEVELS = np.searchsorted([2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 255], np.arange(256), side="right").astype(np.uint8)
-# n-grams that a task counts before it hands its counts on.
-COUNTED_NGRAMS = 4_000_000
+# Index entries that a task counts before it hands its counts on.
+COUNTED_ENTRIES = 4_000_000
+# n-grams of the smallest part that is an index entry: the first of these numbers that leaves enough parts.
+PART_NGRAMS = (4, 2, 1)
+# Levels (see signatures) that rank all n-grams alike, so that their hashes decide.
+ALIKE = np.full(1 << 15, 0x11, np.uint8)
 
 
 def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -65,11 +68,8 @@ def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
-def ngram_levels(documents: DataFrame, ngram: int) -> np.ndarray:
-    """How common n-grams are whose hash begins with each number: levels from 0 (in one text at most) to 15, two in a byte.
-
-    The length is a power of two.
-    """
+def repeated_entries(documents: DataFrame, ngram: int, percent: int) -> np.ndarray:
+    """A bitmap of the index entries that are made more than once; its length is a power of two.  Others may share their bits."""
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(COUNT_BITS, max(16, (characters // 4).bit_length()))
 
@@ -82,45 +82,45 @@ def ngram_levels(documents: DataFrame, ngram: int) -> np.ndarray:
             slots.sort()
             edges = np.searchsorted(slots, np.arange((1 << bits) // COUNT_PART + 1, dtype=np.uint64) * COUNT_PART)
             numbers = np.flatnonzero(np.diff(edges))
-            sums = [
-                zlib.compress(np.minimum(np.bincount(slots[lo:hi] % COUNT_PART, minlength=COUNT_PART), 255).astype(np.uint8).tobytes(), 1)
-                for lo, hi in zip(edges[numbers], edges[numbers + 1], strict=True)
-            ]
-            return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
+            places = (slots % COUNT_PART).astype(np.uint16)
+            found = [places[lo:hi].tobytes() for lo, hi in zip(edges[numbers], edges[numbers + 1], strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(found, pa.binary())], ["part", "places"])
 
         for _, texts in slices(batches):
-            own = [(ngram_set(hashes.of(spaced_words(t)), ngram) >> np.uint64(64 - bits)).astype(np.uint32) for t in texts]
+            own = [(index_entries(ngram_set(hashes.of(spaced_words(t)), ngram), percent) >> np.uint64(64 - bits)).astype(np.uint32) for t in texts]
             held += own
             size += sum(map(len, own))
-            if size > COUNTED_NGRAMS:
+            if size > COUNTED_ENTRIES:
                 yield parts()
                 size = 0
         if size:
             yield parts()
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        once: dict[int, np.ndarray] = {}
+        again: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                more = np.frombuffer(zlib.decompress(counts), np.uint8)
-                sums[part] = more if part not in sums else np.where(sums[part] > 255 - more, 255, sums[part] + more).astype(np.uint8)
-        for part, total in sums.items():
-            levels = LEVELS[total]
-            packed = levels[::2] | levels[1::2] << 4
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["part", "counts"])
-
-    kind = "part int, counts binary"
+            for part, places in zip(batch.column("part").to_pylist(), batch.column("places").to_pylist(), strict=True):
+                found = np.bincount(np.frombuffer(places, np.uint16), minlength=COUNT_PART)
+                seen, twice = np.packbits(found > 0), np.packbits(found > 1)
+                again[part] = again[part] | twice | once[part] & seen if part in once else twice
+                once[part] = once[part] | seen if part in once else seen
+        for part, repeated in again.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([repeated.tobytes()], pa.binary())], ["part", "places"])
+
+    kind = "part int, places binary"
     found = documents.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
-    table = np.zeros(((1 << bits) // COUNT_PART, COUNT_PART // 2), np.uint8)
-    for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist(), strict=True):
-        table[part] = np.frombuffer(counts, np.uint8)
+    table = np.zeros(((1 << bits) // COUNT_PART, COUNT_PART // 8), np.uint8)
+    for part, repeated in zip(found["part"].to_pylist(), found["places"].to_pylist(), strict=True):
+        table[part] = np.frombuffer(repeated, np.uint8)
     return table.reshape(-1)
 
 
 def signatures(grams: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
     """Index entries of a set: its rarest n-grams, as many as any similar set must share one of.
 
-    An n-gram that is found in no other text is left out.  Each entry is made for the set's own size band and the next
+    ``levels`` tells how common n-grams are whose hash begins with each number, from 0 (in one text at most) to 15, two
+    in a byte.  An n-gram that is found in no other text is left out.  Each entry is made for the set's own size band and the next
     larger one; bands are so wide that two similar sets lie in the same or in neighbouring ones.
     """
     slots = (grams >> np.uint64(64 - len(levels).bit_length())).astype(np.int64)
@@ -131,17 +131,62 @@ def signatures(grams: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarra
     return np.concatenate([mixed(shared ^ mixed(np.uint64([b]))) for b in (band, band + 1)])
 
 
+@lru_cache(maxsize=1000)
+def _cuts(band: int, percent: int) -> tuple[int, np.ndarray, np.uint64]:
+    """Largest set of a size band, the hashes at which sets are cut for it, and the band's own hash."""
+    largest = int((100 / percent) ** (band + 1)) + 1
+    differing = 2 * largest * (100 - percent) // (100 + percent)
+    parts = differing + differing // 8 + 2
+    return largest, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts), mixed(np.uint64([band]))[0]
+
+
+def index_entries(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Index entries of a set (ascending): any similar set has one of them too.
+
+    The set is cut by ranges of hashes into more parts than n-grams in which a
+    similar set can differ, once for its own size band and once for the next larger
+    one.  Parts of four n-grams or more are entries.  If there are so few that they may
+    all differ, smaller parts are too, and at last the n-grams that :func:`signatures` selects.
+    """
+    size = len(grams)
+    if not size:
+        return grams
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])
+    band = floor(log(size) / -log(percent / 100) + 1e-9)
+    entries, enough = [], True
+    for b in (band, band + 1):
+        largest, cuts, salt = _cuts(b, percent)
+        edges = np.concatenate([[0], np.searchsorted(grams, cuts), [size]])
+        held = edges[1:] - edges[:-1]
+        needed = (size + min(largest, 100 * size // percent)) * (100 - percent) // (100 + percent) + 1
+        for least in PART_NGRAMS:
+            kept = held >= least
+            if np.count_nonzero(kept) >= needed:
+                break
+        else:
+            enough = False
+        totals = sums[edges]
+        entries.append(mixed((totals[1:] - totals[:-1])[kept] ^ salt))
+    return np.concatenate(entries if enough else [*entries, signatures(grams, percent, ALIKE)])
+
+
+def repeated_only(entries: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The entries that ``repeated``, a table of :func:`repeated_entries`, has."""
+    slots = (entries >> np.uint64(61 - (len(repeated).bit_length() - 1))).astype(np.int64)
+    return entries[repeated[slots >> 3] << (slots & 7).astype(np.uint8) & 128 > 0]
+
+
 def _profiles(documents: DataFrame, ngram: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, print_a, print_b, signatures`` of each text."""
     # A broadcast is held once by each worker; inside the function the table would be held twice.
-    levels = documents.sparkSession.sparkContext.broadcast(ngram_levels(documents, ngram))
+    repeated = documents.sparkSession.sparkContext.broadcast(repeated_entries(documents, ngram, percent))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part, texts in slices(batches):
             sets = [ngram_set(hashes.of(spaced_words(t)), ngram) for t in texts]
             prints = np.array([(s.sum(), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum()) for s in sets], np.uint64).view(np.int64)
-            signed = [signatures(s, percent, levels.value).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            signed = [repeated_only(index_entries(s, percent), repeated.value).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, signed)])
             yield pa.RecordBatch.from_arrays(
                 [

@@ -94,3 +94,22 @@ def test_pairs_that_reach_their_bound_are_counted_in_full(monkeypatch):
     close = [[100 * len(np.intersect1d(a, b)) >= 70 * len(np.union1d(a, b)) for b in sets] for a in others]
     real = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in others])
     assert np.array_equal(counts[close], real[close]) and (counts <= real).all() and (counts < real).any()
+
+
+def test_similar_sets_share_an_index_entry_and_others_do_not():
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    for percent in (30, 80, 90):
+        for size in [*range(1, 40), 90, 300, 1000]:
+            base = np.unique(draw(size))
+            # The most that a similar set may lack and have in addition.
+            lacking = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+            more = max(0, (size - lacking) * 100 // percent - size)
+            other = np.unique(np.concatenate((rng.permutation(base)[lacking:], draw(more))))
+            assert 100 * len(np.intersect1d(base, other)) >= percent * len(np.union1d(base, other))
+            assert len(np.intersect1d(overlap.index_entries(base, percent), overlap.index_entries(other, percent)))
+    # Texts that have little in common are not compared, so a large corpus does not grow into one family.
+    common = draw(40)
+    sets = [np.unique(np.concatenate((common, draw(300)))) for _ in range(200)]
+    entries = np.concatenate([np.unique(overlap.index_entries(s, 90)) for s in sets])
+    assert len(np.unique(entries)) == len(entries)

@@ -76,7 +76,9 @@ def calls_outside_login(inbound: DataFrame, agent_report: DataFrame) -> DataFram
     Spans are cut at full hours, so calls meet only the spans of their own agent
     and hour, and an account with a large share of all calls spreads over its hours.
     """
-    calls = inbound.where("agent_id IS NOT NULL AND call_started_at IS NOT NULL").select("agent_id", "call_id", "call_started_at").distinct()
+    key = ["agent_id", "call_id", "call_started_at"]
+    # Dealt out first: hardly any call is repeated, and a task would otherwise hold the keys of all calls in its piece of a file.
+    calls = inbound.where("agent_id IS NOT NULL AND call_started_at IS NOT NULL").select(*key).repartition(*key).distinct()
     calls = calls.withColumn("_hour", hour_start(F.col("call_started_at")))
     spans = _by_hour(login_spans(agent_report)).select(F.col("agent_id").alias("_agent"), F.col("hour_start").alias("_from"), "first", "last")
     logged_in = (F.col("agent_id") == F.col("_agent")) & (F.col("_hour") == F.col("_from")) & (F.col("call_started_at") >= F.col("first")) & (F.col("call_started_at") < F.col("last"))

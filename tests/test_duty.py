@@ -33,6 +33,13 @@ def test_calls_outside_every_span(spark):
     assert {tuple(r) for r in found.collect()} == {("a", "2", at(11), True), ("b", None, at(2, day=4), True), ("c", "4", at(9), False), ("d", "5", at(9), True)}
 
 
+def test_calls_are_dealt_out_before_repeats_are_dropped(spark):
+    calls = spark.createDataFrame([("a", "1", at(9))], "agent_id string, call_id string, call_started_at timestamp_ntz")
+    plan = duty.calls_outside_login(calls, logins(spark, []))._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "Scan" in line and "call_id" in line)
+    assert "Exchange" in next(line for line in reversed(plan[:scan]) if "Exchange" in line or "Aggregate" in line)
+
+
 def test_open_issues_are_unfinished_not_ignored(spark):
     # Ages in days: solved 1, solved 2, open 2.5, solved 3.
     rows = [(1, "g", "Solved", at(0, day=1), at(0, day=2)), (2, "g", "Solved", at(0, day=1), at(0, day=3)), (3, "g", "Pending", at(12, day=1), None), (4, "g", "Solved", at(0, day=1), at(0, day=4))]

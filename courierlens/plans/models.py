@@ -35,6 +35,7 @@ from courierlens.plans.issues import build_current_enriched_issues
 from courierlens.plans.orders import snapshot_table
 from courierlens.plans.tickets import build_first_email_wrapup
 from courierlens.rules import CUSTOMER_CSAT_REASONS, DEFAULT_AS_OF, ISSUE_RULES, MERCHANT_NPS_FLAGS
+from courierlens.session import checkpoint_root
 from courierlens.sources import read_source
 
 COEFFICIENT_SCHEMA = StructType(
@@ -277,6 +278,19 @@ def topic_texts(email: DataFrame, customer_nps: DataFrame, merchant_nps: DataFra
     return texts.where(F.length(F.trim("text")) > 0)
 
 
+# Texts whose vectors a task of the topic model holds, about.
+TEXTS_PER_TASK = 20_000
+
+
+def spread_texts(texts: DataFrame) -> DataFrame:
+    """Deal texts into stored partitions of bounded size, as every pass of the model reads them; few texts stay as they are."""
+    parts = -(-texts.count() // TEXTS_PER_TASK)
+    if parts <= 1:
+        return texts
+    checkpoint_root(texts.sparkSession)
+    return texts.repartition(parts, "source", "doc_id", "text").checkpoint()
+
+
 def ticket_topic_clusters(texts: DataFrame, k: int = 12, num_features: int = 1 << 16, seed: int = 7, top_terms: int = 8) -> DataFrame:
     """Group texts into ``k`` topics by k-means over unit-length TF-IDF vectors (cosine geometry).
 
@@ -284,6 +298,7 @@ def ticket_topic_clusters(texts: DataFrame, k: int = 12, num_features: int = 1 <
 
     Output: source, doc_id, topic, and the topic's most frequent words.
     """
+    texts = spread_texts(texts)
     tokenizer = RegexTokenizer(inputCol="text", outputCol="_raw_tokens", pattern=WORD_PATTERN, gaps=False, toLowercase=True)
     stop_words = StopWordsRemover(inputCol="_raw_tokens", outputCol="_tokens", stopWords=StopWordsRemover.loadDefaultStopWords("english"))
     pipeline = Pipeline(

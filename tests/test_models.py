@@ -117,3 +117,12 @@ def test_topics_cover_every_text_once(spark):
     assert out.count() == texts.count()
     assert out.select("source", "doc_id").distinct().count() == texts.count()
     assert {r["topic"] for r in out.select("topic").distinct().collect()} <= set(range(5))
+
+
+def test_texts_are_spread_over_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "TEXTS_PER_TASK", 100)
+    texts = spark.range(1000).selectExpr("'ticket' AS source", "CAST(id AS STRING) AS doc_id", "concat('text ', id) AS text").coalesce(1)
+    spread = models.spread_texts(texts)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) < 200
+    assert sorted(spread.collect()) == sorted(texts.collect())

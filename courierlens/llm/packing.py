@@ -11,23 +11,38 @@ fewer blocks, until one block takes them all or repacking no longer fills them b
 
 from __future__ import annotations
 
+import codecs
 import os
 import random
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from courierlens.llm.shared import slices, stage
 
 SEQUENCE = 2048
 VOCABULARY = "byte_bpe_50k.json"
 SEPARATOR = b"\0\0\0\0"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+CACHED_RUNS = 50_000
+# How byte-level vocabularies cut a text, for Latin, Greek and Cyrillic letters, digits, common punctuation and ASCII white space.
+_MARKS = r"!-/:-@\[-`{-~\u00a1-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u00d7\u00f7\u2010-\u2027\u20ac"
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02c1\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481"
+RUNS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+# The characters by which byte-level vocabularies write bytes: printable ones stand for themselves, the others follow from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTED]
+WRITTEN = "".join(chr(byte if byte in _PRINTED else 256 + _OTHERS.index(byte)) for byte in range(256))
 
 BLOCK = 2000
 ISLANDS = 2
@@ -47,16 +62,35 @@ class Tokens(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = False
+        self._spaced = False
+        # Cutting a text takes the tokenizer longer than merging its bytes, so common characters are cut here.
+        cut, self._model = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        self._plain = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and not self._tokenizer.normalizer and isinstance(self._model, BPE)
+        self._unspaced = lru_cache(CACHED_RUNS)(self.merge)
 
     def encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def merge(self, run: str) -> bytes:
+        """Ids of a run of :data:`RUNS`."""
+        found = [token.id for token in self._model.tokenize(codecs.charmap_decode(run.encode(), "strict", WRITTEN)[0])]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def encode_runs(self, text: str) -> bytes:
+        """Ids of a text, run by run unless it has characters that only the tokenizer can tell apart."""
+        runs = RUNS.findall(text) if self._plain else []
+        if "".join(runs) != text:
+            return self.encode(text)
+        if len(runs) == 1:
+            return self.merge(text)
+        return b"".join([self[run[1:]] if run[0] == " " and not run.isspace() else self._unspaced(run) for run in runs])
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
-            self._whole = True  # white space after the space: its tokens depend on what stands before
+            self._spaced = True  # white space after the space: its tokens depend on what stands before
             return b""
-        ids = self.encode(f" {word}")
+        plain = self._plain and word.isascii() and word.isalpha()
+        ids = self.merge(f" {word}") if plain else self.encode_runs(f" {word}")
         if len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
@@ -68,9 +102,15 @@ class Tokens(dict):
         if any(token in text for token in self._special):
             return self.encode(text)
         first, *words = text.split(" ")
-        self._whole = False
-        ids = self.encode(first) + b"".join([self[w] for w in words])
-        return self.encode(text) if self._whole else ids
+        self._spaced = False
+        ids = b"".join(map(self.__getitem__, words))
+        return self.encode_runs(text) if self._spaced else self.encode_runs(first) + ids
+
+
+@lru_cache(maxsize=1)
+def tokens_of(vocabulary: str) -> Tokens:
+    """The tokens of a vocabulary, shared by the tasks that a worker process runs one after the other."""
+    return Tokens(vocabulary)
 
 
 def pieces(documents: DataFrame, vocabulary: str, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -82,7 +122,7 @@ def pieces(documents: DataFrame, vocabulary: str, length: int = SEQUENCE, with_i
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(vocabulary)
+        tokens = tokens_of(vocabulary)
         for part, texts in slices(batches):
             out: list[tuple] = []
             for doc, text in zip(part.column("doc_id").to_pylist(), texts, strict=True):

@@ -35,6 +35,19 @@ def test_pieces_hold_the_tokenizers_ids(documents):
         assert [len(p) for p in by_doc[i]][1:] == [2048] * (-(-len(ids) // 2048) - 1)
 
 
+def test_common_characters_are_cut_without_the_tokenizer(monkeypatch):
+    """Plain texts are cut by a pattern of our own; it must agree with the tokenizer on any mix of characters."""
+    reference, rng = tokenizer(), random.Random(5)
+    tokens = packing.Tokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    characters = [*map(chr, range(0x490)), *map(chr, range(0x2000, 0x2030)), "字", "🙂", "\u3000"]
+    common = "ab1., \n\t'srelvtmd’éж-\""
+    texts = ["".join(rng.choice(characters if i % 3 == 0 and rng.random() < 0.5 else common) for _ in range(rng.randint(1, 14))) for i in range(6000)]
+    for text in texts:
+        assert tokens.of(text) == np.array(reference.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    monkeypatch.setattr(packing.Tokens, "encode", None)
+    assert tokens.of("Unseen wordings, unseen; they're  «là»\n\nжизнь 2048.")
+
+
 def test_packing_is_complete_and_tight(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 300)
     rng = random.Random(2)

@@ -12,6 +12,7 @@ from courierlens.plans.issues import enriched_issues
 from courierlens.plans.orders import latest_order_snapshot
 from courierlens.plans.surveys import csat_reasons, nps_reasons, survey_responses
 from courierlens.plans.tickets import classified_tickets, first_email_wrapup
+from courierlens.rules import CUSTOMER_CSAT_REASONS
 from tests.frames import frame, ts
 
 AS_OF = "2024-01-31 12:00:00"
@@ -141,6 +142,17 @@ def test_csat_reason_branches(spark):
     ]
 
 
+def test_each_response_is_shuffled_once_for_all_its_reasons(spark):
+    # Made up for the test: every response gives all twelve reasons.
+    flags = {flag: 1 for flag, _ in CUSTOMER_CSAT_REASONS}
+    customers = frame(spark, "customer_nps", [_customer(i, **flags) for i in range(50)] * 2)
+    reasons = csat_reasons(customers, frame(spark, "merchant_nps", []))
+    assert reasons.count() == 50 * len(flags)
+    plan = reasons._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0]
+    assert plan.count("Exchange") == plan.count("Generate") == 2
+
+
 def test_nps_bands_and_zero_scores(spark):
     customers = frame(spark, "customer_nps", [
         _customer(1, nps_score=0, reasons_of_nps_score=""),

@@ -18,7 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,12 @@ WELL_FILLED = 0.999
 STALLED = 0.9
 
 
+def merged(model: BPE, run: str) -> bytes:
+    """Ids of a run of :data:`RUNS`."""
+    found = [token.id for token in model.tokenize(codecs.charmap_decode(run.encode(), "strict", WRITTEN)[0])]
+    return struct.pack(f"<{len(found)}I", *found)
+
+
 class Tokens(dict):
     """Token ids, as little-endian 32-bit integers, of a word after a space; remembered for words seen before."""
 
@@ -66,16 +72,13 @@ class Tokens(dict):
         # Cutting a text takes the tokenizer longer than merging its bytes, so common characters are cut here.
         cut, self._model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         self._plain = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and not self._tokenizer.normalizer and isinstance(self._model, BPE)
+        # Neither refers to this object, so all its memory is free as soon as it is dropped.
+        self.merge = partial(merged, self._model)
         self._unspaced = lru_cache(CACHED_RUNS)(self.merge)
 
     def encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def merge(self, run: str) -> bytes:
-        """Ids of a run of :data:`RUNS`."""
-        found = [token.id for token in self._model.tokenize(codecs.charmap_decode(run.encode(), "strict", WRITTEN)[0])]
-        return struct.pack(f"<{len(found)}I", *found)
-
     def encode_runs(self, text: str) -> bytes:
         """Ids of a text, run by run unless it has characters that only the tokenizer can tell apart."""
         runs = RUNS.findall(text) if self._plain else []
@@ -109,7 +112,7 @@ class Tokens(dict):
 
 @lru_cache(maxsize=1)
 def tokens_of(vocabulary: str) -> Tokens:
-    """The tokens of a vocabulary, shared by the tasks that a worker process runs one after the other."""
+    """The tokens of a vocabulary, shared by the tasks that a worker process runs one after the other, until it places pieces."""
     return Tokens(vocabulary)
 
 
@@ -122,6 +125,7 @@ def pieces(documents: DataFrame, vocabulary: str, length: int = SEQUENCE, with_i
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         tokens = tokens_of(vocabulary)
         for part, texts in slices(batches):
             out: list[tuple] = []
@@ -254,6 +258,9 @@ def _epoch(rows: DataFrame, capacity: int, seed: int) -> DataFrame:
     """Evolve every ``(block, island)``; ``role`` numbers the solutions that came to it, ``plan`` is the bin in each."""
 
     def run(table: pa.Table) -> pa.Table:
+        # All texts are tokenised; what follows, joins included, needs the memory.
+        tokens_of.cache_clear()
+        pa.default_memory_pool().release_unused()
         table = table.sort_by([("role", "ascending"), ("doc_id", "ascending"), ("piece", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
         role, plan = table.column("role").to_numpy(), table.column("plan").to_numpy()
         n = int((role == role[0]).sum())

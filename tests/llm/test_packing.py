@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from courierlens.llm import packing
@@ -48,6 +50,24 @@ def test_common_characters_are_cut_without_the_tokenizer(monkeypatch):
     assert tokens.of("Unseen wordings, unseen; they're  «là»\n\nжизнь 2048.")
 
 
+def test_placing_pieces_frees_the_known_words():
+    class Rows:
+        def groupBy(self, *_):
+            return self
+
+        def applyInArrow(self, run, _):
+            return run
+
+    tokens = packing.tokens_of(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    tokens.of("some words to know")
+    known = weakref.ref(tokens)
+    del tokens
+    columns = {**dict.fromkeys(["block", "island", *packing.KEYS, "role"], [0, 0]), "doc_id": [1, 2], "length": [60, 40], "plan": [-1, -1]}
+    placed = packing._epoch(Rows(), 100, 0)(pa.table(columns))
+    assert placed.column("plan").to_pylist() == [0, 0] and placed.column("offset").to_pylist() == [0, 60]
+    assert known() is None
+
+
 def test_packing_is_complete_and_tight(spark, monkeypatch):
     monkeypatch.setattr(packing, "BLOCK", 300)
     rng = random.Random(2)
